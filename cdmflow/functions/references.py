@@ -15,33 +15,44 @@ from pyspark.sql import functions as F
 from cdmflow.functions import json as J
 
 
-def _after_first_slash(c: Column) -> Column:
-    """Text after the first '/', or '' when there is none."""
-    pos = F.instr(c, "/")
-    return F.when(pos > 0, c.substr(pos + 1, F.lit(1 << 30))).otherwise(F.lit(""))
-
-
 def key_of_text(raw_ref: Column) -> Column:
-    """Target id of a reference string (already known to be a string)."""
-    stripped = J.strip(raw_ref)
-    s = F.when(stripped != "", stripped)
-    is_urn = s.rlike(r"^urn:(uuid|oid):")
+    """Target id of a reference string (null when absent or not a string).
+
+    Pass a column reference (not a deep expression): the rule reads its input
+    several times.
+    """
+    s = F.nullif(J.strip(raw_ref), F.lit(""))
+    is_urn = s.startswith("urn:uuid:") | s.startswith("urn:oid:")
     urn_rest = F.regexp_extract(s, r"^urn:(?:uuid|oid):(.*)$", 1)
     unversioned = F.substring_index(s, "/_history/", 1)
-    is_http = unversioned.startswith("http://") | unversioned.startswith("https://")
-    path = F.when(is_http, _after_first_slash(F.substring_index(unversioned, "://", -1))).otherwise(unversioned)
+    path = F.regexp_replace(unversioned, r"^https?://[^/]*/?", "")
     last = F.substring_index(path, "/", -1)
-    key = (
+    return (
         F.when(s.isNull() | s.startswith("#"), F.lit(None).cast("string"))
-        .when(is_urn, F.when(urn_rest != "", urn_rest))
-        .otherwise(F.when(last != "", last))
+        .when(is_urn, F.nullif(urn_rest, F.lit("")))
+        .otherwise(F.nullif(last, F.lit("")))
     )
-    return key
+
+
+def reference_text(ref: Column) -> Column:
+    """The ``reference`` string of a Reference object, null unless it is a string."""
+    return J.text(ref, "$.reference")
 
 
 def reference_key(ref: Column) -> Column:
-    """Target id of a Reference object held as a VARIANT."""
-    return key_of_text(J.text(ref, "$.reference"))
+    """Target id of a Reference object held as a VARIANT (for light use; see ``add_keys``)."""
+    return key_of_text(reference_text(ref))
+
+
+def add_keys(df, refs: dict) -> "DataFrame":
+    """Add one key column per Reference expression, reading each reference once.
+
+    The reference strings are projected first and the key rule then runs on
+    those columns, which keeps the plan and the generated code small.
+    """
+    tmp = {k: f"_ref_{k}" for k in refs}
+    staged = df.select("*", *[reference_text(v).alias(tmp[k]) for k, v in refs.items()])
+    return staged.select(*df.columns, *[key_of_text(F.col(tmp[k])).alias(k) for k in refs])
 
 
 def has_identifier(ref: Column) -> Column:

@@ -144,7 +144,7 @@ def rule_hits(events: DataFrame, rules: list[InclusionRule]) -> DataFrame:
 def rule_masks(events: DataFrame, hits: DataFrame) -> DataFrame:
     """Each event with the bitmask of rules it meets and their count and least id."""
     agg = hits.groupBy("person_source_value", "event_id").agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("rule_id"))).alias("inclusion_rule_mask"),
+        F.bit_or(F.expr("shiftleft(1L, rule_id)")).alias("inclusion_rule_mask"),
         F.count_distinct("rule_id").alias("rule_count"),
         F.min("rule_id").alias("min_rule_id"),
     )
@@ -196,7 +196,7 @@ def inclusion_stats(events: DataFrame, hits: DataFrame, rule_names: list[str]) -
             F.broadcast(rules)
             .join(passing, "rule_id", "left")
             .crossJoin(F.broadcast(total))
-            .withColumn("gain_mask", F.lit(full) - F.shiftleft(F.lit(1).cast("long"), F.col("rule_id")))
+            .withColumn("gain_mask", F.lit(full).cast("long") - F.expr("shiftleft(1L, rule_id)"))
             .join(gain_masks, "gain_mask", "left")
         )
         final = masks.where(F.col("inclusion_rule_mask") == full).agg(F.sum("events").alias("final"))

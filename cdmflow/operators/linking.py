@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
-from cdmflow.functions.references import identifier_only, key_of_text, reference_key
+from cdmflow.functions.references import has_identifier, key_of_text, reference_text
 
 FACT_TYPES = [
     "Condition", "Observation", "Procedure", "MedicationRequest",
@@ -73,14 +73,19 @@ def reference_edges(corpus: DataFrame) -> DataFrame:
     edges = corpus.select("file_name", "position", "resource_type", F.explode(refs).alias("e")).where(
         J.is_object(F.col("e.ref"))
     )
-    return edges.select(
+    raw = edges.select(
         "file_name",
         "position",
         "resource_type",
         F.col("e.field").alias("field"),
         F.col("e.item").cast("int").alias("item"),
-        reference_key(F.col("e.ref")).alias("target_id"),
-        identifier_only(F.col("e.ref")).alias("identifier_only"),
+        reference_text(F.col("e.ref")).alias("_raw"),
+        has_identifier(F.col("e.ref")).alias("_has_identifier"),
+    )
+    keyed = raw.withColumn("target_id", key_of_text(F.col("_raw")))
+    return keyed.select(
+        "file_name", "position", "resource_type", "field", "item", "target_id",
+        (F.col("_has_identifier") & F.col("target_id").isNull()).alias("identifier_only"),
     )
 
 
@@ -112,11 +117,7 @@ def missing_references(corpus: DataFrame) -> DataFrame:
     return wanted.join(present, "target", "left_anti").select("target", "target_type")
 
 
-def key_column(resource: Column, path: str) -> Column:
-    return reference_key(J.field(resource, path))
-
-
 __all__ = [
     "first_copy", "dedupe_entities", "reference_edges", "missing_references", "patient_ref",
-    "key_of_text", "key_column", "FACT_TYPES", "MAPPED_TYPES",
+    "FACT_TYPES", "MAPPED_TYPES",
 ]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
 from cdmflow.functions.dates import fhir_date, strict_date
-from cdmflow.functions.references import reference_key
+from cdmflow.functions.references import add_keys, key_of_text, reference_text
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.linking import FACT_TYPES, PATIENT_FIELD_TYPES, first_copy
 
@@ -192,18 +192,24 @@ def entity_ids(corpus: DataFrame, resource_type: str) -> DataFrame:
 def encounter_rows(corpus: DataFrame) -> DataFrame:
     """Deduplicated Encounters projected to the fields a visit needs."""
     r = F.col("resource")
-    enc = corpus.where(F.col("resource_type") == "Encounter").select(
+    enc = corpus.where(F.col("resource_type") == "Encounter")
+    enc = add_keys(enc, {
+        "subject_key": J.field(r, "$.subject"),
+        "service_key": J.field(r, "$.serviceProvider"),
+        "participant_key": J.field(F.get(J.array(r, "$.participant"), 0), "$.individual"),
+    })
+    enc = enc.select(
         "file_name",
         "position",
         "resource_type",
         "resource_id",
         J.text(r, "$.status").alias("status"),
         J.text(r, "$.class.code").alias("class_code"),
-        reference_key(J.field(r, "$.subject")).alias("subject_key"),
+        "subject_key",
         J.text(r, "$.period.start").alias("start_raw"),
         J.text(r, "$.period.end").alias("end_raw"),
-        reference_key(J.field(r, "$.serviceProvider")).alias("service_key"),
-        reference_key(J.field(F.get(J.array(r, "$.participant"), 0), "$.individual")).alias("participant_key"),
+        "service_key",
+        "participant_key",
     )
     return first_copy(enc)
 
@@ -406,17 +412,8 @@ def _denied(t: Column, status: Column) -> Column:
     return cond
 
 
-def _visit_ref(t: Column, r: Column) -> Column:
-    encounter = reference_key(J.field(r, "$.encounter"))
-    context = J.field(r, "$.context")
-    return (
-        F.when(t.isin("Observation", "Procedure", "MedicationRequest", "Immunization"), encounter)
-        .when(t == "MedicationAdministration", F.when(context.isNull(), encounter).otherwise(reference_key(context)))
-    )
-
-
 FACT_COLUMNS = [
-    "patient_key", "visit_ref", "status", "start_raw", "end_raw", "onset_fallback", "system", "code",
+    "patient_ref", "encounter_ref", "context_ref", "has_context", "status", "start_raw", "end_raw", "onset_fallback", "system", "code",
     "value_as_number", "unit_source_value", "unit_code", "value_text", "criticality", "lot_number",
     "unique_device_id", "condition_status_source_value",
 ]
@@ -428,8 +425,10 @@ def _fact_projection(rtype: str, r: Column) -> dict[str, Column]:
     coding = V.first_coding(J.field(r, f"$.{V.CODE_FIELD[rtype]}"))
     patient_field = "patient" if rtype in PATIENT_FIELD_TYPES else "subject"
     cols = {
-        "patient_key": reference_key(J.field(r, f"$.{patient_field}")),
-        "visit_ref": _visit_ref(t, r),
+        "patient_ref": reference_text(J.field(r, f"$.{patient_field}")),
+        "encounter_ref": reference_text(J.field(r, "$.encounter")),
+        "context_ref": reference_text(J.field(r, "$.context")),
+        "has_context": J.field(r, "$.context").isNotNull(),
         "status": _status(t, r),
         "start_raw": _start_raw(t, r),
         "end_raw": _end_raw(t, r),
@@ -460,7 +459,7 @@ def _fact_projection(rtype: str, r: Column) -> dict[str, Column]:
 
 
 _FACT_TYPES_OF = {
-    "onset_fallback": "boolean", "value_as_number": "double",
+    "onset_fallback": "boolean", "value_as_number": "double", "has_context": "boolean",
 }
 
 
@@ -484,6 +483,18 @@ def fact_rows(corpus: DataFrame) -> DataFrame:
     for p in parts[1:]:
         facts = facts.unionByName(p)
     t = F.col("resource_type")
+    keyed = facts.select(
+        *[c for c in facts.columns if c not in ("patient_ref", "encounter_ref", "context_ref", "has_context")],
+        key_of_text(F.col("patient_ref")).alias("patient_key"),
+        key_of_text(F.col("encounter_ref")).alias("encounter_key"),
+        key_of_text(F.col("context_ref")).alias("context_key"),
+        "has_context",
+    )
+    visit_ref = (
+        F.when(t.isin("Observation", "Procedure", "MedicationRequest", "Immunization"), F.col("encounter_key"))
+        .when(t == "MedicationAdministration", F.when(F.col("has_context"), F.col("context_key")).otherwise(F.col("encounter_key")))
+    )
+    facts = keyed.withColumn("visit_ref", visit_ref).drop("encounter_key", "context_key", "has_context")
     facts = facts.withColumn("denied", _denied(t, F.col("status"))).withColumn(
         "onset_fallback", F.coalesce(F.col("onset_fallback"), F.lit(False))
     )

@@ -477,24 +477,57 @@ def _measure(rule, t: dict[str, DataFrame], concept: DataFrame, as_of: dt.date)
     raise ValueError(f"unknown check type {ctype}")
 
 
+SIMPLE_TYPES = {
+    "isRequired", "standardConceptRecordCompleteness", "plausibleValueLow", "plausibleValueHigh",
+    "plausibleStartBeforeEnd",
+}
+
+
+def _simple_rule(rule, as_of: dt.date) -> tuple[Column, Column]:
+    """(violating, denominator) predicates of a single-table rule."""
+    _, ctype, _, _, field, _, param, _ = rule
+    col = F.col(field)
+    if ctype == "isRequired":
+        return col.isNull(), F.lit(True)
+    if ctype == "standardConceptRecordCompleteness":
+        return col == 0, F.lit(True)
+    if ctype == "plausibleValueLow":
+        return col.cast("date") < F.lit(param).cast("date"), col.isNotNull()
+    if ctype == "plausibleValueHigh":
+        return col.cast("date") > F.lit(as_of), col.isNotNull()
+    return col < F.col(param), col.isNotNull()
+
+
 def threshold_checks(rules: DataFrame, tables: dict[str, DataFrame], concept: DataFrame, as_of: dt.date) -> DataFrame:
     """Run every rule; a rule fails when 100 * violating / total exceeds its threshold.
 
-    The rule table is small and lives on the driver; each rule becomes one
-    aggregate over its table, and all are unioned into a single plan.  A rule
-    that cannot run (unknown table) is reported as errored.
+    The rule table is small and is read on the driver to plan the checks.
+    Single-table predicate rules are fused into one aggregate per table;
+    join-based rules run one aggregate each.  A rule whose table is unknown is
+    reported as errored.
     """
     spark = concept.sparkSession
-    rule_rows = rules.collect()
-    parts = []
-    errored = []
+    rule_rows = [tuple(r) for r in rules.collect()]
+    parts, errored = [], []
+    simple: dict[str, list[tuple]] = {}
     for rule in rule_rows:
-        m = _measure(tuple(rule), tables, concept, as_of)
-        if m is None:
-            errored.append(rule["check_name"])
-            continue
-        parts.append(m.select(F.lit(rule["check_name"]).alias("check_name"),
-                              F.col("violating").cast("long"), F.col("total").cast("long")))
+        name, ctype, _, table, *_ = rule
+        if table not in tables:
+            errored.append(name)
+        elif ctype in SIMPLE_TYPES:
+            simple.setdefault(table, []).append(rule)
+        else:
+            m = _measure(rule, tables, concept, as_of)
+            parts.append(m.select(F.lit(name).alias("check_name"), F.col("violating").cast("long"), F.col("total").cast("long")))
+    for table, rs in simple.items():
+        aggs = []
+        for k, rule in enumerate(rs):
+            bad, denom = _simple_rule(rule, as_of)
+            aggs += [F.count_if(bad).alias(f"v{k}"), F.count_if(denom).alias(f"t{k}")]
+        row = tables[table].agg(*aggs)
+        stack = ", ".join(f"'{rule[0]}', v{k}, t{k}" for k, rule in enumerate(rs))
+        parts.append(row.selectExpr(f"stack({len(rs)}, {stack}) as (check_name, violating, total)").select(
+            "check_name", F.col("violating").cast("long"), F.col("total").cast("long")))
     measured = parts[0]
     for p in parts[1:]:
         measured = measured.unionByName(p)
@@ -503,7 +536,11 @@ def threshold_checks(rules: DataFrame, tables: dict[str, DataFrame], concept: Da
                                                               "check_name string, violating long, total long"))
     pct = F.coalesce(F.try_divide(F.col("violating") * 100.0, F.col("total")), F.lit(0.0))
     out = rules.join(measured, "check_name", "left").withColumn("pct_violated", pct.cast("double"))
-    status = F.when(F.col("violating").isNull(), F.lit("error")).when(F.col("pct_violated") > F.col("threshold"), F.lit("fail")).otherwise(F.lit("pass"))
+    status = (
+        F.when(F.col("violating").isNull(), F.lit("error"))
+        .when(F.col("pct_violated") > F.col("threshold"), F.lit("fail"))
+        .otherwise(F.lit("pass"))
+    )
     return out.withColumn("status", status)
 
 

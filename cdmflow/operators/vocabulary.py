@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
 from cdmflow.operators.linking import patient_ref
-from cdmflow.functions.references import reference_key
+from cdmflow.functions.references import key_of_text, reference_text
 
 # FHIR code-system URI -> OMOP vocabulary_id (trailing '/' on the URI ignored).
 SYSTEM_TO_VOCABULARY = {
@@ -79,8 +79,10 @@ def extract_codes(corpus: DataFrame, with_patient: bool = False) -> DataFrame:
         J.text(coding, "$.code").alias("code"),
     ]
     if with_patient:
-        cols.append(reference_key(patient_ref(F.col("resource_type"), F.col("resource"))).alias("patient_key"))
+        cols.append(reference_text(patient_ref(F.col("resource_type"), F.col("resource"))).alias("_patient_ref"))
     out = facts.select(*cols)
+    if with_patient:
+        out = out.withColumn("patient_key", key_of_text(F.col("_patient_ref"))).drop("_patient_ref")
     return out.withColumn("vocabulary_id", vocabulary_for(F.col("system")))
 
 

@@ -96,9 +96,10 @@ class CdmBuild:
         """Visit candidates (accepted and rejected), staged."""
         return self.inputs.stages.get("visits", lambda: M.map_visit(self.corpus, self.persons))
 
-    @property
+    @cached_property
     def fact_rows(self) -> DataFrame:
-        return M.fact_rows(self.corpus)
+        """Deduplicated fact projections of the eight fact types, staged."""
+        return self.inputs.stages.get("fact-rows", lambda: M.fact_rows(self.corpus), partition_by=["resource_type"])
 
     @property
     def resolution(self) -> DataFrame:
@@ -137,7 +138,18 @@ class CdmBuild:
             "person_id", person_key(F.col("person_source_value"))
         ).withColumn("visit_occurrence_id", visit_key(F.col("visit_key")))
 
+    STAGED_TABLES = (
+        "person", "visit_occurrence", *FACT_TABLES, "location", "care_site", "provider",
+        "observation_period", "drug_era", "condition_era",
+    )
+
     def cdm_table(self, table: str) -> DataFrame:
+        """One research table; the loaded and derived ones are staged once per input."""
+        if table in self.STAGED_TABLES:
+            return self.inputs.stages.get(f"cdm-{table}", lambda: self._cdm_table(table), schema=schemas.CDM[table])
+        return self._cdm_table(table)
+
+    def _cdm_table(self, table: str) -> DataFrame:
         f = F.col
         if table == "person":
             p = M.accepted_persons(self.persons)
