@@ -1,7 +1,350 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 The input tables are registered as views under their names.  Each constant
-is the reference SQL for the job of the same name.
+is the reference SQL for the job of the same name; ``ORACLE_SQL`` maps job
+names to them.  The SQL is written independently of the Spark code, from
+the rules in each job's docstring.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Corpus: parsed NDJSON objects and the resources of parsable .json documents.
+_WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(11)||chr(12)"
+CORPUS_CTE = f"""
+WITH nd_lines AS (
+  SELECT file_name, line_no, line,
+         trim(line, {_WS}) = '' AS blank,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
+  FROM fhir_ndjson
+),
+nd AS (
+  SELECT file_name, CAST(line_no AS INTEGER) AS position, line AS j FROM nd_lines WHERE NOT blank AND ok
+),
+docs AS (
+  SELECT file_name, body FROM fhir_bundles WHERE file_name LIKE '%.json' AND json_valid(body)
+),
+bundle_docs AS (
+  SELECT * FROM docs WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.resourceType') = 'VARCHAR'
+     AND json_extract_string(body, '$.resourceType') = 'Bundle'
+),
+entries AS (
+  SELECT b.file_name, CAST(e.key AS INTEGER) AS position, json_extract(e.value, '$.resource') AS j
+  FROM bundle_docs b, json_each(CASE WHEN json_type(b.body, '$.entry') = 'ARRAY' THEN json_extract(b.body, '$.entry') ELSE '[]' END) e
+  WHERE json_type(e.value, '$.resource') = 'OBJECT'
+),
+singles AS (
+  SELECT file_name, 0 AS position, body AS j FROM docs WHERE file_name NOT IN (SELECT file_name FROM bundle_docs)
+),
+corpus_raw AS (
+  SELECT * FROM nd UNION ALL SELECT * FROM entries UNION ALL SELECT * FROM singles
+),
+corpus AS (
+  SELECT file_name, position, j,
+         CASE WHEN json_type(j, '$.resourceType') = 'VARCHAR' THEN json_extract_string(j, '$.resourceType') END AS resource_type,
+         CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS resource_id
+  FROM corpus_raw
+)
+"""
+
+# Deduplicated corpus: least (file_name, position) per (type, id); id-less rows all stay.
+DEDUP_CTE = CORPUS_CTE + """,
+dedup AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY resource_type, resource_id ORDER BY file_name, position) AS rn
+    FROM corpus WHERE resource_id IS NOT NULL
+  ) WHERE rn = 1
+  UNION ALL
+  SELECT *, 1 AS rn FROM corpus WHERE resource_id IS NULL
+)
+"""
+
+
+def _ref_key(expr: str) -> str:
+    """SQL of the reference key rule over a JSON reference object expression."""
+    raw = f"(CASE WHEN json_type({expr}, '$.reference') = 'VARCHAR' THEN trim(json_extract_string({expr}, '$.reference'), {_WS}) END)"
+    unv = f"split_part({raw}, '/_history/', 1)"
+    path = f"regexp_replace({unv}, '^https?://[^/]*/?', '')"
+    last = f"nullif(string_split({path}, '/')[-1], '')"
+    return (
+        f"(CASE WHEN {raw} IS NULL OR {raw} = '' OR starts_with({raw}, '#') THEN NULL "
+        f"WHEN starts_with({raw}, 'urn:uuid:') THEN nullif(substr({raw}, 10), '') "
+        f"WHEN starts_with({raw}, 'urn:oid:') THEN nullif(substr({raw}, 9), '') "
+        f"ELSE {last} END)"
+    )
+
+
+REJECTED_INPUTS = CORPUS_CTE + """
+SELECT file_name, line_no, 'malformed_line' AS reason FROM nd_lines WHERE NOT blank AND NOT ok
+UNION ALL
+SELECT file_name, CAST(NULL AS BIGINT), 'malformed_file' FROM fhir_bundles
+WHERE file_name LIKE '%.json' AND NOT json_valid(body)
+"""
+
+READ_NDJSON = CORPUS_CTE + """
+SELECT file_name, line_no,
+       CASE WHEN json_type(line, '$.resourceType') = 'VARCHAR' THEN json_extract_string(line, '$.resourceType') END AS resource_type,
+       CASE WHEN json_type(line, '$.id') = 'VARCHAR' THEN json_extract_string(line, '$.id') END AS resource_id,
+       line AS json
+FROM nd_lines WHERE NOT blank AND ok
+"""
+
+RESOURCE_CENSUS = CORPUS_CTE + """
+SELECT resource_type, count(*) AS resources, count(DISTINCT resource_id) AS distinct_ids,
+       count(DISTINCT file_name) AS files,
+       coalesce(resource_type IN ('Patient','Encounter','Condition','Observation','Procedure','MedicationRequest',
+         'MedicationAdministration','Immunization','AllergyIntolerance','Device','Practitioner','Organization'), false) AS mapped
+FROM corpus GROUP BY resource_type
+"""
+
+DEDUPE_ENTITIES = CORPUS_CTE + """
+SELECT resource_type, resource_id, file_name, position, copies FROM (
+  SELECT resource_type, resource_id, file_name, position,
+         row_number() OVER (PARTITION BY resource_type, resource_id ORDER BY file_name, position) AS rn,
+         count(*) OVER (PARTITION BY resource_type, resource_id) AS copies
+  FROM corpus WHERE resource_type IN ('Organization', 'Practitioner') AND resource_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+_CODE_FIELD = """CASE resource_type
+  WHEN 'Condition' THEN '$.code' WHEN 'Observation' THEN '$.code' WHEN 'Procedure' THEN '$.code'
+  WHEN 'AllergyIntolerance' THEN '$.code' WHEN 'MedicationRequest' THEN '$.medicationCodeableConcept'
+  WHEN 'MedicationAdministration' THEN '$.medicationCodeableConcept' WHEN 'Immunization' THEN '$.vaccineCode'
+  WHEN 'Device' THEN '$.type' END"""
+
+_VOCAB = """CASE regexp_replace(system, '/+$', '')
+  WHEN 'http://snomed.info/sct' THEN 'SNOMED' WHEN 'http://snomed.info/sct/32506021000036107' THEN 'SNOMED'
+  WHEN 'http://loinc.org' THEN 'LOINC' WHEN 'http://www.nlm.nih.gov/research/umls/rxnorm' THEN 'RxNorm'
+  WHEN 'http://hl7.org/fhir/sid/icd-10' THEN 'ICD10' WHEN 'http://hl7.org/fhir/sid/icd-10-cm' THEN 'ICD10CM'
+  WHEN 'http://hl7.org/fhir/sid/cvx' THEN 'CVX' WHEN 'http://unitsofmeasure.org' THEN 'UCUM' END"""
+
+CODES_CTE = CORPUS_CTE + f""",
+facts AS (
+  SELECT *, json_extract(j, {_CODE_FIELD} || '.coding[0]') AS coding
+  FROM corpus WHERE resource_type IN ('Condition','Observation','Procedure','AllergyIntolerance',
+    'MedicationRequest','MedicationAdministration','Immunization','Device')
+),
+codes0 AS (
+  SELECT file_name, position, resource_type, j,
+    CASE WHEN json_type(coding, '$.system') = 'VARCHAR' THEN json_extract_string(coding, '$.system') END AS system,
+    CASE WHEN json_type(coding, '$.code') = 'VARCHAR' THEN json_extract_string(coding, '$.code') END AS code
+  FROM facts
+),
+codes AS (SELECT *, {_VOCAB} AS vocabulary_id FROM codes0)
+"""
+
+EXTRACT_CODES = CODES_CTE + """
+SELECT file_name, position, resource_type, system, code, vocabulary_id FROM codes
+"""
+
+# Resolution of (vocabulary_id, code) pairs held in a CTE named pairs.
+_RESOLVE = """
+best AS (
+  SELECT p.vocabulary_id, p.code,
+         arg_min(c.concept_id, (CASE WHEN c.standard_concept = 'S' THEN 0 ELSE 1 END, c.concept_id)) AS match_id
+  FROM pairs p JOIN concept c ON c.concept_code = p.code AND c.vocabulary_id = p.vocabulary_id
+  GROUP BY p.vocabulary_id, p.code
+),
+best2 AS (
+  SELECT b.*, c.standard_concept = 'S' AS is_std FROM best b JOIN concept c ON c.concept_id = b.match_id
+),
+targets AS (
+  SELECT b.vocabulary_id, b.code, min(r.concept_id_2) AS target_id
+  FROM best2 b JOIN concept_relationship r ON r.concept_id_1 = b.match_id AND r.relationship_id = 'Maps to'
+  JOIN concept t ON t.concept_id = r.concept_id_2 AND t.standard_concept = 'S'
+  WHERE NOT coalesce(b.is_std, false)
+  GROUP BY b.vocabulary_id, b.code
+),
+resolved AS (
+  SELECT p.vocabulary_id, p.code,
+    CASE WHEN p.vocabulary_id IS NULL OR p.code IS NULL THEN 'unknown_system'
+         WHEN b.match_id IS NULL THEN 'code_absent'
+         WHEN b.is_std THEN 'standard'
+         WHEN t.target_id IS NOT NULL THEN 'remapped' ELSE 'no_target' END AS outcome,
+    b.match_id, t.target_id
+  FROM pairs p
+  LEFT JOIN best2 b ON b.vocabulary_id = p.vocabulary_id AND b.code = p.code
+  LEFT JOIN targets t ON t.vocabulary_id = p.vocabulary_id AND t.code = p.code
+),
+resolution AS (
+  SELECT vocabulary_id, code,
+    CAST(CASE outcome WHEN 'standard' THEN match_id WHEN 'remapped' THEN target_id ELSE 0 END AS BIGINT) AS concept_id,
+    CAST(CASE WHEN outcome IN ('standard','remapped','no_target') THEN match_id ELSE 0 END AS BIGINT) AS source_concept_id,
+    outcome
+  FROM resolved
+)
+"""
+
+RESOLVE_TO_STANDARD = CODES_CTE + """,
+pairs AS (SELECT DISTINCT vocabulary_id, code FROM codes),
+""" + _RESOLVE + """
+SELECT vocabulary_id, code, concept_id, source_concept_id, outcome FROM resolution
+"""
+
+RESOLVE_UNITS = CORPUS_CTE + """,
+units AS (
+  SELECT DISTINCT CASE WHEN json_type(j, '$.valueQuantity.code') = 'VARCHAR'
+                       THEN json_extract_string(j, '$.valueQuantity.code') END AS unit_code
+  FROM corpus WHERE resource_type = 'Observation'
+),
+pairs AS (SELECT 'UCUM' AS vocabulary_id, unit_code AS code FROM units),
+""" + _RESOLVE + """
+SELECT u.unit_code, coalesce(r.concept_id, 0) AS unit_concept_id
+FROM units u LEFT JOIN resolution r ON r.code IS NOT DISTINCT FROM u.unit_code
+"""
+
+CODE_SYSTEM_CENSUS = CODES_CTE + """,
+per AS (SELECT system, count(*) AS facts, any_value(vocabulary_id) AS vocabulary_id FROM codes GROUP BY system),
+loaded AS (SELECT vocabulary_id, count(*) AS n FROM concept GROUP BY vocabulary_id)
+SELECT p.system, p.facts, p.vocabulary_id, coalesce(l.n, 0) AS concepts_loaded
+FROM per p LEFT JOIN loaded l ON l.vocabulary_id = p.vocabulary_id
+"""
+
+UNMAPPED_CODES = CODES_CTE + f""",
+withp AS (
+  SELECT *, {_ref_key("json_extract(j, CASE WHEN resource_type IN ('Immunization','AllergyIntolerance','Device') THEN '$.patient' ELSE '$.subject' END)")} AS patient_key
+  FROM codes
+),
+pairs AS (SELECT DISTINCT vocabulary_id, code FROM codes),
+""" + _RESOLVE + """
+SELECT w.system, w.code, any_value(w.vocabulary_id) AS vocabulary_id, any_value(r.outcome) AS outcome,
+       count(*) AS facts, count(DISTINCT w.patient_key) AS patients
+FROM withp w JOIN resolution r
+  ON r.vocabulary_id IS NOT DISTINCT FROM w.vocabulary_id AND r.code IS NOT DISTINCT FROM w.code
+WHERE r.concept_id = 0
+GROUP BY w.system, w.code
+"""
+
+LOOKUP_CONCEPTS = """
+SELECT concept_code, vocabulary_id,
+       arg_min(concept_id, (CASE WHEN standard_concept = 'S' THEN 0 ELSE 1 END, concept_id)) AS concept_id,
+       arg_min(concept_name, (CASE WHEN standard_concept = 'S' THEN 0 ELSE 1 END, concept_id)) AS concept_name,
+       count(*) AS candidates
+FROM concept GROUP BY concept_code, vocabulary_id
+"""
+
+VOCABULARY_CENSUS = """
+WITH per AS (SELECT vocabulary_id, count(*) AS concepts FROM concept GROUP BY vocabulary_id),
+tot AS (SELECT count(*) AS all_concepts, count(*) FILTER (WHERE standard_concept = 'S') AS all_standard FROM concept)
+SELECT CAST(row_number() OVER (ORDER BY concepts DESC, vocabulary_id) AS INTEGER) AS rank, vocabulary_id, concepts,
+       all_concepts, all_standard
+FROM per, tot ORDER BY concepts DESC, vocabulary_id LIMIT 15
+"""
+
+CONCEPT_SET = """
+WITH seeds AS (SELECT unnest([316866, 201826, 974166]) AS seed_id)
+SELECT DISTINCT seed_id, concept_id FROM (
+  SELECT s.seed_id, c.concept_id FROM seeds s JOIN concept c ON c.concept_id = s.seed_id
+  UNION ALL
+  SELECT s.seed_id, a.descendant_concept_id FROM seeds s
+  JOIN concept sc ON sc.concept_id = s.seed_id
+  JOIN concept_ancestor a ON a.ancestor_concept_id = s.seed_id
+  JOIN concept d ON d.concept_id = a.descendant_concept_id AND d.invalid_reason IS NULL
+)
+"""
+
+CONCEPT_HIERARCHY = """
+SELECT a.descendant_concept_id AS related_id, c.concept_name, c.domain_id, c.standard_concept,
+       a.min_levels_of_separation AS min_level, a.max_levels_of_separation AS max_level
+FROM concept_ancestor a LEFT JOIN concept c ON c.concept_id = a.descendant_concept_id
+WHERE a.ancestor_concept_id = 316866
+"""
+
+CDM_SOURCE = """
+SELECT 'Synthetic FHIR exchange' AS cdm_source_name, 'FHIR' AS cdm_source_abbreviation, 'Data team' AS cdm_holder,
+       CAST(NULL AS VARCHAR) AS source_description, CAST(NULL AS VARCHAR) AS source_documentation_reference,
+       CAST(NULL AS VARCHAR) AS cdm_etl_reference, current_date AS source_release_date, current_date AS cdm_release_date,
+       'CDM v5.4' AS cdm_version, 798878 AS cdm_version_concept_id,
+       coalesce((SELECT max(vocabulary_version) FROM vocabulary WHERE vocabulary_id = 'None'), 'unknown') AS vocabulary_version
+"""
+
+RECONCILE_EXPORT = f"""
+WITH m AS (SELECT export_id, body FROM export_manifest),
+outs AS (
+  SELECT m.export_id, e.value AS o FROM m,
+  json_each(CASE WHEN json_type(m.body, '$.output') = 'ARRAY' THEN json_extract(m.body, '$.output') ELSE '[]' END) e
+),
+errs AS (
+  SELECT m.export_id, e.value AS o FROM m,
+  json_each(CASE WHEN json_type(m.body, '$.error') = 'ARRAY' THEN json_extract(m.body, '$.error') ELSE '[]' END) e
+),
+recv AS (SELECT file_name, count(*) AS n FROM fhir_ndjson WHERE trim(line, {_WS}) <> '' GROUP BY file_name),
+o2 AS (
+  SELECT export_id,
+    string_split(json_extract_string(o, '$.url'), '/')[-2] || '/' || string_split(json_extract_string(o, '$.url'), '/')[-1] AS file,
+    json_extract_string(o, '$.type') AS resource_type,
+    TRY_CAST(json_extract(o, '$.count') AS BIGINT) AS stated
+  FROM outs
+)
+SELECT o2.export_id, CASE WHEN stated IS NOT NULL AND stated <> coalesce(r.n, 0) THEN 'mismatch' ELSE 'ok' END AS kind,
+       o2.file, o2.resource_type, o2.stated, coalesce(r.n, 0) AS received
+FROM o2 LEFT JOIN recv r ON r.file_name = o2.file
+UNION ALL
+SELECT export_id, 'error_file',
+  string_split(json_extract_string(o, '$.url'), '/')[-2] || '/' || string_split(json_extract_string(o, '$.url'), '/')[-1],
+  json_extract_string(o, '$.type'), NULL, NULL
+FROM errs
+UNION ALL
+SELECT export_id, 'no_output', NULL, NULL, NULL, NULL FROM m
+WHERE coalesce(json_array_length(json_extract(body, '$.output')), 0) = 0
+"""
+
+PERSONS_CTE = DEDUP_CTE + """,
+pats AS (
+  SELECT *, CASE WHEN json_type(j, '$.birthDate') = 'VARCHAR' THEN json_extract_string(j, '$.birthDate') END AS bd,
+         CASE WHEN json_type(j, '$.gender') = 'VARCHAR' THEN json_extract_string(j, '$.gender') END AS gender
+  FROM dedup WHERE resource_type = 'Patient'
+),
+persons AS (
+  SELECT * FROM pats WHERE resource_id IS NOT NULL AND regexp_matches(bd, '^[0-9]{4}')
+)
+"""
+
+_GENDER = """CAST(CASE WHEN lower(p.gender) = 'male' AND EXISTS (SELECT 1 FROM concept WHERE concept_id = 8507) THEN 8507
+     WHEN lower(p.gender) = 'female' AND EXISTS (SELECT 1 FROM concept WHERE concept_id = 8532) THEN 8532 ELSE 0 END AS INTEGER)"""
+
+RESOLVE_GENDER = PERSONS_CTE + f"""
+SELECT p.resource_id AS person_source_value, p.gender AS gender_source_value, {_GENDER} AS gender_concept_id
+FROM persons p
+"""
+
+LINK_PROVIDER_SITE = DEDUP_CTE + f""",
+enc AS (
+  SELECT resource_id AS encounter_id,
+         {_ref_key("json_extract(j, '$.serviceProvider')")} AS sp,
+         {_ref_key("json_extract(j, '$.participant[0].individual')")} AS pr
+  FROM dedup WHERE resource_type = 'Encounter' AND resource_id IS NOT NULL
+),
+orgs AS (SELECT DISTINCT resource_id FROM corpus WHERE resource_type = 'Organization' AND resource_id IS NOT NULL),
+pracs AS (SELECT DISTINCT resource_id FROM corpus WHERE resource_type = 'Practitioner' AND resource_id IS NOT NULL)
+SELECT e.encounter_id, o.resource_id AS care_site_org_id, p.resource_id AS provider_practitioner_id
+FROM enc e LEFT JOIN orgs o ON o.resource_id = e.sp LEFT JOIN pracs p ON p.resource_id = e.pr
+"""
+
+ORPHAN_FACTS = PERSONS_CTE + f""",
+f AS (
+  SELECT file_name, position, resource_type, resource_id,
+         {_ref_key("json_extract(j, CASE WHEN resource_type IN ('Immunization','AllergyIntolerance','Device') THEN '$.patient' ELSE '$.subject' END)")} AS patient_key
+  FROM dedup WHERE resource_type IN ('Condition','Observation','Procedure','MedicationRequest',
+    'MedicationAdministration','Immunization','AllergyIntolerance','Device')
+)
+SELECT f.* FROM f WHERE patient_key IS NULL OR patient_key NOT IN (SELECT resource_id FROM persons)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "rejected_inputs": REJECTED_INPUTS,
+    "read_ndjson": READ_NDJSON,
+    "resource_census": RESOURCE_CENSUS,
+    "dedupe_entities": DEDUPE_ENTITIES,
+    "extract_codes": EXTRACT_CODES,
+    "resolve_to_standard": RESOLVE_TO_STANDARD,
+    "resolve_units": RESOLVE_UNITS,
+    "code_system_census": CODE_SYSTEM_CENSUS,
+    "unmapped_codes": UNMAPPED_CODES,
+    "lookup_concepts": LOOKUP_CONCEPTS,
+    "vocabulary_census": VOCABULARY_CENSUS,
+    "concept_set": CONCEPT_SET,
+    "concept_hierarchy": CONCEPT_HIERARCHY,
+    "cdm_source": CDM_SOURCE,
+    "reconcile_export": RECONCILE_EXPORT,
+    "resolve_gender": RESOLVE_GENDER,
+    "link_provider_site": LINK_PROVIDER_SITE,
+    "orphan_facts": ORPHAN_FACTS,
+}
