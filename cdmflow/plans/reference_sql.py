@@ -348,3 +348,323 @@ ORACLE_SQL: dict[str, str] = {
     "link_provider_site": LINK_PROVIDER_SITE,
     "orphan_facts": ORPHAN_FACTS,
 }
+
+
+# ---------------------------------------------------------------- mappers
+
+def _date(expr: str) -> str:
+    """Local date of a FHIR date-time text: its first ten characters, when a real day."""
+    s = f"substr({expr}, 1, 10)"
+    return f"(CASE WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END)"
+
+
+def _str(path: str, src: str = "j") -> str:
+    return f"(CASE WHEN json_type({src}, '{path}') = 'VARCHAR' THEN json_extract_string({src}, '{path}') END)"
+
+
+def _first_present(*exprs: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({e}, '')" for e in exprs) + ")"
+
+
+VISITS_CTE = PERSONS_CTE + f""",
+enc AS (
+  SELECT resource_id AS encounter_id, {_ref_key("json_extract(j, '$.subject')")} AS subject_key,
+         {_str('$.status')} AS status, {_str('$.class.code')} AS class_code,
+         {_date(_str('$.period.start'))} AS start_date, nullif({_str('$.period.end')}, '') AS end_raw,
+         {_ref_key("json_extract(j, '$.serviceProvider')")} AS sp,
+         {_ref_key("json_extract(j, '$.participant[0].individual')")} AS pr
+  FROM dedup WHERE resource_type = 'Encounter' AND resource_id IS NOT NULL
+),
+visits AS (
+  SELECT * FROM enc
+  WHERE subject_key IN (SELECT resource_id FROM persons)
+    AND NOT coalesce(status IN ('cancelled', 'entered-in-error', 'planned'), false)
+    AND start_date IS NOT NULL
+)
+"""
+
+MAP_VISIT = VISITS_CTE + f""",
+orgs AS (SELECT DISTINCT resource_id FROM corpus WHERE resource_type = 'Organization' AND resource_id IS NOT NULL),
+pracs AS (SELECT DISTINCT resource_id FROM corpus WHERE resource_type = 'Practitioner' AND resource_id IS NOT NULL)
+SELECT v.encounter_id, v.subject_key AS person_source_value,
+  CAST(CASE WHEN v.class_code IN ('IMP','ACUTE','NONAC') THEN 9201 WHEN v.class_code IN ('AMB','OBSENC','VR','HH') THEN 9202
+            WHEN v.class_code = 'EMER' THEN 9203 ELSE 0 END AS INTEGER) AS visit_concept_id,
+  v.start_date AS visit_start_date, coalesce({_date('v.end_raw')}, v.start_date) AS visit_end_date,
+  32817 AS visit_type_concept_id, v.class_code AS visit_source_value,
+  o.resource_id AS care_site_org_id, p.resource_id AS provider_practitioner_id
+FROM visits v LEFT JOIN orgs o ON o.resource_id = v.sp LEFT JOIN pracs p ON p.resource_id = v.pr
+"""
+
+MAP_PERSON = PERSONS_CTE + f""",
+exts AS (
+  SELECT p.resource_id, CAST(e.key AS INTEGER) AS i, e.value AS ext, {_str('$.url', 'e.value')} AS url
+  FROM persons p, json_each(CASE WHEN json_type(p.j, '$.extension') = 'ARRAY' THEN json_extract(p.j, '$.extension') ELSE '[]' END) e
+),
+first_ext AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY resource_id, url ORDER BY i) AS rn FROM exts
+                 WHERE url IN ('http://hl7.org/fhir/us/core/StructureDefinition/us-core-race',
+                               'http://hl7.org/fhir/us/core/StructureDefinition/us-core-ethnicity')) WHERE rn = 1
+),
+subs AS (
+  SELECT f.resource_id, f.url, CAST(s.key AS INTEGER) AS i, {_str('$.url', 's.value')} AS sub_url,
+         CASE WHEN {_str('$.url', 's.value')} = 'text' THEN {_str('$.valueString', 's.value')}
+              ELSE {_str('$.valueCoding.display', 's.value')} END AS v
+  FROM first_ext f, json_each(CASE WHEN json_type(f.ext, '$.extension') = 'ARRAY' THEN json_extract(f.ext, '$.extension') ELSE '[]' END) s
+),
+picked AS (
+  SELECT resource_id, url, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY resource_id, url ORDER BY i) AS rn FROM subs WHERE sub_url IN ('text', 'ombCategory')
+  ) WHERE rn = 1
+)
+SELECT p.resource_id AS person_source_value, CAST(substr(p.bd, 1, 4) AS INTEGER) AS year_of_birth,
+  CASE WHEN length(p.bd) >= 7 AND regexp_matches(substr(p.bd, 6, 2), '^(0[1-9]|1[0-2])$') THEN CAST(substr(p.bd, 6, 2) AS INTEGER) END AS month_of_birth,
+  CASE WHEN regexp_matches(p.bd, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime(p.bd, '%Y-%m-%d') IS NOT NULL THEN CAST(substr(p.bd, 9, 2) AS INTEGER) END AS day_of_birth,
+  CASE WHEN regexp_matches(p.bd, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(p.bd, '%Y-%m-%d') END AS birth_datetime,
+  {_GENDER} AS gender_concept_id, p.gender AS gender_source_value,
+  r.v AS race_source_value, e.v AS ethnicity_source_value, 0 AS race_concept_id, 0 AS ethnicity_concept_id
+FROM persons p
+LEFT JOIN picked r ON r.resource_id = p.resource_id AND r.url = 'http://hl7.org/fhir/us/core/StructureDefinition/us-core-race'
+LEFT JOIN picked e ON e.resource_id = p.resource_id AND e.url = 'http://hl7.org/fhir/us/core/StructureDefinition/us-core-ethnicity'
+"""
+
+
+def _fact_sql(rtype: str, patient_field: str, status_expr: str, denied: list[str], start_expr: str, code_field: str,
+              domain: str, type_concept: int, visit_ref: str, extra: str) -> str:
+    """Reference SQL of a guarded fact mapper (drug, allergy, device)."""
+    deny = ", ".join(f"'{x}'" for x in denied)
+    return VISITS_CTE + f""",
+f AS (
+  SELECT d.*, {_ref_key(f"json_extract(j, '$.{patient_field}')")} AS pk, {status_expr} AS status,
+         {_date(start_expr)} AS start_date, {visit_ref} AS visit_ref,
+         json_extract(j, '$.{code_field}.coding[0]') AS coding
+  FROM dedup d WHERE resource_type = '{rtype}'
+),
+acc AS (
+  SELECT *, {_str('$.system', 'coding')} AS system, {_str('$.code', 'coding')} AS code FROM f
+  WHERE pk IN (SELECT resource_id FROM persons) AND NOT coalesce(status IN ({deny}), false) AND start_date IS NOT NULL
+),
+acc2 AS (
+  SELECT *, {_VOCAB} AS vocabulary_id,
+         CASE WHEN visit_ref IN (SELECT encounter_id FROM visits) THEN visit_ref END AS visit_key
+  FROM acc
+),
+pairs AS (SELECT DISTINCT vocabulary_id, code FROM acc2),
+{_RESOLVE.strip()}
+SELECT a.resource_id AS source_id, a.pk AS person_source_value,
+  CAST(CASE WHEN c.domain_id = '{domain}' THEN r.concept_id ELSE 0 END AS BIGINT) AS concept_id,
+  r.source_concept_id, a.code AS source_value, a.start_date, {type_concept} AS type_concept_id, {extra}
+FROM acc2 a
+JOIN resolution r ON r.vocabulary_id IS NOT DISTINCT FROM a.vocabulary_id AND r.code IS NOT DISTINCT FROM a.code
+LEFT JOIN concept c ON c.concept_id = r.concept_id
+"""
+
+
+_STATUS = _str("$.status")
+_VERIFICATION = _str("$.verificationStatus.coding[0].code")
+_ENCOUNTER = _ref_key("json_extract(j, '$.encounter')")
+_CONTEXT = _ref_key("json_extract(j, '$.context')")
+
+MAP_PRESCRIPTION = _fact_sql(
+    "MedicationRequest", "subject", _STATUS, ["entered-in-error", "draft", "cancelled"], _str("$.authoredOn"),
+    "medicationCodeableConcept", "Drug", 32838, _ENCOUNTER,
+    "a.start_date AS end_date, CASE WHEN a.status = 'stopped' THEN 'stopped' END AS stop_reason, a.visit_key",
+)
+MAP_IMMUNIZATION = _fact_sql(
+    "Immunization", "patient", _STATUS, ["entered-in-error", "not-done"], _str("$.occurrenceDateTime"),
+    "vaccineCode", "Drug", 32817, _ENCOUNTER,
+    f"a.start_date AS end_date, {_str('$.lotNumber', 'a.j')} AS lot_number, a.visit_key",
+)
+MAP_ADMINISTRATION = _fact_sql(
+    "MedicationAdministration", "subject", _STATUS, ["entered-in-error", "not-done", "cancelled"],
+    _first_present(_str("$.effectiveDateTime"), _str("$.effectivePeriod.start")),
+    "medicationCodeableConcept", "Drug", 32818,
+    f"CASE WHEN json_extract(j, '$.context') IS NOT NULL THEN {_CONTEXT} ELSE {_ENCOUNTER} END",
+    "a.start_date AS end_date, a.visit_key",
+)
+MAP_ALLERGY = _fact_sql(
+    "AllergyIntolerance", "patient", _VERIFICATION, ["refuted", "entered-in-error"],
+    _first_present(_str("$.recordedDate"), _str("$.onsetDateTime")),
+    "code", "Observation", 32817, "NULL",
+    f"CAST(NULL AS DATE) AS end_date, {_str('$.criticality', 'a.j')} AS value_as_string, "
+    f"{_str('$.criticality', 'a.j')} AS value_source_value",
+)
+MAP_DEVICE = _fact_sql(
+    "Device", "patient", _STATUS, ["entered-in-error"], _str("$.manufactureDate"),
+    "type", "Device", 32817, "NULL",
+    f"CAST(NULL AS DATE) AS end_date, {_str('$.udiCarrier[0].deviceIdentifier', 'a.j')} AS unique_device_id",
+)
+
+ORACLE_SQL.update({
+    "map_person": MAP_PERSON,
+    "map_visit": MAP_VISIT,
+    "map_prescription": MAP_PRESCRIPTION,
+    "map_immunization": MAP_IMMUNIZATION,
+    "map_administration": MAP_ADMINISTRATION,
+    "map_allergy": MAP_ALLERGY,
+    "map_device": MAP_DEVICE,
+})
+
+
+_ORGS_CTE = DEDUP_CTE + f""",
+orgs AS (
+  SELECT resource_id, {_str('$.name')} AS name, {_str('$.type[0].coding[0].code')} AS pos_code,
+         {_str('$.address[0].line[0]')} AS address_1, {_str('$.address[0].city')} AS city,
+         {_str('$.address[0].state')} AS state, {_str('$.address[0].postalCode')} AS zip,
+         {_str('$.address[0].country')} AS country_source_value
+  FROM dedup WHERE resource_type = 'Organization' AND resource_id IS NOT NULL
+),
+orgs2 AS (
+  SELECT *, coalesce(nullif(address_1, ''), nullif(city, ''), nullif(state, ''), nullif(zip, ''),
+                     nullif(country_source_value, '')) IS NOT NULL AS usable
+  FROM orgs
+)
+"""
+
+MAP_LOCATION = _ORGS_CTE + """
+SELECT DISTINCT address_1, city, state, zip, country_source_value,
+  coalesce(nullif(concat_ws(' ', nullif(address_1, ''), nullif(city, ''), nullif(state, ''), nullif(zip, '')), ''), '<no address>')
+    AS location_source_value
+FROM orgs2 WHERE usable
+"""
+
+MAP_CARE_SITE = _ORGS_CTE + """
+SELECT resource_id AS care_site_source_value, name AS care_site_name, pos_code AS place_of_service_source_value,
+  0 AS place_of_service_concept_id,
+  CASE WHEN usable THEN address_1 END AS address_1, CASE WHEN usable THEN city END AS city,
+  CASE WHEN usable THEN state END AS state, CASE WHEN usable THEN zip END AS zip,
+  CASE WHEN usable THEN country_source_value END AS country_source_value
+FROM orgs2
+"""
+
+MAP_PROVIDER = DEDUP_CTE + f""",
+pr AS (SELECT resource_id, j, {_str('$.gender')} AS gender FROM dedup WHERE resource_type = 'Practitioner' AND resource_id IS NOT NULL),
+parts AS (
+  SELECT resource_id, 0 AS grp, 0 AS i, {_str('$.name[0].prefix[0]')} AS part FROM pr
+  UNION ALL
+  SELECT p.resource_id, 1, CAST(g.key AS INTEGER), CASE WHEN json_type(g.value) = 'VARCHAR' THEN json_extract_string(g.value, '$') END
+  FROM pr p, json_each(CASE WHEN json_type(p.j, '$.name[0].given') = 'ARRAY' THEN json_extract(p.j, '$.name[0].given') ELSE '[]' END) g
+  UNION ALL
+  SELECT resource_id, 2, 0, {_str('$.name[0].family')} FROM pr
+),
+names AS (
+  SELECT resource_id, string_agg(part, ' ' ORDER BY grp, i) AS provider_name FROM parts
+  WHERE part IS NOT NULL AND part <> '' GROUP BY resource_id
+),
+npis AS (
+  SELECT resource_id, npi FROM (
+    SELECT p.resource_id, {_str('$.value', 'i.value')} AS npi, row_number() OVER (PARTITION BY p.resource_id ORDER BY CAST(i.key AS INTEGER)) AS rn
+    FROM pr p, json_each(CASE WHEN json_type(p.j, '$.identifier') = 'ARRAY' THEN json_extract(p.j, '$.identifier') ELSE '[]' END) i
+    WHERE {_str('$.system', 'i.value')} = 'http://hl7.org/fhir/sid/us-npi'
+  ) WHERE rn = 1
+)
+SELECT p.resource_id AS provider_source_value, n.provider_name, x.npi, p.gender AS gender_source_value,
+  CAST(CASE WHEN lower(p.gender) = 'male' AND EXISTS (SELECT 1 FROM concept WHERE concept_id = 8507) THEN 8507
+            WHEN lower(p.gender) = 'female' AND EXISTS (SELECT 1 FROM concept WHERE concept_id = 8532) THEN 8532 ELSE 0 END AS INTEGER)
+    AS gender_concept_id
+FROM pr p LEFT JOIN names n ON n.resource_id = p.resource_id LEFT JOIN npis x ON x.resource_id = p.resource_id
+"""
+
+REFERENCE_EDGES = CORPUS_CTE + f""",
+single AS (
+  SELECT c.file_name, c.position, c.resource_type, f.field, 0 AS item, json_extract(c.j, '$.' || f.field) AS ref
+  FROM corpus c, (SELECT unnest(['subject', 'patient', 'encounter', 'context', 'serviceProvider']) AS field) f
+),
+parts AS (
+  SELECT c.file_name, c.position, c.resource_type, 'participant.individual' AS field, CAST(p.key AS INTEGER) AS item,
+         json_extract(p.value, '$.individual') AS ref
+  FROM corpus c, json_each(CASE WHEN json_type(c.j, '$.participant') = 'ARRAY' THEN json_extract(c.j, '$.participant') ELSE '[]' END) p
+),
+refs AS (SELECT * FROM single UNION ALL SELECT * FROM parts),
+keyed AS (
+  SELECT *, {_ref_key('ref')} AS target_id FROM refs WHERE json_type(ref) = 'OBJECT'
+)
+SELECT file_name, position, resource_type, field, item, target_id,
+  (json_extract(ref, '$.identifier') IS NOT NULL AND json_type(ref, '$.identifier') <> 'NULL'
+   AND CAST(json_extract(ref, '$.identifier') AS VARCHAR) NOT IN ('{{}}', '[]', '""') AND target_id IS NULL) AS identifier_only
+FROM keyed
+"""
+
+DRUG_EXPOSURES = f"""
+SELECT person_source_value, source_id, concept_id, start_date, end_date FROM ({MAP_PRESCRIPTION})
+UNION ALL SELECT person_source_value, source_id, concept_id, start_date, end_date FROM ({MAP_IMMUNIZATION})
+UNION ALL SELECT person_source_value, source_id, concept_id, start_date, end_date FROM ({MAP_ADMINISTRATION})
+"""
+
+INGREDIENT_ROLLUP = f"""
+WITH ex AS ({DRUG_EXPOSURES}),
+ing AS (SELECT concept_id FROM concept WHERE concept_class_id = 'Ingredient' AND standard_concept = 'S'),
+clo AS (
+  SELECT DISTINCT a.ancestor_concept_id AS ingredient_concept_id, a.descendant_concept_id AS concept_id
+  FROM concept_ancestor a JOIN ing ON ing.concept_id = a.ancestor_concept_id
+)
+SELECT e.person_source_value, e.source_id, clo.ingredient_concept_id, e.start_date, e.end_date
+FROM ex e JOIN clo ON clo.concept_id = e.concept_id WHERE e.concept_id <> 0
+"""
+
+DRUG_ERA_CTE = f"""
+WITH roll AS ({INGREDIENT_ROLLUP}),
+ordered AS (
+  SELECT *, max(end_date) OVER (PARTITION BY person_source_value, ingredient_concept_id ORDER BY start_date, end_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM roll
+),
+flagged AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_date > prev_end + 30 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY person_source_value, ingredient_concept_id ORDER BY start_date, end_date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM ordered
+),
+eras AS (
+  SELECT person_source_value, ingredient_concept_id AS drug_concept_id, min(start_date) AS drug_era_start_date,
+         max(end_date) AS drug_era_end_date, CAST(count(*) AS INTEGER) AS drug_exposure_count,
+         CAST(greatest(0, (max(end_date) - min(start_date) + 1) - sum(end_date - start_date + 1)) AS INTEGER) AS gap_days
+  FROM flagged GROUP BY person_source_value, ingredient_concept_id, grp
+)
+"""
+
+DRUG_ERA = DRUG_ERA_CTE + """
+SELECT person_source_value, drug_concept_id, drug_era_start_date, drug_era_end_date, drug_exposure_count, gap_days FROM eras
+"""
+
+ERA_SUMMARY = DRUG_ERA_CTE + """,
+e2 AS (SELECT *, drug_era_end_date - drug_era_start_date + 1 AS len FROM eras)
+SELECT drug_concept_id, (SELECT concept_name FROM concept c WHERE c.concept_id = e2.drug_concept_id) AS ingredient_name,
+  count(*) AS eras, sum(drug_exposure_count) AS exposures, avg(len) AS mean_days, CAST(max(len) AS INTEGER) AS longest_days,
+  arg_min(person_source_value, (-len, person_source_value, drug_era_start_date)) AS longest_person
+FROM e2 GROUP BY drug_concept_id
+"""
+
+DRUG_ENTRY = f"""
+WITH ex AS ({DRUG_EXPOSURES}),
+cs AS (
+  SELECT concept_id FROM concept WHERE concept_id = 974166
+  UNION SELECT a.descendant_concept_id FROM concept_ancestor a
+  JOIN concept s ON s.concept_id = a.ancestor_concept_id
+  JOIN concept d ON d.concept_id = a.descendant_concept_id AND d.invalid_reason IS NULL
+  WHERE a.ancestor_concept_id = 974166
+)
+SELECT person_source_value, source_id, start_date, end_date FROM ex WHERE concept_id IN (SELECT concept_id FROM cs)
+"""
+
+FIRST_OCCURRENCE = f"""
+SELECT person_source_value, source_id, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_source_value ORDER BY start_date, source_id NULLS LAST) AS rn
+  FROM ({DRUG_ENTRY})
+) WHERE rn = 1
+"""
+
+# Reference SQL whose job adds an id column with open values (compared without it).
+ORACLE_SQL_WITHOUT_IDS: dict[str, tuple[str, list[str]]] = {
+    "drug_era": (DRUG_ERA, ["drug_era_id"]),
+}
+
+ORACLE_SQL.update({
+    "map_location": MAP_LOCATION,
+    "map_care_site": MAP_CARE_SITE,
+    "map_provider": MAP_PROVIDER,
+    "reference_edges": REFERENCE_EDGES,
+    "ingredient_rollup": INGREDIENT_ROLLUP,
+    "era_summary": ERA_SUMMARY,
+    "drug_entry": DRUG_ENTRY,
+    "first_occurrence": FIRST_OCCURRENCE,
+})

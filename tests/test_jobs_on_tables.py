@@ -3,7 +3,7 @@ import pytest
 
 from cdmflow.plans import jobs
 from cdmflow.plans.compare import compare, duckdb_result
-from cdmflow.plans.reference_sql import ORACLE_SQL
+from cdmflow.plans.reference_sql import ORACLE_SQL, ORACLE_SQL_WITHOUT_IDS
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
@@ -13,6 +13,16 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert ok, msg
 
 
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL_WITHOUT_IDS))
+def test_job_matches_reference_sql_apart_from_ids(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.01"
+    sql, ids = ORACLE_SQL_WITHOUT_IDS[name]
+    df = getattr(jobs, name)(spark, folder)
+    assert df.select(*ids).distinct().count() == df.count()
+    ok, msg = compare(df.drop(*ids), duckdb_result(folder, sql))
+    assert ok, msg
+
+
 def test_stream_ingest_resumes_without_double_counting(spark, data_dir, tmp_path):
     from cdmflow.streaming import ingest as S
 
