@@ -668,3 +668,75 @@ ORACLE_SQL.update({
     "drug_entry": DRUG_ENTRY,
     "first_occurrence": FIRST_OCCURRENCE,
 })
+
+
+INGEST_NDJSON_STREAM = CORPUS_CTE + """,
+parsed AS (
+  SELECT CASE WHEN json_type(line, '$.resourceType') = 'VARCHAR' THEN json_extract_string(line, '$.resourceType') END AS resource_type,
+         CASE WHEN json_type(line, '$.id') = 'VARCHAR' THEN json_extract_string(line, '$.id') END AS resource_id
+  FROM nd_lines WHERE NOT blank AND ok
+)
+SELECT resource_type, count(*) AS lines, count(DISTINCT resource_id) AS distinct_ids, 0 AS quarantined
+FROM parsed GROUP BY resource_type
+UNION ALL
+SELECT '<malformed>', count(*), 0, count(*) FROM nd_lines WHERE NOT blank AND NOT ok
+"""
+
+MISSING_REFERENCES = CORPUS_CTE + r""",
+raw_refs AS (
+  SELECT unnest(regexp_extract_all(CAST(json(j) AS VARCHAR), '"reference"\s*:\s*"((?:[^"\\]|\\.)*)"', 1)) AS raw FROM corpus
+),
+refs AS (SELECT json_extract_string('"' || raw || '"', '$') AS ref FROM raw_refs),
+cands AS (
+  SELECT split_part(ref, '/_history/', 1) AS cut FROM refs
+  WHERE contains(ref, '/') AND NOT starts_with(ref, 'urn:') AND NOT starts_with(ref, '#')
+),
+targets AS (
+  SELECT DISTINCT CASE WHEN starts_with(cut, 'http') THEN string_split(cut, '/')[-2] || '/' || string_split(cut, '/')[-1] ELSE cut END AS target
+  FROM cands
+),
+wanted AS (SELECT target, split_part(target, '/', 1) AS target_type FROM targets
+           WHERE split_part(target, '/', 1) IN ('Practitioner', 'Organization', 'Location', 'Medication')),
+present AS (SELECT DISTINCT resource_type || '/' || resource_id AS target FROM corpus WHERE resource_id IS NOT NULL AND resource_type IS NOT NULL)
+SELECT target, target_type FROM wanted WHERE target NOT IN (SELECT target FROM present)
+"""
+
+_TSV_TABLE = "lower(regexp_replace(string_split(file_name, '/')[-1], '\\.[^.]*$', ''))"
+
+LOAD_VOCABULARY = f"""
+WITH t AS (
+  SELECT *, {_TSV_TABLE} AS table_name FROM vocab_tsv
+  WHERE file_name LIKE '%.csv' AND {_TSV_TABLE} IN ('concept', 'concept_relationship', 'concept_ancestor', 'vocabulary')
+),
+h AS (SELECT file_name, string_split(line, chr(9)) AS cols FROM t WHERE line_no = 1),
+rows AS (
+  SELECT t.table_name, string_split(t.line, chr(9)) AS f, h.cols FROM t JOIN h USING (file_name)
+  WHERE t.line_no > 1 AND t.line <> ''
+),
+k AS (
+  SELECT table_name,
+    CAST(nullif(f[list_position(cols, 'concept_id')], '') AS BIGINT) AS concept_id,
+    CAST(nullif(f[list_position(cols, 'concept_id_1')], '') AS BIGINT) AS c1,
+    CAST(nullif(f[list_position(cols, 'concept_id_2')], '') AS BIGINT) AS c2,
+    nullif(f[list_position(cols, 'relationship_id')], '') AS rel,
+    CAST(nullif(f[list_position(cols, 'ancestor_concept_id')], '') AS BIGINT) AS anc,
+    CAST(nullif(f[list_position(cols, 'descendant_concept_id')], '') AS BIGINT) AS des,
+    nullif(f[list_position(cols, 'vocabulary_id')], '') AS voc
+  FROM rows
+)
+SELECT table_name, count(*) FILTER (WHERE NOT (
+    (table_name = 'concept' AND concept_id IN (SELECT concept_id FROM concept))
+ OR (table_name = 'concept_relationship' AND EXISTS (SELECT 1 FROM concept_relationship r
+        WHERE r.concept_id_1 = k.c1 AND r.concept_id_2 = k.c2 AND r.relationship_id = k.rel))
+ OR (table_name = 'concept_ancestor' AND EXISTS (SELECT 1 FROM concept_ancestor a
+        WHERE a.ancestor_concept_id = k.anc AND a.descendant_concept_id = k.des))
+ OR (table_name = 'vocabulary' AND voc IN (SELECT vocabulary_id FROM vocabulary))
+)) AS rows_added
+FROM k GROUP BY table_name
+"""
+
+ORACLE_SQL.update({
+    "ingest_ndjson_stream": INGEST_NDJSON_STREAM,
+    "missing_references": MISSING_REFERENCES,
+    "load_vocabulary": LOAD_VOCABULARY,
+})
