@@ -511,12 +511,19 @@ def linked_facts(facts: DataFrame, persons: DataFrame, visits: DataFrame) -> Dat
     """Attach person and visit; classify each fact as accepted or rejected.
 
     ``visit_key`` is the encounter id when the reference names an accepted
-    visit (of any person), else null.
+    visit (of any person), else null.  Facts without a visit reference (all
+    Conditions, allergies and devices) bypass the visit join, so their null
+    keys never gather in one shuffle partition.
     """
-    ids = accepted_persons(persons).select(F.col("person_source_value").alias("_pid"))
-    f = facts.join(ids, facts["patient_key"] == ids["_pid"], "left")
     vids = accepted_visits(visits).select(F.col("encounter_id").alias("visit_key"))
-    f = f.join(vids, f["visit_ref"] == vids["visit_key"], "left")
+    with_ref = facts.where(F.col("visit_ref").isNotNull())
+    with_ref = with_ref.join(vids, with_ref["visit_ref"] == vids["visit_key"], "left")
+    without_ref = facts.where(F.col("visit_ref").isNull()).withColumn("visit_key", F.lit(None).cast("string"))
+    f = with_ref.unionByName(without_ref)
+    ids = accepted_persons(persons).select(F.col("person_source_value").alias("_pid"))
+    keyed = f.where(F.col("patient_key").isNotNull())
+    keyed = keyed.join(ids, keyed["patient_key"] == ids["_pid"], "left")
+    f = keyed.unionByName(f.where(F.col("patient_key").isNull()).withColumn("_pid", F.lit(None).cast("string")))
     start = fhir_date(F.col("start_raw"))
     reason = (
         F.when(F.col("_pid").isNull(), F.lit("orphan"))

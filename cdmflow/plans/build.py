@@ -27,6 +27,7 @@ from cdmflow.operators import derived as D
 from cdmflow.operators import mappers as M
 from cdmflow.operators import vocabulary as V
 from cdmflow.plans.inputs import Inputs
+from cdmflow.plans.stage import broadcast_if_small
 
 FACT_TABLES = [
     "condition_occurrence", "observation", "measurement", "drug_exposure", "procedure_occurrence", "device_exposure",
@@ -99,15 +100,22 @@ class CdmBuild:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Deduplicated fact projections of the eight fact types, staged."""
-        return self.inputs.stages.get("fact-rows", lambda: M.fact_rows(self.corpus), partition_by=["resource_type"])
+        return self.inputs.stages.get("fact-rows", lambda: M.fact_rows(self.corpus), cluster_by=["resource_type"])
 
-    @property
+    @cached_property
     def resolution(self) -> DataFrame:
-        return V.resolve(self.fact_rows.select("vocabulary_id", "code"), self.concept, self.inputs.concept_relationship)
+        """Resolution of the distinct codes the facts use, staged."""
+        return self.inputs.stages.get(
+            "resolution",
+            lambda: V.resolve(self.fact_rows.select("vocabulary_id", "code"), self.concept, self.inputs.concept_relationship),
+        )
 
-    @property
+    @cached_property
     def units(self) -> DataFrame:
-        return V.resolve_units(self.corpus, self.concept, self.inputs.concept_relationship)
+        """Unit concepts of the distinct observation unit codes, staged."""
+        return self.inputs.stages.get(
+            "units", lambda: V.resolve_units(self.corpus, self.concept, self.inputs.concept_relationship)
+        )
 
     @cached_property
     def routed_facts(self) -> DataFrame:
@@ -115,9 +123,9 @@ class CdmBuild:
 
         def build():
             linked = M.linked_facts(self.fact_rows, self.persons, self.visits)
-            return M.route(linked, self.resolution, self.units)
+            return M.route(linked, broadcast_if_small(self.resolution), broadcast_if_small(self.units))
 
-        return self.inputs.stages.get("facts", build, partition_by=["target_table"])
+        return self.inputs.stages.get("facts", build, cluster_by=["target_table"])
 
     @property
     def accepted_facts(self) -> DataFrame:

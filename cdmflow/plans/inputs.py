@@ -82,14 +82,14 @@ class Inputs:
 
     @cached_property
     def corpus(self) -> DataFrame:
-        """The corpus parsed once and staged, partitioned by resource type.
+        """The corpus parsed once and staged, clustered by resource type.
 
-        Jobs that read one type (``where resource_type = 'Encounter'``) then
-        scan only that partition.
+        Jobs that read one type (``where resource_type = 'Encounter'``) push
+        that filter into the Parquet scan and skip other types' row groups.
         """
         built = self.raw_corpus
         return self.stages.get(
-            "corpus", lambda: built, partition_by=["resource_type"], schema=built.schema
+            "corpus", lambda: built, cluster_by=["resource_type"], schema=built.schema
         ).select(*raw.CORPUS_COLUMNS)
 
 

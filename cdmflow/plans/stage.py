@@ -21,6 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 import cdmflow
 from cdmflow.session import shared_dir
 
+# Largest row count of a staged lookup frame that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a (staged) frame only when its counted size is under ``max_rows``.
+
+    Counting a staged Parquet frame reads only file footers.  Above the bound
+    the frame is returned as is and the join stays a shuffle join (with
+    adaptive skew splitting).
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,16 +73,21 @@ class StageStore:
         self.spark = spark
         self.base = f"{shared_dir(spark)}/cdmflow-stages/{key}"
 
-    def get(
-        self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None, schema=None
-    ) -> DataFrame:
+    def get(self, name: str, build: Callable[[], DataFrame], cluster_by: list[str] | None = None, schema=None) -> DataFrame:
+        """The stage ``name``, built and written on first use.
+
+        ``cluster_by`` sorts each task's rows by those columns before writing
+        (no shuffle), so Parquet row-group statistics let a filtered read skip
+        the other values; partitioning the folder by value instead would
+        write one file per task and value.
+        """
         path = f"{self.base}/{name}"
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             tmp = f"{self.base}/_tmp-{name}-{uuid.uuid4().hex}"
-            writer = build().write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(tmp)
+            df = build()
+            if cluster_by:
+                df = df.sortWithinPartitions(*cluster_by)
+            df.write.mode("overwrite").parquet(tmp)
             src, fs = _fs(self.spark, tmp)
             dst, _ = _fs(self.spark, path)
             if not fs.exists(dst):
