@@ -102,6 +102,16 @@ class CdmBuild:
         """Deduplicated fact projections of the eight fact types, staged."""
         return self.inputs.stages.get("fact-rows", lambda: M.fact_rows(self.corpus), cluster_by=["resource_type"])
 
+    @cached_property
+    def providers(self) -> DataFrame:
+        """Provider rows of the winning Practitioners (with file, position and issues), staged."""
+        return self.inputs.stages.get("providers", lambda: M.map_provider(self.corpus, self.concept))
+
+    @cached_property
+    def care_sites(self) -> DataFrame:
+        """Care-site rows of the winning Organizations (with file and position), staged."""
+        return self.inputs.stages.get("care-sites", lambda: M.map_care_site(self.corpus))
+
     @cached_property
     def resolution(self) -> DataFrame:
         """Resolution of the distinct codes the facts use, staged."""
@@ -226,7 +236,7 @@ class CdmBuild:
             loc = M.map_location(self.corpus)
             return conform(loc.withColumn("location_id", location_key([f(c) for c in M.ADDRESS_PARTS])), table)
         if table == "care_site":
-            cs = M.map_care_site(self.corpus)
+            cs = self.care_sites
             has = F.coalesce(*[F.when(f(c).isNotNull(), F.lit(True)) for c in M.ADDRESS_PARTS], F.lit(False))
             return conform(
                 cs.withColumn("care_site_id", care_site_key(f("care_site_source_value")))
@@ -234,7 +244,7 @@ class CdmBuild:
                 table,
             )
         if table == "provider":
-            pr = M.map_provider(self.corpus, self.concept)
+            pr = self.providers
             return conform(pr.withColumn("provider_id", provider_key(f("provider_source_value"))), table)
         if table == "observation_period":
             return conform(self._with_person_id(self.observation_period), table)
@@ -258,8 +268,20 @@ class CdmBuild:
     def _with_person_id(df: DataFrame) -> DataFrame:
         return df.withColumn("person_id", person_key(F.col("person_source_value")))
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.cdm_table(t) for t in schemas.CDM}
+    def tables(self, threads: int = 8) -> dict[str, DataFrame]:
+        """All 32 research tables.
+
+        The shared stages are built first; the table stages depend only on
+        them, so they are then built side by side from a small thread pool.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        _ = (self.persons, self.visits, self.fact_rows, self.resolution, self.units, self.routed_facts,
+             self.providers, self.care_sites)
+        names = list(schemas.CDM)
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            frames = list(pool.map(self.cdm_table, names))
+        return dict(zip(names, frames))
 
     # ---------------------------------------------------------- derived
     @property
@@ -303,8 +325,6 @@ class CdmBuild:
     @property
     def rejects(self) -> DataFrame:
         """Every rejected resource and unreadable input: where, what and why."""
-        from cdmflow.sources import raw
-
         cols = ["file_name", "position", "resource_type", "resource_id", "reason"]
         p = self.persons.where(F.col("reject_reason").isNotNull()).select(
             "file_name", "position", F.lit("Patient").alias("resource_type"),
@@ -314,7 +334,7 @@ class CdmBuild:
             F.col("encounter_id").alias("resource_id"), F.col("reject_reason").alias("reason"))
         fa = self.routed_facts.where(F.col("reject_reason").isNotNull()).select(
             "file_name", "position", "resource_type", F.col("source_id").alias("resource_id"), F.col("reject_reason").alias("reason"))
-        inp = raw.rejected_inputs(self.spark, self.inputs.ndjson, self.inputs.bundles).select(
+        inp = self.inputs.quarantine.select(
             "file_name", F.col("line_no").cast("int").alias("position"), F.lit(None).cast("string").alias("resource_type"),
             F.lit(None).cast("string").alias("resource_id"), "reason")
         return p.unionByName(v).unionByName(fa).unionByName(inp).select(*cols)
@@ -327,7 +347,7 @@ class CdmBuild:
         v = M.accepted_visits(self.visits).select(F.lit("Encounter").alias("resource_type"),
                                                   F.col("encounter_id").alias("source_id"), "issues")
         fa = self.accepted_facts.select("resource_type", "source_id", "issues")
-        pr = M.map_provider(self.corpus, self.concept).select(F.lit("Practitioner").alias("resource_type"),
+        pr = self.providers.select(F.lit("Practitioner").alias("resource_type"),
                                                               F.col("provider_source_value").alias("source_id"), "issues")
         allrows = p.unionByName(v).unionByName(fa).unionByName(pr)
         return allrows.select("resource_type", "source_id", F.explode("issues").alias("issue_code"))
@@ -349,8 +369,8 @@ class CdmBuild:
         parts = [
             lineage(M.accepted_persons(self.persons), "person", person_key(f("person_source_value")), F.lit("Patient"), f("person_source_value")),
             lineage(M.accepted_visits(self.visits), "visit_occurrence", visit_key(f("encounter_id")), F.lit("Encounter"), f("encounter_id")),
-            lineage(M.map_provider(self.corpus, self.concept), "provider", provider_key(f("provider_source_value")), F.lit("Practitioner"), f("provider_source_value")),
-            lineage(M.map_care_site(self.corpus), "care_site", care_site_key(f("care_site_source_value")), F.lit("Organization"), f("care_site_source_value")),
+            lineage(self.providers, "provider", provider_key(f("provider_source_value")), F.lit("Practitioner"), f("provider_source_value")),
+            lineage(self.care_sites, "care_site", care_site_key(f("care_site_source_value")), F.lit("Organization"), f("care_site_source_value")),
         ]
         facts = self.accepted_facts
         parts.append(facts.select(

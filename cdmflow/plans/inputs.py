@@ -19,6 +19,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdmflow import schemas
 from cdmflow.plans.stage import StageStore, fingerprint
@@ -81,16 +82,24 @@ class Inputs:
         return raw.corpus(self.spark, self.ndjson, self.bundles)
 
     @cached_property
-    def corpus(self) -> DataFrame:
-        """The corpus parsed once and staged, clustered by resource type.
+    def parsed(self) -> DataFrame:
+        """Parsed input and quarantine, staged once and clustered by resource type.
 
         Jobs that read one type (``where resource_type = 'Encounter'``) push
         that filter into the Parquet scan and skip other types' row groups.
         """
-        built = self.raw_corpus
-        return self.stages.get(
-            "corpus", lambda: built, cluster_by=["resource_type"], schema=built.schema
-        ).select(*raw.CORPUS_COLUMNS)
+        built = raw.parsed_inputs(self.spark, self.ndjson, self.bundles)
+        return self.stages.get("parsed", lambda: built, cluster_by=["resource_type"], schema=built.schema)
+
+    @property
+    def corpus(self) -> DataFrame:
+        """Readable resources of both input shapes (``raw.CORPUS_COLUMNS``)."""
+        return self.parsed.where(F.col("status") == "resource").select(*raw.CORPUS_COLUMNS)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Unreadable input: ``file_name, line_no, reason``."""
+        return self.parsed.where(F.col("status") != "resource").select("file_name", "line_no", F.col("status").alias("reason"))
 
 
 def _exists(path: str) -> bool:

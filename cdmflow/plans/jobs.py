@@ -492,18 +492,33 @@ def audit_load(spark: SparkSession, input_dir: str) -> DataFrame:
     return report.unionByName(status)
 
 
+def write_all(frames: dict[str, DataFrame], out: str, threads: int = 8) -> dict[str, str]:
+    """Write independent frames as Parquet folders under ``out``, several jobs at a time.
+
+    Each write is its own Spark job; submitting them from a small thread pool
+    lets the scheduler run small tables side by side instead of one after
+    another.  Returns the folder of each frame.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
 def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
     """Full load: write all 32 research tables, rejects, issues and lineage; rows per table."""
     b = _build(spark, input_dir)
     out = _run_dir(spark, "cdm")
-    written = {}
-    for name, df in b.tables().items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        written[name] = f"{out}/{name}"
-    b.rejects.write.mode("overwrite").parquet(f"{out}/_rejects")
-    b.issues.write.mode("overwrite").parquet(f"{out}/_issues")
-    written["_rejects"] = f"{out}/_rejects"
-    written["_issues"] = f"{out}/_issues"
+    frames = dict(b.tables())
+    frames["_rejects"] = b.rejects
+    frames["_issues"] = b.issues
+    written = write_all(frames, out)
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, p in written.items()]
     res = parts[0]

@@ -139,6 +139,38 @@ def bundle_rejects(spark: SparkSession, files: DataFrame) -> DataFrame:
     return bad.select("file_name", F.lit(None).cast("long").alias("line_no"), F.lit("malformed_file").alias("reason"))
 
 
+PARSED_COLUMNS = ["file_name", "position", "line_no", "status", "resource_type", "resource_id", "resource"]
+
+
+def parsed_inputs(spark: SparkSession, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every non-blank input line and every .json document, parsed once.
+
+    ``status`` is ``resource`` for a readable resource, ``malformed_line`` or
+    ``malformed_file`` for quarantined input (``resource`` null).  The corpus
+    and the quarantine are both filters of this one frame.
+    """
+    J.allow_repeated_keys(spark)
+    nd = classify_lines(lines).where(F.col("status") != "blank").select(
+        "file_name",
+        F.col("line_no").cast("int").alias("position"),
+        F.col("line_no").cast("long").alias("line_no"),
+        F.when(F.col("status") == "resource", F.lit("resource")).otherwise(F.lit("malformed_line")).alias("status"),
+        J.text(F.col("resource"), "$.resourceType").alias("resource_type"),
+        J.text(F.col("resource"), "$.id").alias("resource_id"),
+        "resource",
+    )
+    docs = read_bundles(spark, files).select(
+        "file_name", "position", F.lit(None).cast("long").alias("line_no"), F.lit("resource").alias("status"),
+        "resource_type", "resource_id", "resource",
+    )
+    bad = bundle_rejects(spark, files).select(
+        "file_name", F.lit(None).cast("int").alias("position"), "line_no", F.col("reason").alias("status"),
+        F.lit(None).cast("string").alias("resource_type"), F.lit(None).cast("string").alias("resource_id"),
+        F.lit(None).cast("variant").alias("resource"),
+    )
+    return nd.unionByName(docs).unionByName(bad)
+
+
 def corpus(spark: SparkSession, lines: DataFrame, files: DataFrame) -> DataFrame:
     """All resources of both input shapes, one schema: CORPUS_COLUMNS."""
     nd = read_ndjson(spark, lines).select(
