@@ -35,28 +35,32 @@ def prevalence(persons: DataFrame, periods: DataFrame, conditions: DataFrame, se
     """Share of people with a diagnosis in each concept set, overall and among the observed.
 
     ``observed`` people have an observation period of at least 365 days.
+    Each person is flagged once per set (semi-joins on the person key), and a
+    single aggregate then counts every share.
     """
     people = persons.select("person_source_value").distinct()
     span = F.datediff("observation_period_end_date", "observation_period_start_date")
-    observed = periods.where(span >= 365).select("person_source_value").distinct()
-    totals = people.agg(F.count(F.lit(1)).alias("all_persons")).crossJoin(
-        observed.agg(F.count(F.lit(1)).alias("observed_persons"))
+    observed = periods.where(span >= 365).select("person_source_value").distinct().withColumn("observed", F.lit(True))
+    flagged = people.join(observed, "person_source_value", "left")
+    names = list(sets)
+    for i, name in enumerate(names):
+        cases = conditions.join(sets[name].select("concept_id").distinct(), "concept_id", "left_semi").select(
+            "person_source_value").distinct().withColumn(f"case{i}", F.lit(True))
+        flagged = flagged.join(cases, "person_source_value", "left")
+    obs = F.coalesce(F.col("observed"), F.lit(False))
+    aggs = [F.count(F.lit(1)).alias("all_persons"), F.count_if(obs).alias("observed_persons")]
+    for i in range(len(names)):
+        case = F.coalesce(F.col(f"case{i}"), F.lit(False))
+        aggs += [F.count_if(case).alias(f"cases{i}"), F.count_if(case & obs).alias(f"obs_cases{i}")]
+    row = flagged.agg(*aggs)
+    stacked = ", ".join(f"'{n}', cases{i}, obs_cases{i}" for i, n in enumerate(names))
+    out = row.selectExpr(f"stack({len(names)}, {stacked}) as (condition, cases, observed_cases)", "all_persons", "observed_persons")
+    return out.select(
+        "condition", F.col("cases").cast("long"), F.col("all_persons").cast("long"),
+        F.coalesce(F.try_divide(F.col("cases") * 100.0, F.col("all_persons")), F.lit(0.0)).alias("pct_all"),
+        F.col("observed_cases").cast("long"), F.col("observed_persons").cast("long"),
+        F.coalesce(F.try_divide(F.col("observed_cases") * 100.0, F.col("observed_persons")), F.lit(0.0)).alias("pct_observed"),
     )
-    out = None
-    for name, cs in sets.items():
-        cases = conditions.join(cs.select("concept_id").distinct(), "concept_id", "left_semi").select("person_source_value").distinct()
-        cases = cases.join(people, "person_source_value", "left_semi")
-        obs_cases = cases.join(observed, "person_source_value", "left_semi")
-        row = cases.agg(F.count(F.lit(1)).alias("cases")).crossJoin(
-            obs_cases.agg(F.count(F.lit(1)).alias("observed_cases"))
-        ).crossJoin(totals).select(
-            F.lit(name).alias("condition"), F.col("cases").cast("long"), F.col("all_persons").cast("long"),
-            F.coalesce(F.try_divide(F.col("cases") * 100.0, F.col("all_persons")), F.lit(0.0)).alias("pct_all"),
-            F.col("observed_cases").cast("long"), F.col("observed_persons").cast("long"),
-            F.coalesce(F.try_divide(F.col("observed_cases") * 100.0, F.col("observed_persons")), F.lit(0.0)).alias("pct_observed"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
 
 
 def observation_summary(periods: DataFrame) -> DataFrame:

@@ -178,52 +178,39 @@ def inclusion_stats(events: DataFrame, hits: DataFrame, rule_names: list[str]) -
 
     Rows of kind ``mask`` count events per rule mask; ``rule`` rows give, per
     rule, the events passing it, the gain (events failing only that rule) and
-    the total; ``summary`` gives base and final counts.
+    the total; ``summary`` gives base and final counts.  Per-rule figures are
+    one aggregate over the masked events (a bit test per rule), so no join
+    to the rule list is needed.
     """
-    spark = events.sparkSession
     n = len(rule_names)
     full = (1 << n) - 1
-    rules = spark.createDataFrame([(i, name) for i, name in enumerate(rule_names)], "rule_id int, rule_name string")
+    mask = F.col("inclusion_rule_mask")
     out = []
     for mode, frame in ((0, rule_masks(events, hits)), (1, best_event(events, hits))):
-        masks = frame.groupBy("inclusion_rule_mask").agg(F.count(F.lit(1)).alias("events"))
-        total = frame.agg(F.count(F.lit(1)).alias("total"))
-        passing = frame.select("person_source_value", "event_id").join(hits, ["person_source_value", "event_id"]).groupBy(
-            "rule_id"
-        ).agg(F.count(F.lit(1)).alias("passing"))
-        gain_masks = masks.select(F.col("inclusion_rule_mask").alias("gain_mask"), F.col("events").alias("gain"))
-        per_rule = (
-            F.broadcast(rules)
-            .join(passing, "rule_id", "left")
-            .crossJoin(F.broadcast(total))
-            .withColumn("gain_mask", F.lit(full).cast("long") - F.expr("shiftleft(1L, rule_id)"))
-            .join(gain_masks, "gain_mask", "left")
-        )
-        final = masks.where(F.col("inclusion_rule_mask") == full).agg(F.sum("events").alias("final"))
-        out.append(
-            masks.select(
-                F.lit(mode).alias("mode_id"), F.lit("mask").alias("kind"), F.lit(None).cast("int").alias("rule_id"),
-                F.lit(None).cast("string").alias("rule_name"), F.col("inclusion_rule_mask").cast("long").alias("inclusion_rule_mask"),
-                F.col("events").cast("long").alias("count"), F.lit(None).cast("long").alias("gain"),
-                F.lit(None).cast("long").alias("total"),
-            )
-        )
-        out.append(
-            per_rule.select(
-                F.lit(mode).alias("mode_id"), F.lit("rule").alias("kind"), "rule_id", "rule_name",
-                F.lit(None).cast("long").alias("inclusion_rule_mask"),
-                F.coalesce("passing", F.lit(0)).cast("long").alias("count"),
-                F.coalesce("gain", F.lit(0)).cast("long").alias("gain"), F.col("total").cast("long"),
-            )
-        )
-        out.append(
-            total.crossJoin(final).select(
-                F.lit(mode).alias("mode_id"), F.lit("summary").alias("kind"), F.lit(None).cast("int").alias("rule_id"),
-                F.lit(None).cast("string").alias("rule_name"), F.lit(None).cast("long").alias("inclusion_rule_mask"),
-                F.coalesce("final", F.lit(0)).cast("long").alias("count"), F.lit(None).cast("long").alias("gain"),
-                F.col("total").cast("long").alias("total"),
-            )
-        )
+        out.append(frame.groupBy("inclusion_rule_mask").agg(F.count(F.lit(1)).alias("events")).select(
+            F.lit(mode).alias("mode_id"), F.lit("mask").alias("kind"), F.lit(None).cast("int").alias("rule_id"),
+            F.lit(None).cast("string").alias("rule_name"), mask.cast("long").alias("inclusion_rule_mask"),
+            F.col("events").cast("long").alias("count"), F.lit(None).cast("long").alias("gain"),
+            F.lit(None).cast("long").alias("total"),
+        ))
+        aggs = [F.count(F.lit(1)).alias("total"), F.count_if(mask == full).alias("final")]
+        for i in range(n):
+            aggs.append(F.count_if(mask.bitwiseAND(F.lit(1 << i)) != 0).alias(f"pass{i}"))
+            aggs.append(F.count_if(mask == full - (1 << i)).alias(f"gain{i}"))
+        row = frame.agg(*aggs)
+        rules = ", ".join(f"{i}, '{name}', pass{i}, gain{i}" for i, name in enumerate(rule_names))
+        per_rule = row.selectExpr(f"stack({n}, {rules}) as (rule_id, rule_name, passing, gain)", "total")
+        out.append(per_rule.select(
+            F.lit(mode).alias("mode_id"), F.lit("rule").alias("kind"), F.col("rule_id").cast("int"), "rule_name",
+            F.lit(None).cast("long").alias("inclusion_rule_mask"), F.col("passing").cast("long").alias("count"),
+            F.col("gain").cast("long"), F.col("total").cast("long"),
+        ))
+        out.append(row.select(
+            F.lit(mode).alias("mode_id"), F.lit("summary").alias("kind"), F.lit(None).cast("int").alias("rule_id"),
+            F.lit(None).cast("string").alias("rule_name"), F.lit(None).cast("long").alias("inclusion_rule_mask"),
+            F.col("final").cast("long").alias("count"), F.lit(None).cast("long").alias("gain"),
+            F.col("total").cast("long"),
+        ))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
@@ -293,14 +280,43 @@ def cohort_counts(cohort: DataFrame) -> DataFrame:
     )
 
 
-def write_cohort(cohort_rows: DataFrame, cohort_table_path: str, cohort_definition_id: int) -> str:
-    """Replace one definition's rows in a cohort table partitioned by definition.
+COHORT_ROW_SCHEMA = "person_source_value string, subject_id long, cohort_start_date date, cohort_end_date date"
+
 
-    The definition's partition folder is overwritten as a whole, so an empty
-    result also clears the rows of an earlier run; other definitions are
-    untouched.  Returns the partition path.
+def write_cohort(cohort_rows: DataFrame, cohort_table_path: str, cohort_definition_id: int) -> str:
+    """Replace one definition's rows in a cohort table.
+
+    The table is append-only: each write adds a new generation folder for
+    the definition and a line to the table's generation log, and readers
+    (``read_cohort``) take each definition's latest generation.  An empty
+    result therefore also clears the definition's earlier rows, other
+    definitions are untouched, and no earlier file is ever deleted.
+    Returns the generation folder.
     """
-    part = f"{cohort_table_path.rstrip('/')}/cohort_definition_id={cohort_definition_id}"
-    rows = cohort_rows.where(F.col("cohort_definition_id") == cohort_definition_id).drop("cohort_definition_id")
-    rows.write.mode("overwrite").parquet(part)
+    import datetime as dt
+    import uuid
+
+    spark = cohort_rows.sparkSession
+    generation = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    base = cohort_table_path.rstrip("/")
+    part = f"{base}/cohort_definition_id={cohort_definition_id}/generation={generation}"
+    rows = cohort_rows.where(F.col("cohort_definition_id") == cohort_definition_id)
+    typed = [
+        (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
+        for c, t in (x.split() for x in COHORT_ROW_SCHEMA.split(", "))
+    ]
+    rows.select(*typed).write.mode("errorifexists").parquet(part)
+    log = spark.createDataFrame([(cohort_definition_id, generation)], "cohort_definition_id long, generation string")
+    log.write.mode("errorifexists").json(f"{base}/_generations/{cohort_definition_id}-{generation}")
     return part
+
+
+def read_cohort(spark, cohort_table_path: str) -> DataFrame:
+    """The current cohort table: each definition's latest generation."""
+    base = cohort_table_path.rstrip("/")
+    log = spark.read.schema("cohort_definition_id long, generation string").json(f"{base}/_generations/*")
+    latest = log.groupBy("cohort_definition_id").agg(F.max("generation").alias("generation"))
+    rows = spark.read.schema(COHORT_ROW_SCHEMA + ", cohort_definition_id long, generation string").option(
+        "basePath", base
+    ).parquet(f"{base}/cohort_definition_id=*/generation=*")
+    return rows.join(F.broadcast(latest), ["cohort_definition_id", "generation"]).drop("generation")

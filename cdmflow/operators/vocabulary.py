@@ -231,23 +231,26 @@ def with_gender(df: DataFrame, gender_col: str, concept: DataFrame, out: str = "
 
 
 def vocabulary_census(concept: DataFrame, top: int = 15) -> DataFrame:
-    """The largest vocabularies by concept count, with total and standard counts."""
-    per = concept.groupBy("vocabulary_id").agg(F.count(F.lit(1)).alias("concepts"))
-    totals = concept.agg(
-        F.count(F.lit(1)).alias("all_concepts"),
-        F.count_if(F.col("standard_concept") == "S").alias("all_standard"),
-    )
-    ranked = per.orderBy(F.desc("concepts"), F.asc("vocabulary_id")).limit(top)
+    """The largest vocabularies by concept count, with total and standard counts.
+
+    Counts are aggregated per vocabulary first (partial aggregation before the
+    shuffle); the totals are then window sums over that small per-vocabulary
+    frame.
+    """
     from pyspark.sql import Window
 
-    w = Window.orderBy(F.desc("concepts"), F.asc("vocabulary_id"))
-    return ranked.crossJoin(totals).select(
-        F.row_number().over(w).cast("int").alias("rank"),
+    per = concept.groupBy("vocabulary_id").agg(
+        F.count(F.lit(1)).alias("concepts"), F.count_if(F.col("standard_concept") == "S").alias("standard")
+    )
+    everything = Window.partitionBy()
+    ranked = per.select(
+        F.row_number().over(Window.orderBy(F.desc("concepts"), F.asc("vocabulary_id"))).cast("int").alias("rank"),
         "vocabulary_id",
         F.col("concepts").cast("long"),
-        F.col("all_concepts").cast("long"),
-        F.col("all_standard").cast("long"),
+        F.sum("concepts").over(everything).cast("long").alias("all_concepts"),
+        F.sum("standard").over(everything).cast("long").alias("all_standard"),
     )
+    return ranked.where(F.col("rank") <= top)
 
 
 def code_system_census(codes: DataFrame, concept: DataFrame) -> DataFrame:

@@ -309,7 +309,7 @@ def load_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     out = _run_dir(spark, "vocabulary")
     for t, df in merged.items():
         df.write.parquet(f"{out}/{t}")
-    rows = [spark.createDataFrame([(t,)], "table_name string").crossJoin(df.agg(F.count(F.lit(1)).cast("long").alias("rows_added")))
+    rows = [df.agg(F.count(F.lit(1)).cast("long").alias("rows_added")).select(F.lit(t).alias("table_name"), "rows_added")
             for t, df in added.items()]
     report = rows[0]
     for r in rows[1:]:
@@ -673,7 +673,7 @@ def _cohort_table(spark, input_dir) -> tuple[str, DataFrame]:
         rows = C.generate_cohort(d, _concepts(b, d.seeds[0]), cond, drugs, persons, periods)
         rows = rows.withColumn("subject_id", M.surrogate_key(F.lit("Patient"), F.col("person_source_value")))
         C.write_cohort(rows, path, d.cohort_definition_id)
-    return path, spark.read.parquet(path)
+    return path, C.read_cohort(spark, path)
 
 
 def write_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -681,7 +681,7 @@ def write_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     path, table = _cohort_table(spark, input_dir)
     empty = spark.createDataFrame([], "cohort_definition_id long, person_source_value string, cohort_start_date date, cohort_end_date date, subject_id long")
     C.write_cohort(empty, path, C.T2DM_ANY.cohort_definition_id)
-    return spark.read.parquet(path).select(
+    return C.read_cohort(spark, path).select(
         F.col("cohort_definition_id").cast("long"), "subject_id", "person_source_value", "cohort_start_date", "cohort_end_date")
 
 

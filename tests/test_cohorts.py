@@ -79,6 +79,7 @@ def test_write_cohort_replaces_one_definition(spark, tmp_path):
     path = str(tmp_path / "cohort")
     C.write_cohort(rows, path, 1)
     C.write_cohort(rows, path, 2)
+    assert sorted(r.person_source_value for r in C.read_cohort(spark, path).collect()) == ["p", "q"]
     C.write_cohort(rows.limit(0), path, 2)
-    got = [(r.cohort_definition_id, r.person_source_value) for r in spark.read.parquet(path).collect()]
+    got = [(r.cohort_definition_id, r.person_source_value) for r in C.read_cohort(spark, path).collect()]
     assert got == [(1, "p")]
