@@ -51,8 +51,15 @@ def drug_entry(drugs: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def _first_per_person(events: DataFrame) -> DataFrame:
-    w = Window.partitionBy("person_source_value").orderBy(F.col("start_date").asc(), F.col("source_id").asc_nulls_last())
-    return events.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    """The event with the least (start_date, source_id nulls last) per person.
+
+    ``min_by`` combines map-side, so a person with a large share of the
+    events costs one partial row per task rather than one oversized window.
+    """
+    others = [c for c in events.columns if c != "person_source_value"]
+    order = F.struct(F.col("start_date"), F.col("source_id").isNull(), F.col("source_id"))
+    first = events.groupBy("person_source_value").agg(F.min_by(F.struct(*others), order).alias("_e"))
+    return first.select("person_source_value", *[F.col(f"_e.{c}").alias(c) for c in others])
 
 
 def first_occurrence(events: DataFrame) -> DataFrame:

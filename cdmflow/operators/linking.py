@@ -26,20 +26,27 @@ MAPPED_TYPES = ["Patient", "Encounter", *FACT_TYPES, "Practitioner", "Organizati
 def first_copy(df: DataFrame, keys=("resource_type", "resource_id"), with_copies: bool = False) -> DataFrame:
     """One row per non-null ``keys``, the least (file_name, position) wins.
 
-    Rows whose id is null are all kept.  With ``with_copies`` a ``copies``
-    column counts the rows that shared the key.
+    Two phases keep a hot key (one id repeated across a large share of the
+    rows) from landing in one task: a partial aggregate picks each key's
+    winning (file_name, position) with map-side combining, and the rows are
+    then matched to their winner on key *and* position, a join key that
+    spreads evenly.  Rows whose id is null are all kept (without
+    ``with_copies``) and never enter either shuffle.  With ``with_copies`` a
+    ``copies`` column counts the rows that shared the key.
     """
     keys = list(keys)
     has_key = F.col(keys[-1]).isNotNull()
     keyed = df.where(has_key)
-    w = Window.partitionBy(*keys).orderBy("file_name", "position")
-    ranked = keyed.withColumn("_rank", F.row_number().over(w))
+    winners = keyed.groupBy(*keys).agg(
+        F.min(F.struct("file_name", "position")).alias("_w"), F.count(F.lit(1)).alias("_copies")
+    ).select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_w.file_name").alias("_wf"),
+             F.col("_w.position").alias("_wp"), "_copies")
+    cond = [keyed[k].eqNullSafe(winners[f"_k_{k}"]) for k in keys] + [
+        keyed["file_name"] == winners["_wf"], keyed["position"] == winners["_wp"]]
+    matched = keyed.join(winners, cond, "inner")
     if with_copies:
-        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    winners = ranked.where(F.col("_rank") == 1).drop("_rank")
-    if with_copies:
-        return winners
-    return winners.unionByName(df.where(~has_key))
+        return matched.withColumn("copies", F.col("_copies")).drop(*[f"_k_{k}" for k in keys], "_wf", "_wp", "_copies")
+    return matched.drop(*[f"_k_{k}" for k in keys], "_wf", "_wp", "_copies").unionByName(df.where(~has_key))
 
 
 def dedupe_entities(corpus: DataFrame) -> DataFrame:
