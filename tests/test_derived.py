@@ -96,3 +96,19 @@ def test_condition_era_open_end_is_start(spark):
                                  "person_source_value string, source_id string, concept_id long, start_date date, end_date date")
     got = sorted((r.condition_concept_id, r.condition_era_start_date, r.condition_era_end_date) for r in D.condition_era(rows).collect())
     assert got == [(5, d(0), d(0)), (5, d(31), d(31))]
+
+
+def test_hot_keys_are_salted_and_merged_the_same(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        s = rng.randint(0, 500)
+        rows.append((f"p{rng.randint(0, 2)}", str(i), 1, d(s), d(s + rng.choice([0, 3, 10, 29, 30, 31, 60]))))
+    df = exposures(spark, rows)
+    plain = D.collapse_intervals(df, ["person_source_value", "ingredient_concept_id"], "start_date", "end_date", 30)
+    salted = D.collapse_intervals(df, ["person_source_value", "ingredient_concept_id"], "start_date", "end_date", 30,
+                                  hot_key_rows=50, salts=7)
+    key = lambda frame: sorted(tuple(r) for r in frame.select("person_source_value", "ingredient_concept_id", "island_start",
+                                                             "island_end", "rows", "covered_days").collect())
+    assert key(salted) == key(plain)
+    assert len(key(plain)) == len(brute_force_eras(rows))
