@@ -130,6 +130,42 @@ class InclusionRule:
     hits: Callable[[DataFrame], DataFrame]
 
 
+def within_days(events: DataFrame, others: DataFrame, other_date: str, days: int, before: bool) -> DataFrame:
+    """Events with another row of the same person within ``days`` of their start.
+
+    ``before=True``: some other date in [start - days, start); ``before=False``:
+    some other date in [start, start + days].  No event is paired with every
+    row of its person: events and other rows are merged into one stream per
+    (person, calendar year) and a window carries the latest earlier (or the
+    next later) other date to each event.  Each other row is also copied into
+    the neighbouring year its window can reach, so a year boundary loses
+    nothing, and a person with a large share of the rows is spread over the
+    years of their record.
+    """
+    if days > 365:
+        raise ValueError("look-ups are bucketed by year; use at most 365 days")
+    o = others.select("person_source_value", F.col(other_date).alias("_d")).where(F.col("_d").isNotNull())
+    reach = F.date_add("_d", days) if before else F.date_sub("_d", days)
+    o = o.select("person_source_value", "_d", F.explode(F.array_distinct(F.array(F.year("_d"), F.year(reach)))).alias("_bucket"))
+    ev = events.select("person_source_value", "event_id", F.col("start_date").alias("_d"), F.year("start_date").alias("_bucket"))
+    # Same-day order: an event sorts before the other rows of its day, so a
+    # look back sees strictly earlier dates and a look ahead sees the same day.
+    ev_kind, other_kind = 0, 1
+    stream = ev.select("person_source_value", "_bucket", "_d", F.lit(ev_kind).alias("_kind"), "event_id").unionByName(
+        o.select("person_source_value", "_bucket", "_d", F.lit(other_kind).alias("_kind"), F.lit(None).cast("long").alias("event_id"))
+    )
+    order = Window.partitionBy("person_source_value", "_bucket").orderBy("_d", "_kind")
+    other_date_col = F.when(F.col("_kind") == other_kind, F.col("_d"))
+    if before:
+        near = F.max(other_date_col).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        ok = F.col("_near") >= F.date_sub("_d", days)
+    else:
+        near = F.min(other_date_col).over(order.rowsBetween(1, Window.unboundedFollowing))
+        ok = F.col("_near") <= F.date_add("_d", days)
+    hits = stream.withColumn("_near", near).where((F.col("_kind") == ev_kind) & F.coalesce(ok, F.lit(False)))
+    return events.join(hits.select("person_source_value", "event_id").distinct(), ["person_source_value", "event_id"], "left_semi")
+
+
 def with_event_id(events: DataFrame) -> DataFrame:
     """Give each qualified event a stable id: its ordinal within the person."""
     w = Window.partitionBy("person_source_value").orderBy(F.col("start_date"), F.col("source_id").asc_nulls_last(), F.col("end_date"))

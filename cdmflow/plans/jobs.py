@@ -617,16 +617,15 @@ def _study_rules(b: CdmBuild) -> list[C.InclusionRule]:
     drugs = b.drug_rows.select("person_source_value", F.col("start_date").alias("d_date"))
 
     def prior_visit(ev):
-        j = ev.join(visits, "person_source_value")
-        return j.where((F.col("visit_start_date") < F.col("start_date")) & (F.col("visit_start_date") >= F.date_sub("start_date", 365)))
+        return C.within_days(ev, visits, "visit_start_date", 365, before=True)
 
     def followup_measurement(ev):
-        j = ev.join(meas, "person_source_value")
-        return j.where((F.col("m_date") >= F.col("start_date")) & (F.col("m_date") <= F.date_add("start_date", 30)))
+        return C.within_days(ev, meas, "m_date", 30, before=False)
 
     def drug_naive(ev):
-        earlier = ev.join(drugs, "person_source_value").where(F.col("d_date") < F.col("start_date")).select("person_source_value", "event_id")
-        return ev.join(earlier, ["person_source_value", "event_id"], "left_anti")
+        first_drug = drugs.groupBy("person_source_value").agg(F.min("d_date").alias("first_drug"))
+        j = ev.join(first_drug, "person_source_value", "left")
+        return j.where(F.col("first_drug").isNull() | (F.col("first_drug") >= F.col("start_date")))
 
     return [
         C.InclusionRule("visit in prior year", prior_visit),

@@ -83,3 +83,21 @@ def test_write_cohort_replaces_one_definition(spark, tmp_path):
     C.write_cohort(rows.limit(0), path, 2)
     got = [(r.cohort_definition_id, r.person_source_value) for r in C.read_cohort(spark, path).collect()]
     assert got == [(1, "p")]
+
+
+def test_within_days_matches_pairwise_check(spark):
+    import random
+
+    rng = random.Random(5)
+    ev = spark.createDataFrame([(f"p{i % 3}", str(i), d(rng.randint(300, 900)), d(0), i) for i in range(60)],
+                               "person_source_value string, source_id string, start_date date, end_date date, event_id long")
+    others = [(f"p{rng.randint(0, 2)}", d(rng.randint(0, 1000))) for _ in range(200)]
+    od = spark.createDataFrame(others, "person_source_value string, x date")
+    evs = ev.collect()
+    for before, days in ((True, 365), (False, 30), (True, 1), (False, 0)):
+        got = sorted(r.event_id for r in C.within_days(ev, od, "x", days, before).collect())
+        want = sorted(e.event_id for e in evs if any(
+            p == e.person_source_value and ((e.start_date - dt.timedelta(days=days) <= x < e.start_date) if before
+                                           else (e.start_date <= x <= e.start_date + dt.timedelta(days=days)))
+            for p, x in others))
+        assert got == want, (before, days)
