@@ -167,9 +167,9 @@ def within_days(events: DataFrame, others: DataFrame, other_date: str, days: int
 
 
 def with_event_id(events: DataFrame) -> DataFrame:
-    """Give each qualified event a stable id: its ordinal within the person."""
-    w = Window.partitionBy("person_source_value").orderBy(F.col("start_date"), F.col("source_id").asc_nulls_last(), F.col("end_date"))
-    return events.withColumn("event_id", F.row_number().over(w).cast("long"))
+    """Give each qualified event a stable id: a 63-bit hash of its identity (no per-person window)."""
+    ident = F.xxhash64("person_source_value", "source_id", "start_date", "end_date")
+    return events.withColumn("event_id", ident.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
 
 
 def rule_hits(events: DataFrame, rules: list[InclusionRule]) -> DataFrame:
