@@ -102,6 +102,23 @@ class Inputs:
         return self.parsed.where(F.col("status") != "resource").select("file_name", "line_no", F.col("status").alias("reason"))
 
 
+def publish_vocabulary(inputs: "Inputs", tables: dict[str, DataFrame] | None = None) -> list[str]:
+    """Register the vocabulary tables (and optionally CDM tables) as temporary views.
+
+    Analysts can then query research tables and vocabulary side by side with
+    ``spark.sql``; the views read the input files, nothing is copied.
+    Returns the view names.
+    """
+    names = []
+    for name in schemas.VOCABULARY:
+        inputs.table(name).createOrReplaceTempView(name)
+        names.append(name)
+    for name, df in (tables or {}).items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def _exists(path: str) -> bool:
     if "://" in path and not path.startswith("file:"):
         return True

@@ -192,3 +192,12 @@ def _with_identity(rows: DataFrame) -> DataFrame:
         J.text(F.col("resource"), "$.id").alias("resource_id"),
         "resource",
     )
+
+
+def select_resources(corpus_df: DataFrame, resource_type: str) -> DataFrame:
+    """The corpus rows of one resource type (exact, case-sensitive).
+
+    Over a staged corpus this filter reaches the Parquet scan, so only that
+    type's row groups are read.
+    """
+    return corpus_df.where(F.col("resource_type") == resource_type)

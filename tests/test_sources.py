@@ -60,3 +60,14 @@ def test_corpus_is_the_same_for_both_shapes(spark):
     b = raw.corpus(spark, spark.createDataFrame([], "file_name string, line_no long, line string"), files)
     key = lambda df: sorted((r.resource_type, r.resource_id, r.j) for r in df.select("resource_type", "resource_id", F.to_json("resource").alias("j")).collect())
     assert key(a) == key(b)
+
+
+def test_select_resources_and_publish_views(spark, data_dir):
+    from cdmflow.plans.inputs import Inputs, publish_vocabulary
+
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    enc = raw.select_resources(i.corpus, "Encounter")
+    assert enc.count() > 0 and {r.resource_type for r in enc.select("resource_type").distinct().collect()} == {"Encounter"}
+    names = publish_vocabulary(i)
+    assert "concept" in names
+    assert spark.sql("SELECT count(*) FROM concept").first()[0] == i.concept.count()
