@@ -62,9 +62,8 @@ def read_bundles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rejected_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Unreadable input: malformed NDJSON lines and unparsable .json files."""
-    i = Inputs(spark, input_dir)
-    return raw.rejected_inputs(spark, i.ndjson, i.bundles)
+    """Unreadable input: malformed NDJSON lines and unparsable .json files (from the parsed stage)."""
+    return Inputs(spark, input_dir).quarantine
 
 
 def resource_census(spark: SparkSession, input_dir: str) -> DataFrame:
