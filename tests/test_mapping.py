@@ -50,6 +50,7 @@ def test_resolution_outcomes(spark):
 
 
 def test_person_birth_precision_and_gender(spark):
+    # Made-up patients for the test.
     c, _ = vocab(spark)
     res = [
         {"resourceType": "Patient", "id": "a", "birthDate": "1985-03-14", "gender": "Female"},
@@ -168,6 +169,7 @@ def test_dedupe_first_in_file_order(spark):
 
 
 def test_provider_name_and_npi(spark):
+    # Made-up practitioners and NPI values for the test.
     c, _ = vocab(spark)
     cor = corpus(spark, {"resourceType": "Practitioner", "id": "d1", "gender": "female",
                          "name": [{"prefix": ["Dr.", "Prof."], "given": ["Zoë", ""], "family": "Ångström"}],

@@ -37,6 +37,7 @@ def test_bundles_explode_entries_and_reject_bad_files(spark):
         {"fullUrl": "urn:uuid:x"},
         {"resource": {"resourceType": "Encounter", "id": "e1"}},
     ]}
+    # Made-up files for the test, including a deliberately corrupt binary one.
     files = spark.createDataFrame([
         ("f/a.json", json.dumps(bundle, indent=2)),
         ("f/._junk.json", "\x00\x05 binary"),
