@@ -740,3 +740,121 @@ ORACLE_SQL.update({
     "missing_references": MISSING_REFERENCES,
     "load_vocabulary": LOAD_VOCABULARY,
 })
+
+
+# ---------------------------------------------------------------- routed facts
+
+_PATIENT_REF = _ref_key(
+    "json_extract(j, CASE WHEN resource_type IN ('Immunization','AllergyIntolerance','Device') THEN '$.patient' ELSE '$.subject' END)"
+)
+_FACT_START = f"""CASE resource_type
+  WHEN 'Condition' THEN {_first_present(_str('$.onsetDateTime'), _str('$.recordedDate'))}
+  WHEN 'Observation' THEN {_first_present(_str('$.effectiveDateTime'), _str('$.issued'))}
+  WHEN 'Procedure' THEN {_first_present(_str('$.performedPeriod.start'), _str('$.performedDateTime'))}
+  WHEN 'MedicationRequest' THEN nullif({_str('$.authoredOn')}, '')
+  WHEN 'Immunization' THEN nullif({_str('$.occurrenceDateTime')}, '')
+  WHEN 'MedicationAdministration' THEN {_first_present(_str('$.effectiveDateTime'), _str('$.effectivePeriod.start'))}
+  WHEN 'AllergyIntolerance' THEN {_first_present(_str('$.recordedDate'), _str('$.onsetDateTime'))}
+  WHEN 'Device' THEN nullif({_str('$.manufactureDate')}, '') END"""
+_FACT_END = f"""CASE resource_type WHEN 'Condition' THEN nullif({_str('$.abatementDateTime')}, '')
+  WHEN 'Procedure' THEN nullif({_str('$.performedPeriod.end')}, '') END"""
+_FACT_DENIED = """CASE resource_type
+  WHEN 'Condition' THEN status IN ('refuted', 'entered-in-error')
+  WHEN 'Observation' THEN status IN ('entered-in-error', 'cancelled')
+  WHEN 'Procedure' THEN status IN ('entered-in-error', 'not-done', 'stopped')
+  WHEN 'MedicationRequest' THEN status IN ('entered-in-error', 'draft', 'cancelled')
+  WHEN 'Immunization' THEN status IN ('entered-in-error', 'not-done')
+  WHEN 'MedicationAdministration' THEN status IN ('entered-in-error', 'not-done', 'cancelled')
+  WHEN 'AllergyIntolerance' THEN status IN ('refuted', 'entered-in-error')
+  WHEN 'Device' THEN status IN ('entered-in-error') END"""
+
+ROUTED_CTE = VISITS_CTE + f""",
+f0 AS (
+  SELECT file_name, position, resource_type, resource_id, j, {_PATIENT_REF} AS pk,
+    CASE WHEN resource_type IN ('Condition', 'AllergyIntolerance') THEN {_VERIFICATION} ELSE {_STATUS} END AS status,
+    {_date(_FACT_START)} AS start_date, {_FACT_END} AS end_raw,
+    json_extract(j, {_CODE_FIELD} || '.coding[0]') AS coding
+  FROM dedup WHERE resource_type IN ('Condition','Observation','Procedure','MedicationRequest',
+    'MedicationAdministration','Immunization','AllergyIntolerance','Device')
+),
+f1 AS (
+  SELECT *, {_str('$.system', 'coding')} AS system, {_str('$.code', 'coding')} AS code FROM f0
+  WHERE pk IN (SELECT resource_id FROM persons) AND NOT coalesce({_FACT_DENIED}, false) AND start_date IS NOT NULL
+),
+f2 AS (SELECT *, {_VOCAB} AS vocabulary_id FROM f1),
+pairs AS (SELECT DISTINCT vocabulary_id, code FROM f2),
+{_RESOLVE.strip()},
+f3 AS (
+  SELECT f2.*, r.concept_id AS resolved, c.domain_id AS domain
+  FROM f2 JOIN resolution r ON r.vocabulary_id IS NOT DISTINCT FROM f2.vocabulary_id AND r.code IS NOT DISTINCT FROM f2.code
+  LEFT JOIN concept c ON c.concept_id = r.concept_id AND r.concept_id <> 0
+),
+f4 AS (
+  SELECT *,
+    CASE resource_type
+      WHEN 'Condition' THEN CASE WHEN resolved = 0 THEN 'condition_occurrence'
+        WHEN domain = 'Condition' THEN 'condition_occurrence' WHEN domain = 'Observation' THEN 'observation'
+        WHEN domain = 'Measurement' THEN 'measurement' WHEN domain = 'Procedure' THEN 'procedure_occurrence'
+        WHEN domain = 'Drug' THEN 'drug_exposure' END
+      WHEN 'Observation' THEN CASE WHEN resolved <> 0 AND domain = 'Measurement' THEN 'measurement' ELSE 'observation' END
+      WHEN 'Procedure' THEN CASE WHEN resolved <> 0 AND domain = 'Observation' THEN 'observation'
+        WHEN resolved <> 0 AND domain = 'Measurement' THEN 'measurement' ELSE 'procedure_occurrence' END
+      WHEN 'AllergyIntolerance' THEN 'observation'
+      WHEN 'Device' THEN 'device_exposure'
+      ELSE 'drug_exposure' END AS target_table
+  FROM f3
+),
+routed AS (
+  SELECT *,
+    CASE WHEN resource_type IN ('MedicationRequest', 'Immunization', 'MedicationAdministration') THEN start_date
+         WHEN resource_type = 'Condition' AND target_table = 'drug_exposure' THEN coalesce({_date('end_raw')}, start_date)
+         WHEN resource_type = 'Condition' AND target_table IN ('condition_occurrence', 'procedure_occurrence') THEN {_date('end_raw')}
+         WHEN resource_type = 'Procedure' AND target_table = 'procedure_occurrence' THEN {_date('end_raw')} END AS end_date,
+    CASE WHEN resource_type = 'Condition' THEN resolved
+         WHEN resource_type = 'Observation' AND (resolved = 0 OR domain IN ('Observation', 'Measurement')) THEN resolved
+         WHEN resource_type = 'Procedure' AND (resolved = 0 OR domain IN ('Observation', 'Measurement', 'Procedure')) THEN resolved
+         WHEN resource_type IN ('MedicationRequest', 'Immunization', 'MedicationAdministration') AND domain = 'Drug' THEN resolved
+         WHEN resource_type = 'AllergyIntolerance' AND domain = 'Observation' THEN resolved
+         WHEN resource_type = 'Device' AND domain = 'Device' THEN resolved ELSE 0 END AS concept_id
+  FROM f4 WHERE target_table IS NOT NULL
+)
+"""
+
+ROUTING_SUMMARY = ROUTED_CTE + """
+SELECT resource_type, target_table, count(*) AS rows FROM routed GROUP BY resource_type, target_table
+"""
+
+OBSERVATION_PERIOD = ROUTED_CTE + f""",
+ev AS (
+  SELECT subject_key AS p, start_date AS s, coalesce({_date('end_raw')}, start_date) AS e FROM visits
+  UNION ALL
+  SELECT pk, start_date, end_date FROM routed
+  WHERE target_table IN ('condition_occurrence', 'measurement', 'observation', 'drug_exposure')
+)
+SELECT p AS person_source_value, min(least(s, coalesce(e, s))) AS observation_period_start_date,
+       max(greatest(s, coalesce(e, s))) AS observation_period_end_date, 32882 AS period_type_concept_id
+FROM ev GROUP BY p
+"""
+
+CONDITION_ERA = ROUTED_CTE + """,
+c AS (
+  SELECT pk AS person_source_value, concept_id, start_date, coalesce(end_date, start_date) AS end_date
+  FROM routed WHERE target_table = 'condition_occurrence' AND concept_id <> 0
+),
+o AS (
+  SELECT *, max(end_date) OVER (PARTITION BY person_source_value, concept_id ORDER BY start_date, end_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM c
+),
+g AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_date > prev_end + 30 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY person_source_value, concept_id ORDER BY start_date, end_date
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM o
+)
+SELECT person_source_value, concept_id AS condition_concept_id, min(start_date) AS condition_era_start_date,
+       max(end_date) AS condition_era_end_date, CAST(count(*) AS INTEGER) AS condition_occurrence_count
+FROM g GROUP BY person_source_value, concept_id, grp
+"""
+
+ORACLE_SQL["routing_summary"] = ROUTING_SUMMARY
+ORACLE_SQL_WITHOUT_IDS["observation_period"] = (OBSERVATION_PERIOD, ["observation_period_id"])
+ORACLE_SQL_WITHOUT_IDS["condition_era"] = (CONDITION_ERA, ["condition_era_id"])
