@@ -858,3 +858,56 @@ FROM g GROUP BY person_source_value, concept_id, grp
 ORACLE_SQL["routing_summary"] = ROUTING_SUMMARY
 ORACLE_SQL_WITHOUT_IDS["observation_period"] = (OBSERVATION_PERIOD, ["observation_period_id"])
 ORACLE_SQL_WITHOUT_IDS["condition_era"] = (CONDITION_ERA, ["condition_era_id"])
+
+
+def _cohort_sql(definition_id: int, seed: int, entry: str, min_age: int | None, first_ever: bool) -> str:
+    """Reference SQL of a study cohort: entry events, windows, first qualifying event, exit at period end."""
+    source = "'condition_occurrence'" if entry == "condition" else "'drug_exposure'"
+    types = "" if entry == "condition" else "AND resource_type IN ('MedicationRequest','Immunization','MedicationAdministration')"
+    end = "coalesce(end_date, start_date + 1)"
+    age = f"AND year(e.start_date) - p.yob >= {min_age}" if min_age is not None else ""
+    first = """, e0 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_source_value ORDER BY start_date, source_id NULLS LAST) AS rn
+                 FROM e_all) WHERE rn = 1
+)""" if first_ever else ", e0 AS (SELECT * FROM e_all)"
+    events_cte = OBSERVATION_PERIOD.rsplit("SELECT p AS person_source_value", 1)[0].rstrip()
+    return events_cte + f""",
+periods AS (
+  SELECT p AS person_source_value, min(least(s, coalesce(e, s))) AS op_start, max(greatest(s, coalesce(e, s))) AS op_end
+  FROM ev GROUP BY p
+),
+cs AS (
+  SELECT concept_id FROM concept WHERE concept_id = {seed}
+  UNION SELECT a.descendant_concept_id FROM concept_ancestor a
+  JOIN concept s ON s.concept_id = a.ancestor_concept_id
+  JOIN concept d ON d.concept_id = a.descendant_concept_id AND d.invalid_reason IS NULL
+  WHERE a.ancestor_concept_id = {seed}
+),
+e_all AS (
+  SELECT pk AS person_source_value, resource_id AS source_id, start_date, {end} AS end_date FROM routed
+  WHERE target_table = {source} {types} AND concept_id IN (SELECT concept_id FROM cs)
+){first},
+pyob AS (SELECT resource_id AS person_source_value, CAST(substr(bd, 1, 4) AS INTEGER) AS yob FROM persons),
+q AS (
+  SELECT e.*, o.op_end FROM e0 e JOIN pyob p ON p.person_source_value = e.person_source_value
+  JOIN periods o ON o.person_source_value = e.person_source_value
+  WHERE o.op_start + 365 <= e.start_date AND e.start_date <= o.op_end {age}
+),
+lim AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_source_value ORDER BY start_date, source_id NULLS LAST) AS rn2
+                 FROM q) WHERE rn2 = 1
+)
+SELECT {definition_id} AS cohort_definition_id, person_source_value, start_date AS cohort_start_date,
+       op_end AS cohort_end_date FROM lim
+"""
+
+
+COHORT_HYPERTENSION_ADULTS = _cohort_sql(1, 316866, "condition", 18, False)
+COHORT_T2DM_ANY = _cohort_sql(2, 201826, "condition", None, False)
+COHORT_HCTZ_NEW_USERS = _cohort_sql(3, 974166, "drug", None, True)
+
+ORACLE_SQL.update({
+    "cohort_hypertension_adults": COHORT_HYPERTENSION_ADULTS,
+    "cohort_t2dm_any": COHORT_T2DM_ANY,
+    "cohort_hctz_new_users": COHORT_HCTZ_NEW_USERS,
+})
