@@ -530,8 +530,14 @@ def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _cohort_inputs(b: CdmBuild):
+    """Condition-table rows, drug-mapper exposures, accepted persons and periods.
+
+    Drug entry events come from the three drug mappers (prescriptions,
+    immunizations, administrations), as ``drug_entry`` defines them.
+    """
     persons = M.accepted_persons(b.persons)
-    return b.condition_rows, b.drug_rows, persons, b.observation_period
+    drugs = b.drug_exposures.select("person_source_value", "source_id", "concept_id", "start_date", "end_date")
+    return b.condition_rows, drugs, persons, b.observation_period
 
 
 def _concepts(b: CdmBuild, seed: int) -> DataFrame:
