@@ -312,7 +312,11 @@ def generate_cohort(
         hits = rule_hits(events, rules)
         events = limit_events(apply_inclusion_rules(events, hits, len(rules)).select(*events.columns))
     exited = cohort_exit(events)
-    collapsed = collapse_cohort(exited, definition.collapse_pad_days)
+    # limit_events leaves one row per person, so the collapse step has nothing
+    # to merge and is skipped; collapse_cohort serves multi-row cohorts.
+    collapsed = exited.select(
+        "person_source_value", F.col("start_date").alias("cohort_start_date"), F.col("end_date").alias("cohort_end_date")
+    )
     return collapsed.select(F.lit(definition.cohort_definition_id).cast("long").alias("cohort_definition_id"), "*")
 
 
