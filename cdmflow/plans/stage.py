@@ -5,8 +5,8 @@ routed facts) is computed once, written as Parquet under
 ``spark.checkpoint.dir`` and read back, so later jobs neither re-parse JSON
 nor recompute shuffles, and a lost executor costs a re-read instead of a
 re-run.  A stage is keyed by a fingerprint of its input files (names, sizes,
-modification times) and of the library version, so a changed input gives a
-new stage and an unchanged one is reused.  Writes go to a temporary folder
+modification times) and of the library source, so a changed input or a
+changed library gives a new stage and an unchanged one is reused.  Writes go to a temporary folder
 that is renamed into place, so a half-written stage is never read.
 """
 
@@ -48,9 +48,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the files under ``paths``: relative names, sizes and mtimes."""
+def _code_hash() -> str:
+    """Hash of this package's source, so a changed library never reads stages of an older one."""
+    import pathlib
+
     h = hashlib.sha256(cdmflow.__version__.encode())
+    root = pathlib.Path(cdmflow.__file__).parent
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+CODE_HASH = _code_hash()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the library source and of the files under ``paths`` (names, sizes, mtimes)."""
+    h = hashlib.sha256(CODE_HASH.encode())
     for path in sorted(paths):
         p, fs = _fs(spark, path)
         if not fs.exists(p):
