@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmflow import schemas
 from cdmflow.operators import analytics as A
 from cdmflow.operators import audit as AU
 from cdmflow.operators import cohorts as C
@@ -24,7 +23,7 @@ from cdmflow.operators import mappers as M
 from cdmflow.operators import quality as Q
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.metadata import cdm_source as _cdm_source
-from cdmflow.plans.build import CdmBuild, LINEAGE_TABLES, conform
+from cdmflow.plans.build import CdmBuild, LINEAGE_TABLES
 from cdmflow.plans.inputs import Inputs
 from cdmflow.session import shared_dir
 from cdmflow.sources import raw
