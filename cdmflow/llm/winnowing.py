@@ -23,20 +23,23 @@ def _range(last: Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _grams(w: Column, k: int) -> Column:
-    """The hash of the ``k`` words from each position on."""
-    return F.transform(_range(F.size(w) - k), lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(k)]))
+#: Low bits of a packed print that hold its place; texts may have that many words.
+PLACE_BITS = 26
 
 
-def _winnow(grams: Column, width: int) -> Column:
-    """The smallest hash of each ``width`` neighbours, once each."""
-    return F.array_distinct(F.transform(_range(F.size(grams) - width), lambda i: F.least(*[F.get(grams, i + j) for j in range(width)])))
+def _prints(w: Column, k: int, width: int) -> Column:
+    """Winnowed prints of a text: hash, place, and the words around it that a span could take in.
 
-
-def _around(w: Column, at: Column, k: int, reach: int) -> list[Column]:
-    """The words before, in and after the ``k`` words at a position."""
-    before = F.least(at, F.lit(reach))
-    return [F.slice(w, at - before + 1, before).alias("left"), F.slice(w, at + 1, F.lit(k)).alias("mid"), F.slice(w, at + k + 1, F.lit(reach)).alias("right")]
+    Each position's hash of ``k`` words is packed above its place, so the
+    smallest of ``width`` neighbours also tells where it stands; of equal hashes
+    the first one counts.
+    """
+    reach = width - 1
+    packed = F.transform(_range(F.size(w) - k), lambda i: F.shiftleft(F.xxhash64(*[F.get(w, i + j) for j in range(k)]), PLACE_BITS).bitwiseOR(i.cast("long")))
+    kept = F.transform(F.array(packed), lambda g: F.array_distinct(F.transform(_range(F.size(g) - width), lambda i: F.least(*[F.get(g, i + j) for j in range(width)]))))
+    at = lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    back = lambda p: F.least(at(p), F.lit(reach))
+    return F.transform(F.get(kept, F.lit(0)), lambda p: F.struct(F.shiftrightunsigned(p, PLACE_BITS).alias("hash"), at(p).alias("at"), F.slice(w, at(p) - back(p) + 1, back(p) + k + reach).alias("near")))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, k: int = 5, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -45,8 +48,9 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, k: int = 5,
     A document word is hit if it lies in ``span`` consecutive words that also
     stand in an item; an item of fewer words counts as a whole. From each
     ``span - k + 1`` neighbouring hashes of ``k`` words the smallest is kept, so
-    a shared span always shares a kept hash. Documents with one are read again,
-    and there each hit is extended word by word and kept from ``span`` words on.
+    a shared span always shares a kept hash. Each shared hash is extended word
+    by word to both sides and counts from ``span`` words on. Prints carry the
+    words around them, so texts are read once and never moved.
 
     Null and empty texts have no words and no hits. Rows that repeat an id are
     judged as one document: any hit counts, the longest text gives n_words.
@@ -55,23 +59,24 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, k: int = 5,
     """
     width = span - k + 1
     asked = stage(items.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text)).alias("w")).where("size(w) > 0").distinct(), "items")
-    full, short = asked.where(F.size("w") >= span), asked.where(F.size("w") < span)
+    short = asked.where(F.size("w") < span)
+    there = asked.where(F.size("w") >= span).select("item", F.explode(_prints(F.col("w"), k, width)).alias("p")).select("item", F.col("p.hash").alias("i_hash"), F.col("p.at").alias("i_at"), F.col("p.near").alias("i_near"))
+    there = stage(there, "item-prints")
+
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
+    # One more entry keeps the document's size; its negative hash matches nothing and spreads evenly.
+    size = F.struct((-1 - F.pmod(F.xxhash64("id"), F.lit(1 << 30))).alias("hash"), F.size("w").alias("at"), F.lit(None).cast("array<string>").alias("near"))
+    here = texts.select("id", F.explode(F.array_append(_prints(F.col("w"), k, width), size)).alias("p")).select("id", "p.*")
+    both = stage(here.join(there, F.col("hash") == F.col("i_hash"), "left").where("i_hash is not null or hash < 0").drop("i_hash"), "shared-prints")
+    seen = both.where("hash < 0").groupBy("id").agg(F.max("at").alias("n_words"))
+    hits = _extend(both.where("hash >= 0"), k, span)
 
-    kept = full.withColumn("grams", _grams(F.col("w"), k)).select(F.explode(_winnow(F.col("grams"), width)).alias("kept"))
-    kept = stage(kept.distinct(), "item-prints")
     lengths = sorted(r.n for r in short.select(F.size("w").alias("n")).distinct().collect())  # fewer than `span` values
-
-    prints = texts.withColumn("grams", _grams(F.col("w"), k)).select("id", F.size("w").alias("n_words"), F.explode_outer(_winnow(F.col("grams"), width)).alias("hash"))
-    seen = prints.join(kept, F.col("hash") == F.col("kept"), "left").groupBy("id").agg(F.max("n_words").alias("n_words"), F.max(F.col("kept").isNotNull()).alias("shares"))
-    seen = stage(seen, "documents")
-
-    again = docs.join(seen.where("shares").select(F.col("id").alias("_shares")), F.col(id_col) == F.col("_shares"), "left_semi").select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
-    hits = _extend(_places(again, k, span - k, "d"), _places(full, k, span - k, "i", kept), k, span)
     for n in lengths:
         whole = short.where(F.size("w") == n).select("item", F.array_join("w", " ").alias("passage"))
-        there = texts.select("id", F.posexplode(F.transform(_range(F.size("w") - n), lambda i: F.array_join(F.slice(F.col("w"), i + 1, F.lit(n)), " "))).alias("start", "here"))
-        hits = hits.union(there.join(whole, F.col("here") == F.col("passage")).select("id", "item", "start", F.col("start") + n))
+        grams = F.transform(_range(F.size("w") - n), lambda i: F.array_join(F.slice(F.col("w"), i + 1, F.lit(n)), " "))
+        places = texts.select("id", F.posexplode(grams).alias("start", "here"))
+        hits = hits.union(places.join(whole, F.col("here") == F.col("passage")).select("id", "item", "start", F.col("start") + n))
     hits = stage(hits.distinct(), "hits")
 
     covered = hits.select("id", "start", "end").distinct().select("id", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct().groupBy("id").agg(F.count("*").alias("n_hit"))
@@ -81,25 +86,18 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, k: int = 5,
     )
 
 
-def _places(texts: DataFrame, k: int, reach: int, side: str, kept: DataFrame | None = None) -> DataFrame:
-    """A row per position: its hash and the words around it, as columns named after ``side``."""
-    w = F.col("w")
-    rows = texts.withColumn("grams", _grams(w, k))
-    place = F.transform("grams", lambda g, i: F.struct(g.alias("hash"), i.alias("at"), *_around(w, i, k, reach)))
-    rows = rows.select(texts.columns[0], F.explode(place).alias("p")).select(F.col(texts.columns[0]), "p.*")
-    if kept is not None:
-        rows = rows.join(kept, F.col("hash") == F.col("kept"), "left_semi")
-    return rows.select(F.col(texts.columns[0]), *[F.col(c).alias(f"{side}_{c}") for c in ("hash", "at", "left", "mid", "right")])
-
+def _extend(both: DataFrame, k: int, span: int) -> DataFrame:
+    """Lengthen each shared print to both sides while words agree; keep what reaches ``span`` words."""
+    reach = span - k
+    steps = F.sequence(F.lit(1), F.lit(reach))
 
-def _extend(here: DataFrame, there: DataFrame, k: int, span: int) -> DataFrame:
-    """Lengthen each shared hash to both sides while words agree; keep what reaches ``span`` words."""
-    steps = F.sequence(F.lit(1), F.lit(span - k))
+    def part(at: str, near: str) -> tuple[Column, Column, Column]:
+        back = F.least(F.col(at), F.lit(reach))
+        return F.slice(near, F.lit(1), back), F.slice(near, back + 1, F.lit(k)), F.slice(near, back + k + 1, F.lit(reach))
 
-    def agree(side: str, start) -> Column:
-        a, b = F.col(f"d_{side}"), F.col(f"i_{side}")
+    def agree(a: Column, b: Column, start) -> Column:
         return F.size(F.filter(steps, lambda n: (n <= F.size(a)) & (n <= F.size(b)) & (F.slice(a, start(n), n) == F.slice(b, start(n), n))))
 
-    both = here.join(there, (F.col("d_hash") == F.col("i_hash")) & (F.col("d_mid") == F.col("i_mid")))
-    both = both.select("id", "item", "d_at", agree("left", lambda n: -n).alias("back"), agree("right", lambda n: F.lit(1)).alias("on"))
-    return both.where(F.col("back") + F.col("on") + k >= span).select("id", "item", (F.col("d_at") - F.col("back")).alias("start"), (F.col("d_at") + k + F.col("on")).alias("end"))
+    (left, mid, right), (i_left, i_mid, i_right) = part("at", "near"), part("i_at", "i_near")
+    spans = both.where(mid == i_mid).select("id", "item", "at", agree(left, i_left, lambda n: -n).alias("back"), agree(right, i_right, lambda n: F.lit(1)).alias("on"))
+    return spans.where(F.col("back") + F.col("on") + k >= span).select("id", "item", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + k + F.col("on")).alias("end"))
