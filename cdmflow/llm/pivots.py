@@ -56,22 +56,24 @@ def _verify(keys: list[str], least: float):
             run = run_ids([rows[k].to_numpy() for k in keys])
             ids, copies, part, at = (rows[k].to_numpy() for k in ("id", "n", "part", "list"))
             low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
-            lists = np.stack(rows["lists"].to_numpy())
+            vectors, lists = rows["v"].combine_chunks(), rows["lists"].combine_chunks()
             found = []
             for one in np.split(np.arange(len(run)), np.flatnonzero(np.diff(run)) + 1):
                 if len(one) < 2:
                     continue
-                v = _unit(rows["v"].combine_chunks().slice(one[0], len(one)))
+                v = _unit(vectors.slice(one[0], len(one)))
                 a, b = np.nonzero(np.triu(v @ v.T >= least, 1))
-                a, b = one[a], one[b]
                 if low[one[0]] != high[one[0]]:
-                    apart = part[a] != part[b]
+                    apart = part[one][a] != part[one][b]
                     a, b = a[apart], b[apart]
+                if not len(a):
+                    continue
+                own = lists.slice(one[0], len(one)).flatten().to_numpy().reshape(len(one), -1)
                 for k in range(0, len(a), 1 << 16):
                     x, y = a[k : k + (1 << 16)], b[k : k + (1 << 16)]
-                    shared = np.where((lists[x][:, :, None] == lists[y][:, None, :]).any(axis=2), lists[x], np.iinfo(np.int32).max).min(axis=1)
-                    first = shared == at[x]
-                    found.append((x[first], y[first]))
+                    shared = np.where((own[x][:, :, None] == own[y][:, None, :]).any(axis=2), own[x], np.iinfo(np.int32).max).min(axis=1)
+                    first = shared == at[one[0]]
+                    found.append((one[x[first]], one[y[first]]))
             if not found:
                 continue
             a, b = (np.concatenate(side) for side in zip(*found))

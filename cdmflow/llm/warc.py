@@ -189,7 +189,8 @@ def read(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(scan, RECORD)
+    # A fixed number of tasks: adaptive execution would merge these few bytes, and so all reading, into one.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(scan, RECORD)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

@@ -80,8 +80,9 @@ def find_passages(docs: DataFrame, items: DataFrame, span: int = 10, k: int = 5,
     hits = stage(hits.distinct(), "hits")
 
     covered = hits.select("id", "start", "end").distinct().select("id", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct().groupBy("id").agg(F.count("*").alias("n_hit"))
-    found = hits.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items")).join(covered, "id")
-    return seen.join(found.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left").select(
+    found = hits.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    seen = seen.join(found.withColumnRenamed("id", "_found"), F.col("id").eqNullSafe(F.col("_found")), "left")
+    return seen.join(covered.withColumnRenamed("id", "_covered"), F.col("id").eqNullSafe(F.col("_covered")), "left").select(
         F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
