@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # RFC 8259 insignificant white space.
 JSON_WS = " \t\n\r"
 
+# Follows a value that is parsed as exactly one; no input is expected to hold it.
+END_MARK = "\u2403 end of value"
+
 # White space as Python's str.strip() understands it: Unicode White_Space plus
 # the four ASCII information separators.
 STRIP_WS = (
@@ -30,13 +33,14 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def _one_value(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first value, so the text is wrapped in
-    an array: trailing content then breaks the array syntax, and a second
-    value makes the array longer than one.
+    ``try_parse_json`` stops after the first value, so the text is put into an
+    array in front of an end mark.  Trailing content then breaks the array
+    syntax, closes the array before the mark, or makes it longer than two.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(items) == 1, F.get(items, 0))
+    whole = (F.array_size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == END_MARK)
+    return F.when(whole, F.get(items, 0))
 
 
 def parse_object(text: Column) -> Column:

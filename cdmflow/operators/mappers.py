@@ -223,7 +223,6 @@ def link_provider_site(corpus: DataFrame, encounters: DataFrame | None = None) -
     map-side lookup rather than a skewed shuffle partition.
     """
     enc = encounters if encounters is not None else encounter_rows(corpus)
-    enc = enc.where(F.col("resource_id").isNotNull())
     orgs = entity_ids(corpus, "Organization").withColumnRenamed("entity_id", "care_site_org_id")
     pracs = entity_ids(corpus, "Practitioner").withColumnRenamed("entity_id", "provider_practitioner_id")
     out = enc.join(orgs, enc["service_key"] == orgs["care_site_org_id"], "left")
@@ -244,7 +243,8 @@ def map_visit(corpus: DataFrame, persons: DataFrame) -> DataFrame:
     )
     denied = F.coalesce(F.col("status").isin(*VISIT_DENIED), F.lit(False))
     reason = (
-        F.when(F.col("_pid").isNull(), F.lit("orphan"))
+        F.when(F.col("resource_id").isNull(), F.lit("no_id"))
+        .when(F.col("_pid").isNull(), F.lit("orphan"))
         .when(denied, F.lit("status_denied"))
         .when(start.isNull(), F.lit("no_start_date"))
     )

@@ -296,7 +296,6 @@ def concept_set(concept: DataFrame, ancestor: DataFrame, seeds: list[int]) -> Da
     valid = concept.where(F.col("invalid_reason").isNull()).select("concept_id")
     desc = (
         ancestor.where(F.col("ancestor_concept_id").isin(*seeds))
-        .join(concept.select(F.col("concept_id").alias("ancestor_concept_id")), "ancestor_concept_id", "left_semi")
         .select(F.col("ancestor_concept_id").alias("seed_id"), F.col("descendant_concept_id").alias("concept_id"))
         .join(valid, "concept_id", "left_semi")
     )

@@ -9,13 +9,12 @@ Expected tables (each ``<name>.parquet`` under the folder):
   the typed vocabulary.
 * ``vocab_tsv`` – ``file_name, line_no, line``: a tab-separated vocabulary top-up.
 
-A missing vocabulary table reads as an empty table of the right schema, so
-codes then map to concept 0 rather than failing the load.
+A missing table fails the job: with an empty vocabulary in its place, every
+code would silently map to concept 0.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +41,7 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if name in schemas.VOCABULARY and not _exists(path):
-            return self.spark.createDataFrame([], schemas.VOCABULARY[name])
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def ndjson(self) -> DataFrame:
@@ -101,6 +97,10 @@ class Inputs:
         """Unreadable input: ``file_name, line_no, reason``."""
         return self.parsed.where(F.col("status") != "resource").select("file_name", "line_no", F.col("status").alias("reason"))
 
+    def keep_rejects(self, reason: str) -> DataFrame:
+        """Write the unreadable input with this reason to a rejects table, once for the same input."""
+        return self.stages.get(f"rejects-{reason}", lambda: self.quarantine.where(F.col("reason") == reason))
+
 
 def publish_vocabulary(inputs: "Inputs", tables: dict[str, DataFrame] | None = None) -> list[str]:
     """Register the vocabulary tables (and optionally CDM tables) as temporary views.
@@ -117,9 +117,3 @@ def publish_vocabulary(inputs: "Inputs", tables: dict[str, DataFrame] | None = N
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
-
-
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file:", ""))

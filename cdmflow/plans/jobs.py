@@ -9,6 +9,7 @@ folder and return a report of what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from cdmflow.operators import vocabulary as V
 from cdmflow.operators.metadata import cdm_source as _cdm_source
 from cdmflow.plans.build import CdmBuild, LINEAGE_TABLES
 from cdmflow.plans.inputs import Inputs
+from cdmflow.plans.stage import is_folder
 from cdmflow.session import shared_dir
 from cdmflow.sources import raw
 from cdmflow.sources import vocabulary_files as VF
@@ -47,14 +49,16 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_ndjson(spark: SparkSession, input_dir: str) -> DataFrame:
-    """NDJSON lines holding one JSON object, one row each; malformed lines are quarantined."""
+    """NDJSON lines holding one JSON object, one row each; malformed lines are written to a rejects table."""
     i = Inputs(spark, input_dir)
+    i.keep_rejects("malformed_line")
     return raw.read_ndjson(spark, i.ndjson).drop("resource")
 
 
 def read_bundles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resources of whole JSON documents: Bundle entries or the document itself."""
+    """Resources of whole JSON documents: Bundle entries or the document itself; unparsable files are written to a rejects table."""
     i = Inputs(spark, input_dir)
+    i.keep_rejects("malformed_file")
     return raw.read_bundles(spark, i.bundles).select(
         "file_name", "position", "resource_type", "resource_id", F.to_json("resource").alias("json")
     )
@@ -92,9 +96,16 @@ def reconcile_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ingest_ndjson_stream(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stream the NDJSON line table through quarantine into a resources table."""
-    out = _run_dir(spark, "ingest")
-    S.ingest(spark, input_dir, out, pattern="fhir_ndjson*.parquet")
+    """Stream the NDJSON line table through quarantine into a resources table.
+
+    The output and its checkpoint belong to the source's path, so a later run
+    goes on where the last one stopped and reads only files that are new.
+    """
+    source, pattern = Inputs(spark, input_dir).path("fhir_ndjson"), "*.parquet"
+    out = f"{shared_dir(spark)}/cdmflow-ingest/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    if not is_folder(spark, source):
+        source, pattern = input_dir, "fhir_ndjson*.parquet"
+    S.ingest(spark, source, out, pattern=pattern)
     return S.running_counts(spark, out)
 
 
@@ -142,7 +153,7 @@ def map_visit(spark: SparkSession, input_dir: str) -> DataFrame:
 def link_provider_site(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each Encounter's care site and provider ids."""
     c = Inputs(spark, input_dir).corpus
-    return M.link_provider_site(c).select(
+    return M.link_provider_site(c).where("resource_id is not null").select(
         F.col("resource_id").alias("encounter_id"), "care_site_org_id", "provider_practitioner_id"
     )
 
@@ -417,11 +428,10 @@ def event_before_birth(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.event_before_birth(_build(spark, input_dir).tables())
 
 
-# The earliest plausible date rule moves from 1950 to 1850: the corpus holds
-# people born before 1950 whose records are real.
+# The earliest plausible date moves from 1950 to 1850 in every date field: the
+# corpus holds people born before 1950 whose records are real.
 DATE_FLOOR_OVERRIDE = [
-    ("plausibleValueLow", "person", "birth_datetime", 1.0, "1850-01-01",
-     "people born before 1950 are real; earliest plausible birth moved to 1850"),
+    ("plausibleValueLow", None, None, 1.0, "1850-01-01", "people born before 1950 are real; earliest plausible date moved to 1850"),
 ]
 
 
@@ -432,9 +442,14 @@ def _overrides(spark):
 
 
 def override_thresholds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The rule table after overrides, with the reason on each rewritten rule."""
+    """Each rewritten rule with its reason, and its result over the loaded tables before and after."""
     b = _build(spark, input_dir)
-    return Q.override_thresholds(Q.default_rules(spark, b.tables()), _overrides(spark))
+    t = b.tables()
+    rules = Q.default_rules(spark, t)
+    rewritten = Q.override_thresholds(rules, _overrides(spark)).where("reason is not null")
+    before = Q.threshold_checks(rules.join(rewritten.select("check_name"), "check_name", "left_semi"), t, b.concept, b.as_of)
+    old = before.select("check_name", *[F.col(c).alias(f"{c}_before") for c in ("threshold", "parameter", "violating", "pct_violated", "status")])
+    return Q.threshold_checks(rewritten, t, b.concept, b.as_of).join(old, "check_name")
 
 
 def threshold_checks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -459,8 +474,13 @@ def _summary_frame(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Passed, failed, errored; failures by category; the 15 most failing check types."""
-    return _summary_frame(Q.quality_summary(threshold_checks(spark, input_dir)))
+    """Passed, failed, errored; failures by category; the 15 most failing check types; also written as JSON and CSV."""
+    out = _run_dir(spark, "quality-summary")
+    summary = _summary_frame(Q.quality_summary(threshold_checks(spark, input_dir)))
+    summary.write.json(f"{out}/json")
+    written = spark.read.schema(summary.schema).json(f"{out}/json")
+    written.coalesce(1).write.option("header", True).csv(f"{out}/csv")
+    return written
 
 
 def quality_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -475,8 +495,16 @@ def quality_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.json(f"{out}/results_json")
 
 
-def audit_load(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Checks, unmapped rates, rejects and issues in one report, with the run status."""
+class FailedAudit(RuntimeError):
+    """A loaded research table violates a built-in check."""
+
+
+def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+    """Checks, unmapped rates, rejects and issues in one written report, with the run status.
+
+    With ``strict`` any violation raises ``FailedAudit`` once the report is
+    written, so that a pipeline stops there.
+    """
     b = _build(spark, input_dir)
     t = b.tables()
     checks = Q.quality_checks(t, b.concept, b.as_of).select(
@@ -487,7 +515,13 @@ def audit_load(spark: SparkSession, input_dir: str) -> DataFrame:
     report = checks.unionByName(rates).unionByName(rej).unionByName(iss)
     failed = checks.agg(F.count_if(F.col("value") > 0).alias("n"))
     status = failed.select(F.lit("run").alias("section"), F.lit("failed_checks").alias("item"), F.col("n").cast("double").alias("value"))
-    return report.unionByName(status)
+    out = _run_dir(spark, "audit")
+    report.unionByName(status).write.parquet(out)
+    report = spark.read.parquet(out)
+    violated = report.where("section = 'check' and value > 0").select("item").collect() if strict else []
+    if violated:
+        raise FailedAudit(f"{len(violated)} checks are violated, see {out}: " + ", ".join(sorted(r["item"] for r in violated)))
+    return report
 
 
 def write_all(frames: dict[str, DataFrame], out: str, threads: int = 8) -> dict[str, str]:

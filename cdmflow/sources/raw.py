@@ -13,7 +13,7 @@ index for Bundles (0 for a bare document).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
@@ -108,8 +108,25 @@ def _json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(".json"))
 
 
+# A VARIANT holds at most 128 MiB; a longer document is parsed entry by entry.
+VARIANT_BYTES = 128 * 1024 * 1024
+LARGE_BUNDLE = "v struct<resourceType string, entry array<struct<resource string>>>, whole boolean"
+
+
+def split_entries(body: Column) -> Column:
+    """The entries of a Bundle as text, without parsing what is in them; null if it isn't one.
+
+    A mark after the text is read only if the text is one complete value.
+    """
+    read = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"whole":true}')), LARGE_BUNDLE)
+    return F.when(read["whole"] & (read["v"]["resourceType"] == "Bundle"), F.coalesce(read["v"]["entry"]["resource"], F.array().cast("array<string>")))
+
+
 def classify_documents(files: DataFrame) -> DataFrame:
-    return spread(_json_files(files)).select("file_name", J.parse_document(F.col("body")).alias("doc"))
+    """Each .json file's parsed body ``doc``, or for a Bundle too long for that its ``entries`` as text."""
+    docs = spread(_json_files(files)).select("file_name", "body", J.parse_document(F.col("body")).alias("doc"))
+    large = F.col("doc").isNull() & (F.octet_length("body") > VARIANT_BYTES - 1024)
+    return docs.select("file_name", "doc", F.when(large, split_entries(F.col("body"))).alias("entries"))
 
 
 def read_bundles(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -121,10 +138,10 @@ def read_bundles(spark: SparkSession, files: DataFrame) -> DataFrame:
     file_name, position, resource_type, resource_id, resource (VARIANT).
     """
     J.allow_repeated_keys(spark)
-    docs = classify_documents(files).where(F.col("doc").isNotNull())
+    docs = classify_documents(files).where("doc is not null or entries is not null")
     doc = F.col("doc")
-    is_bundle = J.is_object(doc) & F.coalesce(J.text(doc, "$.resourceType") == "Bundle", F.lit(False))
-    items = F.when(
+    is_bundle = F.col("entries").isNotNull() | J.is_object(doc) & F.coalesce(J.text(doc, "$.resourceType") == "Bundle", F.lit(False))
+    items = F.when(F.col("entries").isNotNull(), F.transform("entries", J.parse_object)).when(
         is_bundle, F.transform(J.array(doc, "$.entry"), lambda e: J.field(e, "$.resource"))
     ).otherwise(F.array(doc))
     exploded = docs.select("file_name", is_bundle.alias("is_bundle"), F.posexplode(items).alias("position", "resource"))
@@ -133,10 +150,16 @@ def read_bundles(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 
 def bundle_rejects(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """.json files whose body is not valid JSON: file_name, line_no null, reason."""
+    """.json files whose body is not valid JSON: file_name, line_no null, reason.
+
+    A resource that is too large to parse even on its own gives its file the
+    reason ``resource_too_large``, once for each.
+    """
     J.allow_repeated_keys(spark)
-    bad = classify_documents(files).where(F.col("doc").isNull())
-    return bad.select("file_name", F.lit(None).cast("long").alias("line_no"), F.lit("malformed_file").alias("reason"))
+    docs = classify_documents(files).where(F.col("doc").isNull())
+    too_large = F.filter("entries", lambda e: F.octet_length(e) > VARIANT_BYTES - 1024)
+    reasons = F.when(F.col("entries").isNull(), F.array(F.lit("malformed_file"))).otherwise(F.transform(too_large, lambda e: F.lit("resource_too_large")))
+    return docs.select("file_name", F.lit(None).cast("long").alias("line_no"), F.explode(reasons).alias("reason"))
 
 
 PARSED_COLUMNS = ["file_name", "position", "line_no", "status", "resource_type", "resource_id", "resource"]
