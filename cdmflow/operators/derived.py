@@ -1,12 +1,10 @@
 """Derived tables: observation periods, ingredient roll-up and eras.
 
-Eras are gaps and islands per key: order rows by (start, end); a row opens a
-new island when it is first or its start is more than ``gap`` days after the
+Eras are gaps and islands per key: in order of start, a row opens a new
+island when it is first or its start is more than ``gap`` days after the
 greatest end of *all* earlier rows (a framed running ``max``, not ``lag``, so
 that an enclosing long interval keeps later short ones inside).  A running
-sum of the opening flags numbers the islands.  Both windows share one
-partitioning and ordering, so Spark plans a single exchange and sort, and the
-final ``groupBy`` reuses that partitioning.
+sum of the opening flags numbers the islands.
 """
 
 from __future__ import annotations
@@ -20,73 +18,35 @@ PERIOD_TYPE_CONCEPT = 32882
 ERA_GAP_DAYS = 30
 
 
-# A key with more rows than this is split across SALTS tasks before merging.
-HOT_KEY_ROWS = 1_000_000
-SALTS = 64
-
+def collapse_intervals(df: DataFrame, keys: list[str], start: str, end: str, gap: int) -> DataFrame:
+    """Merge intervals per key into islands.
 
-def _islands(df: DataFrame, keys: list[str], start: str, end: str, gap: int, order_extra: list[str]) -> DataFrame:
-    """One gaps-and-islands pass: ``keys, island_start, island_end, rows, covered_days``.
+    Returns ``keys, island_start, island_end, rows, covered_days`` where
+    ``covered_days`` sums each row's inclusive length.
 
-    Input rows carry ``_rows`` and ``_covered`` (1 and the inclusive length
-    for raw rows, the sums for islands of an earlier pass).
+    Rows that start on the same day share an island, so they are combined
+    first, within each task before any shuffle.  The windows then see at most
+    one row per key and calendar day, however many rows a key has.
     """
-    order = [F.col(start), F.col(end)] + [F.col(c) for c in order_extra]
-    w_prev = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_run = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_end = F.max(F.col(end)).over(w_prev)
-    opens = F.when(prev_end.isNull() | (F.col(start) > F.date_add(prev_end, gap)), 1).otherwise(0)
-    numbered = df.withColumn("_opens", opens).withColumn("_island", F.sum("_opens").over(w_run))
+    days = df.groupBy(*keys, start).agg(
+        F.max(end).alias("_end"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.datediff(end, start) + 1).alias("_covered"),
+    )
+    ordered = Window.partitionBy(*keys).orderBy(start)
+    earlier_end = F.max("_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(earlier_end.isNull() | (F.col(start) > F.date_add(earlier_end, gap)), 1).otherwise(0)
+    numbered = days.withColumn("_opens", opens).withColumn(
+        "_island", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
     return numbered.groupBy(*keys, "_island").agg(
         F.min(start).alias("island_start"),
-        F.max(end).alias("island_end"),
+        F.max("_end").alias("island_end"),
         F.sum("_rows").alias("rows"),
         F.sum("_covered").alias("covered_days"),
     ).drop("_island")
 
 
-def collapse_intervals(
-    df: DataFrame, keys: list[str], start: str, end: str, gap: int, tiebreak: list[str] | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS, salts: int = SALTS,
-) -> DataFrame:
-    """Merge intervals per key into islands.
-
-    A row opens an island when its start is more than ``gap`` days after the
-    greatest end of all earlier rows.  Returns ``keys, island_start,
-    island_end, rows, covered_days`` where ``covered_days`` sums each row's
-    inclusive length.
-
-    Merging is associative: islands of any subsets of a key's rows, merged
-    again by the same rule, give the key's islands.  Keys holding more than
-    ``hot_key_rows`` rows (found with a partial-aggregate count; there are at
-    most rows / hot_key_rows of them, so their list is broadcast) are split
-    into ``salts`` sub-keys by a hash of the row, merged per sub-key, and
-    their islands merged once more per key.  Other keys take one pass.
-    """
-    base = df.select(*keys, start, end, *(tiebreak or [])).withColumn("_rows", F.lit(1).cast("long")).withColumn(
-        "_covered", (F.datediff(F.col(end), F.col(start)) + 1).cast("long")
-    )
-    hot = (
-        base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    flagged = base.join(F.broadcast(hot), [base[k].eqNullSafe(hot[k]) for k in keys], "left").select(
-        base["*"], F.coalesce(hot["_hot"], F.lit(False)).alias("_hot")
-    )
-    salt_src = [F.col(c) for c in (tiebreak or [])] + [F.col(start), F.col(end)]
-    flagged = flagged.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_src), F.lit(salts))).otherwise(F.lit(0))
-    )
-    first = _islands(flagged, [*keys, "_hot", "_salt"], start, end, gap, tiebreak or [])
-    cold = first.where(~F.col("_hot")).drop("_hot", "_salt")
-    warm = first.where(F.col("_hot")).drop("_hot", "_salt").select(
-        *keys, F.col("island_start").alias(start), F.col("island_end").alias(end),
-        F.col("rows").alias("_rows"), F.col("covered_days").alias("_covered"),
-    )
-    merged = _islands(warm, keys, start, end, gap, [])
-    return cold.unionByName(merged)
-
-
 def observation_period(event_frames: list[DataFrame]) -> DataFrame:
     """Per person, the earliest to the latest non-null event date.
 

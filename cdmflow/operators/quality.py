@@ -39,13 +39,24 @@ def _c(name):
     return F.col(name)
 
 
+def _counted(rows: DataFrame, *cols) -> DataFrame:
+    """Rows per value of ``cols`` as ``_n``, so that a join meets each value once however frequent it is."""
+    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _violations(bad: Column | None = None) -> Column:
+    """The number of counted rows, or of those for which ``bad`` holds."""
+    n = F.col("_n") if bad is None else F.when(bad, F.col("_n"))
+    return F.coalesce(F.sum(n), F.lit(0)).alias("violations")
+
+
 def _anti(left: str, lcol: str, right: str, rcol: str, where: Callable[[], Column] | None = None):
     def run(t, concept, as_of):
         l = t[left]
         if where is not None:
             l = l.where(where())
         r = t[right].select(F.col(rcol).alias("_k"))
-        return l.join(r, l[lcol] == r["_k"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+        return _counted(l, lcol).join(r, F.col(lcol) == F.col("_k"), "left_anti").agg(_violations())
 
     return run
 
@@ -56,8 +67,8 @@ def _concept_join(table: str, col: str, predicate: Callable[[DataFrame], Column]
             F.col("concept_id").alias("_cid"), F.col("domain_id").alias("_domain"),
             F.col("standard_concept").alias("_std"), F.col("concept_class_id").alias("_class"),
         )
-        j = t[table].select(F.col(col).alias("_v")).join(c, F.col("_v") == F.col("_cid"))
-        return j.agg(F.count_if(predicate(j)).alias("violations"))
+        j = _counted(t[table], F.col(col).alias("_v")).join(c, F.col("_v") == F.col("_cid"))
+        return j.agg(_violations(predicate(j)))
 
     return run
 
@@ -73,17 +84,17 @@ def _person_id_unique(t, concept, as_of):
 
 def _condition_before_birth(t, concept, as_of):
     p = t["person"].select("person_id", "year_of_birth")
-    j = t["condition_occurrence"].select("person_id", "condition_start_date").join(p, "person_id")
-    return j.agg(F.count_if(F.year("condition_start_date") < F.col("year_of_birth")).alias("violations"))
+    j = _counted(t["condition_occurrence"], "person_id", F.year("condition_start_date").alias("_year")).join(p, "person_id")
+    return j.agg(_violations(F.col("_year") < F.col("year_of_birth")))
 
 
 def _events_within_period(t, concept, as_of):
     op = t["observation_period"].select("person_id", "observation_period_start_date", "observation_period_end_date")
-    j = t["condition_occurrence"].select("person_id", "condition_start_date").join(op, "person_id")
+    j = _counted(t["condition_occurrence"], "person_id", "condition_start_date").join(op, "person_id")
     bad = (F.col("condition_start_date") < F.col("observation_period_start_date")) | (
         F.col("condition_start_date") > F.col("observation_period_end_date")
     )
-    return j.agg(F.count_if(bad).alias("violations"))
+    return j.agg(_violations(bad))
 
 
 def _event_concepts_standard(t, concept, as_of):
@@ -94,8 +105,8 @@ def _event_concepts_standard(t, concept, as_of):
         .unionByName(t["condition_occurrence"].select(F.col("condition_concept_id").alias("cid")))
     )
     c = concept.select(F.col("concept_id").alias("cid"), "standard_concept")
-    j = ids.where(F.col("cid") != 0).join(c, "cid")
-    return j.agg(F.count_if(~F.col("standard_concept").eqNullSafe(F.lit("S"))).alias("violations"))
+    j = _counted(ids.where(F.col("cid") != 0), "cid").join(c, "cid")
+    return j.agg(_violations(~F.col("standard_concept").eqNullSafe(F.lit("S"))))
 
 
 def _type_concepts_standard(t, concept, as_of):
@@ -110,7 +121,7 @@ def _type_concepts_standard(t, concept, as_of):
         part = t[table].select(F.col(col).alias("cid"))
         ids = part if ids is None else ids.unionByName(part)
     c = concept.select(F.col("concept_id").alias("cid"), "standard_concept")
-    return ids.join(c, "cid").agg(F.count_if(~F.col("standard_concept").eqNullSafe(F.lit("S"))).alias("violations"))
+    return _counted(ids, "cid").join(c, "cid").agg(_violations(~F.col("standard_concept").eqNullSafe(F.lit("S"))))
 
 
 def overlapping_pairs(df: DataFrame, keys: list[str], start: str, end: str, order_id: str) -> DataFrame:
@@ -142,7 +153,7 @@ def _eras_overlap(t, concept, as_of):
 def _era_person_fk(t, concept, as_of):
     e = t["drug_era"].select("person_id").unionByName(t["condition_era"].select("person_id"))
     p = t["person"].select(F.col("person_id").alias("_k"))
-    return e.join(p, e["person_id"] == p["_k"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    return _counted(e, "person_id").join(p, F.col("person_id") == F.col("_k"), "left_anti").agg(_violations())
 
 
 def _provenance(t, concept, as_of):
@@ -158,9 +169,8 @@ def _year_plausible(t, concept, as_of):
 
 def _gender_valid(t, concept, as_of):
     c = concept.select(F.col("concept_id").alias("_k"))
-    p = t["person"]
-    return p.join(c, p["gender_concept_id"] == c["_k"], "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-
+    genders = _counted(t["person"], "gender_concept_id")
+    return genders.join(c, F.col("gender_concept_id") == F.col("_k"), "left_anti").agg(_violations())
 
 
 CHECKS: list[Check] = [

@@ -98,17 +98,17 @@ def test_condition_era_open_end_is_start(spark):
     assert got == [(5, d(0), d(0)), (5, d(31), d(31))]
 
 
-def test_hot_keys_are_salted_and_merged_the_same(spark):
+def test_many_rows_on_the_same_days_match_brute_force(spark):
     rng = random.Random(11)
     rows = []
-    for i in range(600):
-        s = rng.randint(0, 500)
-        rows.append((f"p{rng.randint(0, 2)}", str(i), 1, d(s), d(s + rng.choice([0, 3, 10, 29, 30, 31, 60]))))
-    df = exposures(spark, rows)
-    plain = D.collapse_intervals(df, ["person_source_value", "ingredient_concept_id"], "start_date", "end_date", 30)
-    salted = D.collapse_intervals(df, ["person_source_value", "ingredient_concept_id"], "start_date", "end_date", 30,
-                                  hot_key_rows=50, salts=7)
-    key = lambda frame: sorted(tuple(r) for r in frame.select("person_source_value", "ingredient_concept_id", "island_start",
-                                                             "island_end", "rows", "covered_days").collect())
-    assert key(salted) == key(plain)
-    assert len(key(plain)) == len(brute_force_eras(rows))
+    for i in range(3000):
+        s = 7 * rng.randint(0, 70)
+        rows.append((f"p{rng.randint(0, 2)}", str(i), 1, d(s), d(s + rng.choice([0, 0, 0, 3, 10]))))
+    rows = [r for r in rows if not 100 < (r[3] - D0).days < 150]
+    assert eras_of(spark, rows) == brute_force_eras(rows)
+
+
+def test_eras_read_their_input_once(spark, tmp_path):
+    exposures(spark, [("a", "1", 1, d(0), d(3))]).write.parquet(str(tmp_path / "rows"))
+    plan = D.drug_era(spark.read.parquet(str(tmp_path / "rows")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
