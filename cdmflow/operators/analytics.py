@@ -90,3 +90,88 @@ def index_date_cohort(conditions: DataFrame, concepts: DataFrame, persons: DataF
         "person_source_value", "index_date", (F.year("index_date") - F.col("year_of_birth")).cast("int").alias("age_at_index"),
         "observation_period_start_date", "observation_period_end_date",
     )
+
+
+def _named(rows: DataFrame, concept: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of ``concept`` by ``concept_id``, null for ids that it lacks."""
+    return rows.join(concept.select("concept_id", *columns), "concept_id", "left")
+
+
+def cohort_characteristics(cohorts: DataFrame, facts: DataFrame, concept: DataFrame, days_before: int = 365) -> DataFrame:
+    """How many members of each cohort have each concept on record in the days up to their entry.
+
+    ``cohorts`` has ``cohort, person_source_value, cohort_start_date``; ``facts``
+    has ``person_source_value, concept_id, start_date``.  Facts are reduced to
+    one row per person, concept and day before they meet the members.
+    """
+    days = facts.where(F.col("concept_id") != 0).select("person_source_value", "concept_id", "start_date").distinct()
+    entry = F.col("cohort_start_date")
+    baseline = cohorts.join(days, "person_source_value").where(F.col("start_date").between(F.date_sub(entry, days_before), entry))
+    found = baseline.groupBy("cohort", "concept_id").agg(F.count_distinct("person_source_value").alias("people"))
+    sizes = cohorts.groupBy("cohort").agg(F.count_distinct("person_source_value").alias("cohort_people"))
+    return _named(found.join(sizes, "cohort"), concept, "concept_name").select(
+        "cohort", F.col("concept_id").cast("long"), "concept_name", "people", "cohort_people",
+        (F.col("people") * 100.0 / F.col("cohort_people")).cast("double").alias("percent"),
+    )
+
+
+def concept_usage(facts: DataFrame, concept: DataFrame, ancestor: DataFrame) -> DataFrame:
+    """Facts and people per concept, for the concept alone and with everything beneath it.
+
+    Facts are counted per concept and person first, so only those counts meet
+    the hierarchy.
+    """
+    per_person = facts.where(F.col("concept_id") != 0).groupBy(F.col("concept_id").cast("long").alias("used"), "person_source_value").agg(
+        F.count(F.lit(1)).alias("n"))
+    own = per_person.groupBy("used").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("persons"))
+    above = ancestor.select(F.col("descendant_concept_id").alias("used"), F.col("ancestor_concept_id").alias("concept_id"))
+    above = above.join(own, "used", "left_semi").union(own.select("used", "used")).distinct()
+    tree = per_person.join(above, "used").groupBy("concept_id", "person_source_value").agg(F.sum("n").alias("n")).groupBy("concept_id").agg(
+        F.sum("n").alias("tree_records"), F.count(F.lit(1)).alias("tree_persons"))
+    counts = tree.join(own.withColumnRenamed("used", "concept_id"), "concept_id", "left").na.fill(0, ["records", "persons"])
+    return _named(counts, concept, "concept_name", "domain_id", "standard_concept").select(
+        "concept_id", "concept_name", "domain_id", "standard_concept", "records", "persons", "tree_records", "tree_persons")
+
+
+def incidence_rates(persons: DataFrame, periods: DataFrame, diagnoses: DataFrame, seeds: list[int], washout_days: int = 365) -> DataFrame:
+    """New diagnoses per 1,000 person-years at risk, by diagnosis, calendar year and gender.
+
+    ``diagnoses`` has ``seed_id, person_source_value, start_date``.  A person is
+    at risk from ``washout_days`` after the start of observation until the first
+    diagnosis or the end of observation, both days included.
+    """
+    first = diagnoses.groupBy("seed_id", "person_source_value").agg(F.min("start_date").alias("diagnosed"))
+    people = persons.select("person_source_value", "gender_concept_id").join(periods, "person_source_value")
+    people = people.withColumn("seed_id", F.explode(F.array(*[F.lit(s).cast("long") for s in seeds])))
+    risk = people.join(first, ["seed_id", "person_source_value"], "left").select(
+        "seed_id", "gender_concept_id", "diagnosed",
+        F.date_add("observation_period_start_date", washout_days).alias("from"),
+        F.least("diagnosed", "observation_period_end_date").alias("to"),
+    ).where(F.col("from") <= F.col("to"))
+    years = risk.withColumn("year", F.explode(F.sequence(F.year("from"), F.year("to"))))
+    first_day = F.greatest("from", F.make_date("year", F.lit(1), F.lit(1)))
+    last_day = F.least("to", F.make_date("year", F.lit(12), F.lit(31)))
+    rates = years.groupBy("seed_id", "year", "gender_concept_id").agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.sum(F.datediff(last_day, first_day) + 1).alias("person_days"),
+        F.count_if(F.col("diagnosed").between(first_day, last_day)).alias("cases"),
+    )
+    return rates.withColumn("rate_per_1000_years", (F.col("cases") * F.lit(365250.0).cast("double") / F.col("person_days")))
+
+
+def treatment_pathways(cohorts: DataFrame, exposures: DataFrame) -> DataFrame:
+    """The ingredients that cohort members start after entry, in order, with how many people share each sequence.
+
+    ``exposures`` has ``person_source_value, ingredient_concept_id, start_date``.
+    An ingredient is new if the person's first exposure to it lies within the
+    cohort period; members who start nothing have the empty pathway.
+    """
+    first = exposures.groupBy("person_source_value", "ingredient_concept_id").agg(F.min("start_date").alias("first_day"))
+    members = cohorts.join(first, "person_source_value", "left")
+    new = F.col("first_day").between(F.col("cohort_start_date"), F.col("cohort_end_date"))
+    steps = members.groupBy("cohort", "person_source_value", "cohort_start_date").agg(
+        F.sort_array(F.collect_list(F.when(new, F.struct("first_day", "ingredient_concept_id")))).alias("steps"))
+    return steps.select(
+        "cohort", F.array_join(F.col("steps.ingredient_concept_id").cast("array<string>"), ">").alias("pathway"),
+        F.datediff(F.get(F.col("steps.first_day"), 0), "cohort_start_date").alias("days"),
+    ).groupBy("cohort", "pathway").agg(F.count(F.lit(1)).alias("people"), F.avg("days").alias("mean_days_to_first"))

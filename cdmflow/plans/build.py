@@ -268,11 +268,12 @@ class CdmBuild:
     def _with_person_id(df: DataFrame) -> DataFrame:
         return df.withColumn("person_id", person_key(F.col("person_source_value")))
 
-    def tables(self, threads: int = 8) -> dict[str, DataFrame]:
+    def tables(self, threads: int = 8, staged: bool = True) -> dict[str, DataFrame]:
         """All 32 research tables.
 
         The shared stages are built first; the table stages depend only on
         them, so they are then built side by side from a small thread pool.
+        Without ``staged``, tables are left to be written by the caller.
         """
         from concurrent.futures import ThreadPoolExecutor
 
@@ -280,7 +281,7 @@ class CdmBuild:
              self.providers, self.care_sites)
         names = list(schemas.CDM)
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            frames = list(pool.map(self.cdm_table, names))
+            frames = list(pool.map(self.cdm_table if staged else self._cdm_table, names))
         return dict(zip(names, frames))
 
     # ---------------------------------------------------------- derived

@@ -11,19 +11,23 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdmflow import schemas
 from cdmflow.operators import analytics as A
 from cdmflow.operators import audit as AU
 from cdmflow.operators import cohorts as C
 from cdmflow.operators import derived as D
+from cdmflow.operators import exports as E
 from cdmflow.operators import linking as L
 from cdmflow.operators import mappers as M
 from cdmflow.operators import quality as Q
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.metadata import cdm_source as _cdm_source
+from cdmflow.plans import versions
 from cdmflow.plans.build import CdmBuild, LINEAGE_TABLES
 from cdmflow.plans.inputs import Inputs
 from cdmflow.plans.stage import is_folder
@@ -95,6 +99,12 @@ def reconcile_export(spark: SparkSession, input_dir: str) -> DataFrame:
     return AU.reconcile_export(i.table("export_manifest"), i.ndjson)
 
 
+def merge_exports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current copy of every resource over all bulk exports, also written as a table that the loader reads."""
+    merged = E.fold_exports(spark, _run_dir(spark, "exports"), Inputs(spark, input_dir).ndjson)
+    return spark.read.parquet(f"{merged}/fhir_ndjson.parquet").drop("line")
+
+
 def ingest_ndjson_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream the NDJSON line table through quarantine into a resources table.
 
@@ -313,7 +323,7 @@ def load_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     i = Inputs(spark, input_dir)
     release = VF.release_tables(i.table("vocab_tsv"))
-    existing = {t: i.table(t) for t in release}
+    existing = {t: i.table(t) for t in schemas.VOCABULARY}
     merged, added = VF.merge_vocabulary(existing, release)
     out = _run_dir(spark, "vocabulary")
     for t, df in merged.items():
@@ -326,6 +336,21 @@ def load_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     return report
 
 
+def install_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build all eight vocabulary tables from a full release, in place of those installed before; rows per table."""
+    release = VF.release_tables(Inputs(spark, input_dir).table("vocab_tsv"), schemas.RELEASE)
+    VF.require_text_codes(release["concept"])
+    version = versions.new_version(versions.output_folder(spark, "vocabulary", input_dir))
+    write_all(release, version)
+    versions.publish(spark, version)
+    rows = [
+        spark.read.parquet(f"{version}/{t}").agg(F.count(F.lit(1)).alias("rows_loaded")) if t in release
+        else spark.range(1).select(F.lit(None).cast("long").alias("rows_loaded"))
+        for t in schemas.RELEASE
+    ]
+    return reduce(DataFrame.unionByName, [r.select(F.lit(t).alias("table_name"), "rows_loaded") for t, r in zip(schemas.RELEASE, rows)])
+
+
 def cdm_source(spark: SparkSession, input_dir: str) -> DataFrame:
     """The one-row metadata table."""
     return _cdm_source(Inputs(spark, input_dir).vocabulary, "Synthetic FHIR exchange", "FHIR", "Data team", dt.date.today())
@@ -544,13 +569,18 @@ def write_all(frames: dict[str, DataFrame], out: str, threads: int = 8) -> dict[
 
 
 def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Full load: write all 32 research tables, rejects, issues and lineage; rows per table."""
+    """Full load: write all 32 research tables, rejects, issues and lineage; rows per table.
+
+    The load takes the place of the last one from the same folder once all of
+    it is written; ``loaded_cdm`` reads the current one.
+    """
     b = _build(spark, input_dir)
-    out = _run_dir(spark, "cdm")
-    frames = dict(b.tables())
+    out = versions.new_version(versions.output_folder(spark, "cdm", input_dir))
+    frames = b.tables(staged=False)
     frames["_rejects"] = b.rejects
     frames["_issues"] = b.issues
     written = write_all(frames, out)
+    versions.publish(spark, out)
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, p in written.items()]
     res = parts[0]
@@ -559,6 +589,14 @@ def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
     return res
 
 
+def loaded_cdm(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The research tables of the newest full load of a folder."""
+    version = versions.current(spark, versions.output_folder(spark, "cdm", input_dir))
+    if version is None:
+        raise FileNotFoundError(f"no full load of {input_dir} yet")
+    return {t: spark.read.schema(s).parquet(f"{version}/{t}") for t, s in schemas.CDM.items()}
+
+
 # ------------------------------------------------------------------ cohorts
 
 
@@ -702,10 +740,11 @@ def inclusion_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return C.inclusion_stats(ev, hits, [r.name for r in rules])
 
 
-def _cohort_table(spark, input_dir) -> tuple[str, DataFrame]:
+def _cohort_table(spark, input_dir, path: str | None = None) -> tuple[str, DataFrame]:
+    """Write the study cohorts to a cohort table, in place of their earlier rows."""
     b = _build(spark, input_dir)
     cond, drugs, persons, periods = _cohort_inputs(b)
-    path = f"{_run_dir(spark, 'cohort')}/cohort"
+    path = path or versions.output_folder(spark, "cohort", input_dir)
     for d in C.STUDY_COHORTS:
         rows = C.generate_cohort(d, _concepts(b, d.seeds[0]), cond, drugs, persons, periods)
         rows = rows.withColumn("subject_id", M.surrogate_key(F.lit("Patient"), F.col("person_source_value")))
@@ -715,7 +754,7 @@ def _cohort_table(spark, input_dir) -> tuple[str, DataFrame]:
 
 def write_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the three cohorts into a cohort table, then replace one with an empty result."""
-    path, table = _cohort_table(spark, input_dir)
+    path, _ = _cohort_table(spark, input_dir, f"{_run_dir(spark, 'cohort')}/cohort")
     empty = spark.createDataFrame([], "cohort_definition_id long, person_source_value string, cohort_start_date date, cohort_end_date date, subject_id long")
     C.write_cohort(empty, path, C.T2DM_ANY.cohort_definition_id)
     return C.read_cohort(spark, path).select(
@@ -757,3 +796,42 @@ def index_date_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
     """Adults at their earliest hypertension diagnosis, observed across a year boundary."""
     b = _build(spark, input_dir)
     return A.index_date_cohort(b.condition_rows, _concepts(b, HYPERTENSION), M.accepted_persons(b.persons), b.observation_period)
+
+
+def _study_cohorts(b: CdmBuild, *definitions: C.CohortDefinition) -> DataFrame:
+    """Members of study cohorts as ``cohort, person_source_value, cohort_start_date, cohort_end_date``."""
+    cond, drugs, persons, periods = _cohort_inputs(b)
+    return reduce(DataFrame.unionByName, [
+        C.generate_cohort(d, _concepts(b, d.seeds[0]), cond, drugs, persons, periods).select(
+            F.lit(f"cohort_{d.name}").alias("cohort"), "person_source_value", "cohort_start_date", "cohort_end_date")
+        for d in definitions
+    ])
+
+
+def cohort_characteristics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the members of each study cohort have on record in the year before entry."""
+    b = _build(spark, input_dir)
+    return A.cohort_characteristics(_study_cohorts(b, *C.STUDY_COHORTS), b.accepted_facts, b.concept)
+
+
+def concept_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each concept occurs in the loaded records, alone and with its descendants."""
+    b = _build(spark, input_dir)
+    return A.concept_usage(b.accepted_facts, b.concept, b.inputs.concept_ancestor)
+
+
+def incidence_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """New diagnoses of hypertension and type 2 diabetes per 1,000 person-years, by year and gender."""
+    b = _build(spark, input_dir)
+    conditions = b.facts_of("Condition").where(F.col("target_table") == "condition_occurrence")
+    seeds = [HYPERTENSION, T2DM]
+    diagnoses = [conditions.join(_concepts(b, s).select("concept_id"), "concept_id", "left_semi").select(
+        F.lit(s).cast("long").alias("seed_id"), "person_source_value", "start_date") for s in seeds]
+    return A.incidence_rates(M.accepted_persons(b.persons), b.observation_period, reduce(DataFrame.unionByName, diagnoses), seeds)
+
+
+def treatment_pathways(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which drugs people start after a diagnosis of hypertension or type 2 diabetes, and in what order."""
+    b = _build(spark, input_dir)
+    exposures = b.ingredient_rollup.where("start_date is not null and end_date is not null")
+    return A.treatment_pathways(_study_cohorts(b, C.HYPERTENSION_ADULTS, C.T2DM_ANY), exposures)

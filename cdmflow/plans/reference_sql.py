@@ -911,3 +911,100 @@ ORACLE_SQL.update({
     "cohort_t2dm_any": COHORT_T2DM_ANY,
     "cohort_hctz_new_users": COHORT_HCTZ_NEW_USERS,
 })
+
+
+_MEMBERS = """SELECT 'cohort_{}' AS cohort, person_source_value, cohort_start_date, cohort_end_date FROM ({})"""
+_CHRONIC_COHORTS = [("hypertension_adults", COHORT_HYPERTENSION_ADULTS), ("t2dm_any", COHORT_T2DM_ANY)]
+_ALL_COHORTS = [*_CHRONIC_COHORTS, ("hctz_new_users", COHORT_HCTZ_NEW_USERS)]
+
+COHORT_CHARACTERISTICS = ROUTED_CTE + f""",
+members AS ({" UNION ALL ".join(_MEMBERS.format(*c) for c in _ALL_COHORTS)})
+SELECT cohort, CAST(r.concept_id AS BIGINT) AS concept_id, any_value(c.concept_name) AS concept_name,
+       count(DISTINCT person_source_value) AS people, any_value(n) AS cohort_people,
+       100.0::DOUBLE * count(DISTINCT person_source_value) / any_value(n) AS percent
+FROM (SELECT *, count(*) OVER (PARTITION BY cohort) AS n FROM members) m
+JOIN routed r ON r.pk = m.person_source_value AND r.concept_id <> 0
+  AND datediff('day', r.start_date, m.cohort_start_date) BETWEEN 0 AND 365
+LEFT JOIN concept c ON c.concept_id = r.concept_id
+GROUP BY cohort, r.concept_id
+"""
+
+CONCEPT_USAGE = ROUTED_CTE + """,
+facts AS (SELECT row_number() OVER () AS fact, pk, concept_id FROM routed WHERE concept_id <> 0),
+beneath AS (
+  SELECT ancestor_concept_id AS concept_id, descendant_concept_id AS used FROM concept_ancestor
+  UNION SELECT concept_id, concept_id FROM facts
+)
+SELECT CAST(b.concept_id AS BIGINT) AS concept_id, any_value(c.concept_name) AS concept_name,
+       any_value(c.domain_id) AS domain_id, any_value(c.standard_concept) AS standard_concept,
+       count(DISTINCT fact) FILTER (b.used = b.concept_id) AS records,
+       count(DISTINCT pk) FILTER (b.used = b.concept_id) AS persons,
+       count(DISTINCT fact) AS tree_records, count(DISTINCT pk) AS tree_persons
+FROM facts f JOIN beneath b ON b.used = f.concept_id LEFT JOIN concept c ON c.concept_id = b.concept_id
+GROUP BY b.concept_id
+"""
+
+# Counts single days at risk.
+INCIDENCE_RATES = ROUTED_CTE + f""",
+periods AS ({OBSERVATION_PERIOD}),
+seeds AS (SELECT unnest([316866, 201826]) AS seed_id),
+sets AS (
+  SELECT seed_id, seed_id AS concept_id FROM seeds
+  UNION SELECT seed_id, d.concept_id FROM seeds JOIN concept_ancestor a ON a.ancestor_concept_id = seed_id
+  JOIN concept d ON d.concept_id = a.descendant_concept_id AND d.invalid_reason IS NULL
+),
+first_diagnosis AS (
+  SELECT seed_id, pk, min(start_date) AS diagnosed FROM routed JOIN sets USING (concept_id)
+  WHERE resource_type = 'Condition' AND target_table = 'condition_occurrence' GROUP BY seed_id, pk
+),
+days AS (
+  SELECT s.seed_id, p.person_source_value AS pk, diagnosed, CAST(unnest(generate_series(
+    CAST(p.observation_period_start_date + 365 AS TIMESTAMP),
+    CAST(least(p.observation_period_end_date, coalesce(diagnosed, p.observation_period_end_date)) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM periods p CROSS JOIN seeds s LEFT JOIN first_diagnosis f ON f.seed_id = s.seed_id AND f.pk = p.person_source_value
+)
+SELECT CAST(seed_id AS BIGINT) AS seed_id, CAST(year(day) AS INTEGER) AS year, g.gender_concept_id, count(DISTINCT pk) AS persons, count(*) AS person_days,
+       count(*) FILTER (day = diagnosed) AS cases,
+       count(*) FILTER (day = diagnosed) * 365250.0::DOUBLE / count(*) AS rate_per_1000_years
+FROM days JOIN ({RESOLVE_GENDER}) g ON g.person_source_value = pk
+GROUP BY seed_id, year(day), g.gender_concept_id
+"""
+
+TREATMENT_PATHWAYS = f"""
+WITH members AS ({" UNION ALL ".join(_MEMBERS.format(*c) for c in _CHRONIC_COHORTS)}),
+started AS (
+  SELECT person_source_value, drug_concept_id, min(drug_era_start_date) AS first_day FROM ({DRUG_ERA}) GROUP BY ALL
+),
+steps AS (
+  SELECT cohort, m.person_source_value, coalesce(string_agg(CAST(drug_concept_id AS VARCHAR), '>' ORDER BY first_day, drug_concept_id), '') AS pathway,
+         datediff('day', any_value(cohort_start_date), min(first_day)) AS days
+  FROM members m LEFT JOIN started s ON s.person_source_value = m.person_source_value
+    AND first_day BETWEEN cohort_start_date AND cohort_end_date
+  GROUP BY cohort, m.person_source_value
+)
+SELECT cohort, pathway, count(*) AS people, avg(days) AS mean_days_to_first FROM steps GROUP BY cohort, pathway
+"""
+
+MERGE_EXPORTS = f"""
+WITH lines AS (
+  SELECT file_name, line_no, resource_type, resource_id,
+         CASE WHEN json_type(json, '$.meta.lastUpdated') = 'VARCHAR' THEN json_extract_string(json, '$.meta.lastUpdated') END AS last_updated,
+         CASE WHEN resource_type IS NULL OR resource_id IS NULL THEN file_name || ':' || line_no END AS own
+  FROM ({READ_NDJSON})
+),
+ranked AS (
+  SELECT *, count(*) OVER same AS copies, row_number() OVER (same ORDER BY CASE
+      WHEN regexp_full_match(last_updated, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9:]{{8}}([.][0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+      THEN TRY_CAST(last_updated AS TIMESTAMPTZ) END DESC NULLS LAST, file_name, line_no) AS place
+  FROM lines WINDOW same AS (PARTITION BY resource_type, resource_id, own)
+)
+SELECT file_name, line_no, resource_type, resource_id, last_updated, copies FROM ranked WHERE place = 1
+"""
+
+ORACLE_SQL.update({
+    "cohort_characteristics": COHORT_CHARACTERISTICS,
+    "concept_usage": CONCEPT_USAGE,
+    "incidence_rates": INCIDENCE_RATES,
+    "treatment_pathways": TREATMENT_PATHWAYS,
+    "merge_exports": MERGE_EXPORTS,
+})

@@ -42,6 +42,16 @@ VOCABULARY_SPEC = {
 }
 VOCABULARY = {k: _schema(v) for k, v in VOCABULARY_SPEC.items()}
 
+# Tables that a full vocabulary release has beside those.
+RELEASE_SPEC = {
+    "domain": "domain_id string!, domain_name string!, domain_concept_id long!",
+    "concept_class": "concept_class_id string!, concept_class_name string!, concept_class_concept_id long!",
+    "relationship": "relationship_id string!, relationship_name string!, is_hierarchical string!, "
+    "defines_ancestry string!, reverse_relationship_id string!, relationship_concept_id long!",
+    "concept_synonym": "concept_id long!, concept_synonym_name string!, language_concept_id long!",
+}
+RELEASE = VOCABULARY | {k: _schema(v) for k, v in RELEASE_SPEC.items()}
+
 # Merge keys of an insert-only vocabulary top-up.
 VOCABULARY_KEYS = {
     "concept": ["concept_id"],

@@ -29,14 +29,14 @@ def _table_of(file_name):
     return F.when(file_name.endswith(".csv"), F.lower(base))
 
 
-def release_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """Typed DataFrames of the release's vocabulary tables.
+def release_tables(lines: DataFrame, tables: dict[str, T.StructType] = schemas.VOCABULARY) -> dict[str, DataFrame]:
+    """Typed DataFrames of those of ``tables`` that the release has.
 
     Header lines are tiny (one per file) and are read on the driver to learn
     each file's column order; the data lines stay distributed.
     """
     tagged = lines.withColumn("table_name", _table_of(F.col("file_name"))).where(
-        F.col("table_name").isin(*schemas.VOCABULARY)
+        F.col("table_name").isin(*tables)
     )
     headers = tagged.where(F.col("line_no") == 1).select("table_name", "file_name", "line").collect()
     found = {h["table_name"].upper() for h in headers}
@@ -50,7 +50,7 @@ def release_tables(lines: DataFrame) -> dict[str, DataFrame]:
         rows = tagged.where((F.col("file_name") == h["file_name"]) & (F.col("line_no") > 1) & (F.col("line") != ""))
         fields = F.split(F.col("line"), "\t", -1)
         cols = []
-        for f in schemas.VOCABULARY[table].fields:
+        for f in tables[table].fields:
             if f.name in names:
                 raw = F.nullif(F.get(fields, names.index(f.name)), F.lit(""))
             else:
@@ -62,19 +62,25 @@ def release_tables(lines: DataFrame) -> dict[str, DataFrame]:
             cols.append(val.alias(f.name))
         typed = rows.select(*cols)
         out[table] = typed if table not in out else out[table].unionByName(typed)
-    if out["concept"].schema["concept_code"].dataType != T.StringType():
-        raise TypeError("concept_code must be text")
     return out
 
 
+def require_text_codes(concept: DataFrame) -> None:
+    """Fail if codes are not text: as numbers, they have lost their leading zeros."""
+    if concept.schema["concept_code"].dataType != T.StringType():
+        raise TypeError("concept_code must be text")
+
+
 def merge_vocabulary(existing: dict[str, DataFrame], release: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Insert-only top-up: rows whose key already exists are skipped.
 
-    Returns ``(merged, added)`` per table.  Existing rows are never changed;
-    repeats inside the release are all inserted; merging the same release
-    again adds nothing.
+    Returns ``(merged, added)`` per table; ``merged`` has all existing tables,
+    ``added`` those of the release.  Existing rows are never changed; repeats
+    inside the release are all inserted; merging the same release again adds
+    nothing.
     """
-    merged, added = {}, {}
+    require_text_codes(existing["concept"])
+    merged, added = dict(existing), {}
     for table, new_rows in release.items():
         keys = schemas.VOCABULARY_KEYS[table]
         target = existing[table]

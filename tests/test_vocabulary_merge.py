@@ -3,6 +3,7 @@ import datetime as dt
 
 import pytest
 
+from cdmflow import schemas
 from cdmflow.sources import vocabulary_files as VF
 from conftest import concepts
 
@@ -31,6 +32,8 @@ def test_merge_is_insert_only_and_idempotent(spark):
     assert c[1].concept_name == "c1"  # existing row unchanged
     new = [r for r in merged["concept"].collect() if r.concept_id == 5][0]
     assert new.concept_code == "007" and new.valid_start_date == dt.date(2020, 1, 2) and new.invalid_reason is None
+    with pytest.raises(TypeError):
+        VF.require_text_codes(merged["concept"].withColumn("concept_code", merged["concept"].concept_code.cast("long")))
     merged_local = {t: spark.createDataFrame(df.collect(), df.schema) for t, df in merged.items()}
     _, again = VF.merge_vocabulary(merged_local, rel)
     assert {t: df.count() for t, df in again.items()} == {"concept": 0, "concept_relationship": 0}
@@ -39,3 +42,9 @@ def test_merge_is_insert_only_and_idempotent(spark):
 def test_missing_required_file_fails(spark):
     with pytest.raises(FileNotFoundError):
         VF.release_tables(release(spark, with_relationship=False))
+
+
+def test_full_release_keeps_repeats_and_optional_tables(spark):
+    domains = spark.createDataFrame([("rel/DOMAIN.csv", 1, "domain_id\tdomain_name\tdomain_concept_id"), ("rel/DOMAIN.csv", 2, "Drug\tDrug\t13")], "file_name string, line_no long, line string")
+    tables = VF.release_tables(release(spark).union(domains), schemas.RELEASE)
+    assert {t: df.count() for t, df in tables.items()} == {"concept": 3, "concept_relationship": 1, "domain": 1}
