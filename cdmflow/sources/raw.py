@@ -127,43 +127,50 @@ def split_entries(body: Column) -> Column:
 
 
 def classify_documents(files: DataFrame) -> DataFrame:
-    """Each .json file's parsed body ``doc``, or for a Bundle too long for that its ``entries`` as text."""
-    docs = spread(_json_files(files)).select("file_name", "body", J.parse_document(F.col("body")).alias("doc"))
-    large = F.col("doc").isNull() & (F.octet_length("body") > VARIANT_BYTES - 1024)
-    return docs.select("file_name", "doc", F.when(large, split_entries(F.col("body"))).alias("entries"))
+    """Every resource of each .json file, and a row for whatever can't be read, from one parse of the file.
+
+    Columns: file_name, position, status, resource (VARIANT).  A Bundle gives
+    one row per ``entry`` element holding an object under ``resource``
+    (position = entry index); entries without one give nothing.  Any other
+    document gives one row at position 0.  ``status`` is ``resource``,
+    ``malformed_file`` for a body that isn't valid JSON, or
+    ``resource_too_large``, once for each resource too large to parse on its own.
+    """
+    J.allow_repeated_keys(files.sparkSession)
+    # As for lines, the generator keeps later filters from repeating the parse.
+    docs = spread(_json_files(files)).select("file_name", "body", F.explode(F.array(J.parse_document(F.col("body")))).alias("doc"))
+    doc = F.col("doc")
+    large = doc.isNull() & (F.octet_length("body") > VARIANT_BYTES - 1024)
+    docs = docs.select("file_name", "doc", F.when(large, split_entries(F.col("body"))).alias("entries"))
+
+    def item(position: Column, resource: Column, status: Column = F.lit("resource")) -> Column:
+        return F.struct(position.cast("int").alias("position"), status.alias("status"), resource.alias("resource"))
+
+    def text_item(entry: Column, position: Column) -> Column:
+        too_large = F.octet_length(entry) > VARIANT_BYTES - 1024
+        return item(position, J.parse_object(entry), F.when(too_large, F.lit("resource_too_large")).otherwise(F.lit("resource")))
+
+    is_bundle = J.is_object(doc) & F.coalesce(J.text(doc, "$.resourceType") == "Bundle", F.lit(False))
+    items = (
+        F.when(F.col("entries").isNotNull(), F.transform("entries", text_item))
+        .when(doc.isNull(), F.array(item(F.lit(None), doc, F.lit("malformed_file"))))
+        .when(is_bundle, F.transform(J.array(doc, "$.entry"), lambda e, i: item(i, J.field(e, "$.resource"))))
+        .otherwise(F.array(item(F.lit(0), doc)))
+    )
+    in_bundle = F.col("entries").isNotNull() | is_bundle
+    rows = docs.select("file_name", in_bundle.alias("in_bundle"), F.explode(items).alias("item")).select("file_name", "in_bundle", "item.*")
+    return rows.where((F.col("status") != "resource") | ~F.col("in_bundle") | J.is_object(F.col("resource"))).drop("in_bundle")
 
 
 def read_bundles(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Resources of whole JSON documents.
-
-    A Bundle gives one row per ``entry`` element holding an object under
-    ``resource`` (position = entry index); entries without one give nothing.
-    Any other parsed document gives one row at position 0.  Columns:
-    file_name, position, resource_type, resource_id, resource (VARIANT).
-    """
-    J.allow_repeated_keys(spark)
-    docs = classify_documents(files).where("doc is not null or entries is not null")
-    doc = F.col("doc")
-    is_bundle = F.col("entries").isNotNull() | J.is_object(doc) & F.coalesce(J.text(doc, "$.resourceType") == "Bundle", F.lit(False))
-    items = F.when(F.col("entries").isNotNull(), F.transform("entries", J.parse_object)).when(
-        is_bundle, F.transform(J.array(doc, "$.entry"), lambda e: J.field(e, "$.resource"))
-    ).otherwise(F.array(doc))
-    exploded = docs.select("file_name", is_bundle.alias("is_bundle"), F.posexplode(items).alias("position", "resource"))
-    kept = exploded.where(~F.col("is_bundle") | J.is_object(F.col("resource")))
-    return _with_identity(kept.select("file_name", F.col("position").cast("int").alias("position"), "resource"))
+    """Resources of whole JSON documents: file_name, position, resource_type, resource_id, resource (VARIANT)."""
+    return _with_identity(classify_documents(files).where(F.col("status") == "resource"))
 
 
 def bundle_rejects(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """.json files whose body is not valid JSON: file_name, line_no null, reason.
-
-    A resource that is too large to parse even on its own gives its file the
-    reason ``resource_too_large``, once for each.
-    """
-    J.allow_repeated_keys(spark)
-    docs = classify_documents(files).where(F.col("doc").isNull())
-    too_large = F.filter("entries", lambda e: F.octet_length(e) > VARIANT_BYTES - 1024)
-    reasons = F.when(F.col("entries").isNull(), F.array(F.lit("malformed_file"))).otherwise(F.transform(too_large, lambda e: F.lit("resource_too_large")))
-    return docs.select("file_name", F.lit(None).cast("long").alias("line_no"), F.explode(reasons).alias("reason"))
+    """What can't be read in .json files: file_name, line_no null, reason."""
+    bad = classify_documents(files).where(F.col("status") != "resource")
+    return bad.select("file_name", F.lit(None).cast("long").alias("line_no"), F.col("status").alias("reason"))
 
 
 PARSED_COLUMNS = ["file_name", "position", "line_no", "status", "resource_type", "resource_id", "resource"]
@@ -186,16 +193,14 @@ def parsed_inputs(spark: SparkSession, lines: DataFrame, files: DataFrame) -> Da
         J.text(F.col("resource"), "$.id").alias("resource_id"),
         "resource",
     )
-    docs = read_bundles(spark, files).select(
-        "file_name", "position", F.lit(None).cast("long").alias("line_no"), F.lit("resource").alias("status"),
-        "resource_type", "resource_id", "resource",
-    )
-    bad = bundle_rejects(spark, files).select(
-        "file_name", F.lit(None).cast("int").alias("position"), "line_no", F.col("reason").alias("status"),
-        F.lit(None).cast("string").alias("resource_type"), F.lit(None).cast("string").alias("resource_id"),
-        F.lit(None).cast("variant").alias("resource"),
+    readable = F.col("status") == "resource"
+    docs = classify_documents(files).select(
+        "file_name", F.when(readable, F.col("position")).alias("position"), F.lit(None).cast("long").alias("line_no"), "status",
+        J.text(F.col("resource"), "$.resourceType").alias("resource_type"),
+        J.text(F.col("resource"), "$.id").alias("resource_id"),
+        "resource",
     )
-    return nd.unionByName(docs).unionByName(bad)
+    return nd.unionByName(docs)
 
 
 def corpus(spark: SparkSession, lines: DataFrame, files: DataFrame) -> DataFrame:
