@@ -19,8 +19,10 @@ TOKEN = re.compile(
 #: Tags inside a block of text; all others begin a new block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Tags of running text count as one kind of leaf, so a heading is judged with its paragraphs.
+#: Tags of running text, so a heading is judged with its paragraphs.
 FLOW = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 p pre".split())
+#: Lists and tables, which count as running text unless they mostly hold links.
+LISTS = set("caption dl figcaption figure li ol table tbody td tfoot th thead tr ul".split())
 #: An open paragraph ends where one of these begins.
 ENDS_P = FLOW | set("address article aside details div fieldset figure footer form header hr main menu nav ol section table ul".split())
 #: Tags, and words in class, id or role, of what surrounds an article.
@@ -35,6 +37,21 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SMOOTH, SHARE = (0.1, 0.8, 0.1), 0.2
 
 
+def _path(stack: list[tuple[str, str, bool]], links: bool) -> str:
+    """Where a block stands, with one kind of leaf for all running text of an element.
+
+    Lists of ``links`` keep the whole path. Inside an article, divisions
+    without a name are mere layout and don't count.
+    """
+    end = len(stack)
+    while end and (stack[end - 1][0] in FLOW or not links and stack[end - 1][0] in LISTS):
+        end -= 1
+    tags = [s[0] for s in stack[:end]]
+    within = next((k for k, t in enumerate(tags) if t in ("article", "main")), end)
+    names = [name for k, (_, name, _) in enumerate(stack[:end]) if k < within or name not in ("div", "section")]
+    return "/".join([*names, "text"])
+
+
 def blocks(html: str) -> list[tuple[str, str, int]]:
     """The page's blocks in order: tag path, decoded text with single spaces, and characters outside links.
 
@@ -49,7 +66,8 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal text, linked
         joined = " ".join(unescape("".join(text)).split())
         if joined and not (stack and stack[-1][2]):
-            found.append(("/".join(s[1] for s in stack), joined, max(0, len(joined) - linked)))
+            free = max(0, len(joined) - linked)
+            found.append((_path(stack, 2 * free < len(joined)), joined, free))
         text, linked = [], 0
 
     for m in TOKEN.finditer(html):
@@ -79,7 +97,7 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             names = set(WORDS.findall(" ".join("".join(n) for n in NAMES.findall(m[4])).lower())) if m[4] else set()
             within = any(t in ("article", "main") for t in open_tags)
             out = bool(stack and stack[-1][2]) or tag in ASIDE_TAGS or tag == "header" and not within or tag not in ("html", "body", "article", "main") and not names.isdisjoint(ASIDE)
-            stack.append((tag, "text" if tag in FLOW else ".".join([tag, *sorted(names)]), out))
+            stack.append((tag, ".".join([tag, *sorted(names)]), out))
     text.append(html[at:])
     flush()
     return found

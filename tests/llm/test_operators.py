@@ -154,6 +154,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [html_text.main_text(x) for x in (None, "", "<p", "plain text.", "<!-- <p>x</p>")] == ["", "", "<p", "plain text.", ""]
 
 
+def test_main_text_keeps_short_parts_of_the_article():
+    long = "A long paragraph, with several marks, that sets the score. " * 8
+    article = f"<h2>Head</h2><p>{long}</p><ul><li>One</li><li>Two</li></ul><div><p>Short</p></div><blockquote><p>Said</p></blockquote><table><tr><td>7</td></tr></table>"
+    links = "<ul><li><a href=1>More of this</a></li><li><a href=2>And of that</a></li></ul>"
+    for start, end in (("<article>", "</article>"), ('<div class="story">', "</div>")):
+        got = html_text.main_text(f"<body>{links}{start}{article}{end}{links}</body>").split("\n")
+        kept = ["Head", long.strip(), "One", "Two", "Short", "Said", "7"]
+        assert got == kept if start == "<article>" else set(got) >= set(kept) - {"Short"}
+        assert "More of this" not in got
+
+
 def test_urls(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/fr/")]
     urls = ["http://A.Example.ORG/es/1?x#y", "https://example.org/en", "x://org", "http://borg/", "no scheme", None, "", "http://m.com/fr/2", "a://b://c.org/"]
