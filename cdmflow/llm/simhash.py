@@ -122,21 +122,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return (id, fingerprint, component_id) for every row of ``docs``.
+    """Return (id, fingerprint, component_id, text_hash) for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links between
     fingerprints that differ in at most ``max_bits`` bits. Null and empty texts
     have fingerprint 0 and link like any other. Repeated rows stay, each with
     the same component. A row without an id belongs to its group but never
-    names it. Other columns are ignored. The search is exact: no close pair is
+    names it. ``text_hash`` tells rows with the same id apart; it is Spark's
+    ``xxhash64`` of the text. Other columns are ignored. The search is exact: no close pair is
     missed, and copies are reduced to one row a fingerprint before it.
     """
-    prints = stage(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")), "fingerprints")
+    prints = stage(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(F.col(text_col), shingle).alias("fp"), F.xxhash64(text_col).alias("text_hash")), "fingerprints")
     groups = stage(prints.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("n")), "groups")
     linked = connected_components(link_fingerprints(groups.where("first is not null").select(F.col("first").alias("id"), "fp"), max_bits))
     # Only copies and linked groups need a look-up; any other row is its own component.
     named = groups.join(linked, same("first", "node"), "left").where("n > 1 or component is not null")
     named = stage(named.select(F.col("fp").alias("of"), F.coalesce("component", "first").alias("component")), "named")
     return prints.join(named, same("fp", "of"), "left").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.coalesce("component", "id").alias("component_id")
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.coalesce("component", "id").alias("component_id"), "text_hash"
     )

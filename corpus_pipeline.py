@@ -21,18 +21,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(ftrl.score(F.col("text"), model) < jobs.TOXICITY)
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that aren't in ``found`` (doc_id, text_hash); ids may be missing or repeated."""
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
+    return docs.alias("d").join(stage(found.distinct(), "dropped").alias("f"), same, "left_anti")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat this id stay with it. A document without an id goes if its group has one with an id.
+    """
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    extra = stage(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(extra, "doc_id", "left_anti")
+    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = winnowing.find_passages(docs, table(spark, sf_dir, "benchmark"), span=10)
-    hit = stage(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti")
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+    found = winnowing.find_passages(texts, table(spark, sf_dir, "benchmark"), span=10, id_col="doc")
+    return without(docs, found.where("n_hit > 0").select("doc.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
