@@ -118,7 +118,7 @@ def missing_references(corpus: DataFrame) -> DataFrame:
     target = F.when(cut.startswith("http"), last_two).otherwise(cut)
     wanted = cand.select(target.alias("target")).withColumn("target_type", F.substring_index("target", "/", 1))
     wanted = wanted.where(F.col("target_type").isin(*WANTED_TYPES)).distinct()
-    present = corpus.where(F.col("resource_id").isNotNull()).select(
+    present = corpus.where(F.col("resource_id").isNotNull() & F.col("resource_type").isin(*WANTED_TYPES)).select(
         F.concat_ws("/", "resource_type", "resource_id").alias("target")
     ).where(F.col("target").isNotNull())
     return wanted.join(present, "target", "left_anti").select("target", "target_type")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -414,6 +415,17 @@ def default_rules(spark: SparkSession, tables: dict[str, DataFrame], earliest_da
     return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
+def repeated_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many ids each table gives to more than one row: cdm_table, repeated.
+
+    Row ids are 63-bit hashes, so two rows of a very large table can meet in
+    one.  All tables are counted in one pass.
+    """
+    ids = [tables[t].select(F.lit(t).alias("cdm_table"), F.col(k).cast("long").alias("id")) for t, k in PRIMARY_KEYS.items() if t in tables]
+    every = reduce(DataFrame.unionByName, ids).groupBy("cdm_table", "id").count()
+    return every.groupBy("cdm_table").agg(F.count_if(F.col("count") > 1).alias("repeated"))
+
+
 def override_thresholds(rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Rewrite matching rules with new thresholds or parameters and keep the reason.
 

@@ -525,7 +525,7 @@ class FailedAudit(RuntimeError):
 
 
 def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
-    """Checks, unmapped rates, rejects and issues in one written report, with the run status.
+    """Checks, repeated row ids, unmapped rates, rejects and issues in one written report, with the run status.
 
     With ``strict`` any violation raises ``FailedAudit`` once the report is
     written, so that a pipeline stops there.
@@ -534,6 +534,8 @@ def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> Dat
     t = b.tables()
     checks = Q.quality_checks(t, b.concept, b.as_of).select(
         F.lit("check").alias("section"), F.col("check_name").alias("item"), F.col("violations").cast("double").alias("value"))
+    ids = Q.repeated_ids(t).select(F.lit("check"), F.concat("cdm_table", F.lit("_ids_are_unique")), F.col("repeated").cast("double"))
+    checks = checks.union(ids)
     rates = Q.unmapped_rates(t).select(F.lit("unmapped_percent").alias("section"), F.col("field").alias("item"), F.col("percent").alias("value"))
     rej = b.rejects.groupBy("reason").count().select(F.lit("rejects").alias("section"), F.col("reason").alias("item"), F.col("count").cast("double").alias("value"))
     iss = b.issues.groupBy("issue_code").count().select(F.lit("issues").alias("section"), F.col("issue_code").alias("item"), F.col("count").cast("double").alias("value"))

@@ -21,21 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 import cdmflow
 from cdmflow.session import shared_dir
 
-# Largest row count of a staged lookup frame that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a (staged) frame only when its counted size is under ``max_rows``.
-
-    Counting a staged Parquet frame reads only file footers.  Above the bound
-    the frame is returned as is and the join stays a shuffle join (with
-    adaptive skew splitting).
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,7 @@ index for Bundles (0 for a bare document).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
@@ -24,20 +24,26 @@ CORPUS_COLUMNS = ["file_name", "position", "resource_type", "resource_id", "reso
 def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*.ndjson") -> DataFrame:
     """NDJSON files of a folder as ``file_name, line_no, line``.
 
-    ``file_name`` is the path relative to ``folder``.  Line numbers come from
-    ``posexplode`` over each file's text, so they are exact; a file is one task,
-    which matches how bulk exports are split (many moderate files).
+    ``file_name`` is the path relative to ``folder``.  Files of any size are
+    read in splits.  A first pass counts the lines of each split; a line's
+    number is its place in the split plus the lines of the file's earlier
+    splits.  A byte order mark at the start of a file is not part of its first
+    line.
     """
     base = folder.rstrip("/") + "/"
-    files = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    rel = F.regexp_replace(F.col("path"), "^(file:(//)?)?" + _regex_escape(base), "")
+    return lines.join(splits, ["path", "block"]).select(
+        rel.alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
     )
-    rel = F.regexp_replace(F.col("path"), "^(file:)?" + _regex_escape(base), "")
-    return files.select(
-        rel.alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"),
-    ).select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
 
 
 def documents_from_files(spark: SparkSession, folder: str) -> DataFrame:

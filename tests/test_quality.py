@@ -102,3 +102,32 @@ def test_threshold_override_moves_date_floor(spark):
     assert after[low].status == "pass" and after[low].reason == "older records are real"
     summary = Q.quality_summary(Q.threshold_checks(rules2, t, c, dt.date(2025, 1, 1)))["overall"].first()
     assert summary.passed + summary.failed + summary.errored == summary.total
+
+
+def test_every_threshold_check_type_counts_violations(spark):
+    t = base_tables(spark)
+    t["condition_occurrence"] = t["condition_occurrence"].union(t["condition_occurrence"].where("condition_occurrence_id = 1"))
+    t["person"] = t["person"].union(table(spark, "person", [{"person_id": 4, "gender_concept_id": 0, "year_of_birth": 2030, "race_concept_id": 0, "ethnicity_concept_id": 0,
+                                                             "birth_datetime": dt.datetime(2030, 1, 1)}]))
+    t["person"] = t["person"].withColumn("race_concept_id", F.expr("if(person_id = 4, null, race_concept_id)"))
+    c = concepts(spark, [(8507, "Gender", "Gender", "Gender", "S", "M"), (8532, "Gender", "Gender", "Gender", None, "F"),
+                         (100, "Condition", "SNOMED", "x", "S", "100"), (300, "Observation", "SNOMED", "x", None, "300")])
+    rules = Q.default_rules(spark, t, earliest_date="1995-01-01")
+    got = {r.check_name: (r.violating, r.total) for r in Q.threshold_checks(rules, t, c, dt.date(2025, 1, 1)).collect()}
+    expected = {
+        "isRequired.person.race_concept_id": (1, 3),
+        "isPrimaryKey.condition_occurrence.condition_occurrence_id": (2, 3),
+        "isForeignKey.condition_occurrence.person_id": (1, 3),
+        "fkDomain.condition_occurrence.condition_concept_id": (1, 3),
+        "isStandardValidConcept.person.gender_concept_id": (1, 2),
+        "standardConceptRecordCompleteness.person.gender_concept_id": (1, 3),
+        "plausibleValueLow.person.birth_datetime": (1, 2),
+        "plausibleValueHigh.person.birth_datetime": (1, 2),
+        "plausibleStartBeforeEnd.condition_occurrence.condition_end_date": (2, 2),
+        "measurePersonCompleteness.condition_occurrence": (2, 3),
+    }
+    assert {k: got[k] for k in expected} == expected
+    assert got["plausibleAfterBirth.all"][0] == 0
+    assert {r.check_type for r in rules.collect()} == {k.split(".")[0] for k in expected} | {"plausibleAfterBirth"}
+    repeated = {r.cdm_table: r.repeated for r in Q.repeated_ids(t).collect()}
+    assert repeated == {"condition_occurrence": 1, "person": 0, "observation_period": 0, "drug_era": 0}

@@ -72,3 +72,20 @@ def test_select_resources_and_publish_views(spark, data_dir):
     names = publish_vocabulary(i)
     assert "concept" in names
     assert spark.sql("SELECT count(*) FROM concept").first()[0] == i.concept.count()
+
+
+def test_files_are_read_in_splits_with_exact_line_numbers(spark, tmp_path):
+    files = {"x/a.ndjson": [f"a{i}" * (i % 40) for i in range(3000)], "x/y/b.ndjson": ["b0", "", "b2"], "c.ndjson": ["c0\r", "c1"]}
+    for name, lines in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(lines).encode())
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = raw.lines_from_files(spark, str(tmp_path))
+        got = {(r.file_name, r.line_no): r.line for r in read.collect()}
+        assert read.count() == len(got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert got == {(name, i): line.rstrip("\r") for name, lines in files.items() for i, line in enumerate(lines, 1)}
