@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmflow.llm.shared import same, stage
+from cdmflow.llm import shared
+from cdmflow.llm.shared import same
 
-#: Words with at least this share of all tokens are symbols of the tree, so there are at most 2**19 of them.
-SYMBOL_SHARE = 2.0**-19
-#: Least share of a word that can stand in a context, and of one that a context can predict.
-CONTEXT_SHARE, NEXT_SHARE = 2.0**-11, 2.0**-13
-#: Least share of a sequence that gets a probability of its own.
-SEQUENCE_SHARE, SEQUENCE_COUNT = 2.0**-20, 5
+#: Least count of a sequence that gets a probability of its own.
+SEQUENCE_COUNT = 5
 #: How far a sequence must diverge from what the shorter context predicts, in nats.
 DIVERGENCE = 10.0
-BITS = 20
-#: Words that a task counts before it passes the counts on.
-HELD = 500_000
+#: Words and sequences with at least this share of all tokens are looked up in the task, rarer ones by a join.
+FREQUENT = 2.0**-19
+#: Codes are marked in a table of 2**MARK_BITS bits; when it fills up, more of them are looked up in vain.
+MARK_BITS = 27
+#: Words whose codes a task remembers, and sequences that it counts before it passes the counts on.
+HELD, COUNTED = 500_000, 4_000_000
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write and read back ``df``; its shuffle files, large for counts of sequences, go once it is written."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return shared.stage(df, name)
+    finally:
+        conf.set(key, before)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -32,62 +43,123 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
 
 
+class _Codes(dict):
+    """64-bit codes of words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD:
+            self.clear()
+        self[word] = code = xxhash.xxh64_intdigest(word)
+        return code
+
+
+END = np.uint64(xxhash.xxh64_intdigest(b""))
+
+
+def _coded(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the codes of all their words in a row, and the number of words of each text."""
+    code = _Codes().__getitem__
+    for batch in batches:
+        for k in range(0, batch.num_rows, 1024):
+            part, found = batch.slice(k, 1024), []
+            for text in part.column(column):
+                words = tokens(text.as_py())
+                found.append(np.fromiter(map(code, words), np.uint64, len(words)))
+            yield part, np.concatenate(found), np.array([len(f) for f in found])
+
+
+def _joined(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Code of a sequence from those of the same sequence without its last and without its first word."""
+    x = context * np.uint64(0x9E3779B97F4A7C15) + last
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = codes >> np.uint64(64 - MARK_BITS)
+    return (marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _mark(codes: DataFrame) -> np.ndarray:
+    """A bit for each code; a code without its bit isn't in the table."""
+    at = codes.select(F.shiftrightunsigned("code", 64 - MARK_BITS).alias("at"))
+    bits = at.groupBy(F.shiftright("at", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    marks[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: Counter = Counter()
+    held, size = [], 0
 
     def out():
-        return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
+        code, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n.astype(np.int64))], ["code", "n"])
 
-    for batch in batches:
-        for text in batch.column(0):
-            held.update(tokens(text.as_py()))
-            if len(held) > HELD:
+    for _, codes, _ in _coded(batches):
+        held.append(codes)
+        size += len(codes)
+        if size > COUNTED:
+            yield out()
+            held, size = [], 0
+    if size:
+        yield out()
+
+
+def _count_sequences(length: int, marks: np.ndarray):
+    """Count sequences of ``length`` words; those without their first or last word must be marked."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def out():
+            context, last = (np.concatenate(side) for side in zip(*held))
+            _, at, n = np.unique(_joined(context, last), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n.astype(np.int64))], ["context", "last", "n"])
+
+        for _, codes, _ in _coded(batches):
+            inner = codes != END
+            use = np.ones(len(codes), bool)
+            for k in range(1, length):
+                if k > 1:
+                    codes = _joined(codes[:-1], codes[1:])
+                use = inner[: len(use) - 1] & use[1:]
+            known = _marked(marks, codes)
+            use &= known[:-1] & known[1:]
+            held.append((codes[:-1][use], codes[1:][use]))
+            size += int(use.sum())
+            if size > COUNTED:
                 yield out()
-                held.clear()
-    yield out()
+                held, size = [], 0
+        if size:
+            yield out()
+
+    return count
+
+
+def _with_code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "last"))
+        yield pa.RecordBatch.from_arrays([pa.array(_joined(context, last).view(np.int64)), *batch.columns], ["code", *batch.schema.names])
 
 
 @dataclass
 class Tree:
-    """Frequent words by falling count, and for each depth the contexts and sequences that were kept.
+    """What tasks hold of the tree: its size, and the frequent words and sequences, sorted by code.
 
-    Word k has symbol k + 1; symbol 0 stands for rarer words. A context has the
-    log10 factor for what it doesn't predict itself, a sequence (context and
-    next word) how much its log10 probability exceeds the word's own.
+    ``contexts`` has for each length from one word on the frequent sequences
+    and what each adds to a text's log10 probability wherever it occurs. A
+    single word adds its factor as a context: the probability that the words
+    it predicts itself leave to others. A longer sequence adds how much its last
+    word is likelier than after the shorter context, and its own factor.
     """
 
-    words: list[bytes]
-    counts: np.ndarray
     total: int
     distinct: int
     discount: float
+    words: tuple[np.ndarray, np.ndarray]
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    sequences: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def root(self) -> np.ndarray:
-        return np.append(0.0, np.log10((self.counts - self.discount) / max(self.total, 1)))
-
-    def base(self) -> np.ndarray:
-        return np.append(0.0, np.log10((self.counts + 1) / (self.total + self.distinct + 1)))
-
-    def gain(self, before: list[np.ndarray], word: np.ndarray) -> np.ndarray:
-        """What the words ``before`` (the nearest first) add to the log10 probability of each word.
-
-        The longest context in the tree decides. Where it has no probability of
-        its own for the word, the next shorter one does, times its factor.
-        """
-        total, live, context = np.zeros(len(word)), np.arange(len(word)), np.zeros(len(word), np.int64)
-        for level, (contexts, sequences) in enumerate(zip(self.contexts, self.sequences)):
-            if level == len(before):
-                break
-            context[live] |= before[level][live] << (BITS * level)
-            at, kept = _find(contexts[0], context[live])
-            kept &= before[level][live] > 0
-            live, at = live[kept], at[kept]
-            own, has = _find(sequences[0], (context[live] << BITS) | word[live])
-            total[live] += contexts[1][at]
-            total[live[has]] = sequences[1][own[has]]
-        return total
+    marks: np.ndarray | None = None
 
 
 def _find(codes: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,136 +170,122 @@ def _find(codes: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, codes[at] == sought
 
 
-def _before(ids: np.ndarray, depth: int) -> list[np.ndarray]:
-    return [np.concatenate([np.zeros(k, np.int64), ids[:-k]])[: len(ids)] for k in range(1, depth + 1)]
-
-
-def _count_sequences(tree: Tree, level: int):
-    """Count words after contexts of ``level + 1`` frequent words whose shorter context is in the tree."""
-    in_context = int((tree.counts >= tree.total * CONTEXT_SHARE).sum())
-    as_next = int((tree.counts >= tree.total * NEXT_SHARE).sum())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol = {w: k for k, w in enumerate(tree.words[:as_next], 1)}
-        held, size = [], 0
-
-        def out():
-            code, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(code), pa.array(n.astype(np.int64))], ["code", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                ids = np.fromiter(map(symbol.get, words, repeat(0)), np.int64, len(words))
-                before = _before(ids, level + 1)
-                use = ids > 0
-                for b in before:
-                    use &= (b > 0) & (b <= in_context)
-                code = sum((b[use] << (BITS * k) for k, b in enumerate(before)), np.zeros(use.sum(), np.int64))
-                if level:
-                    short = code & ((1 << (BITS * level)) - 1)
-                    kept = _find(tree.contexts[level - 1][0], short)[1]
-                    code, after = code[kept], ids[use][kept]
-                else:
-                    after = ids[use]
-                held.append((code << BITS) | after)
-                size += len(code)
-                if size > 8 * HELD:
-                    yield out()
-                    held, size = [], 0
-        if size:
-            yield out()
+def _sorted(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    found = rows.select("code", value).toArrow()
+    code = found["code"].to_numpy().view(np.uint64)
+    order = np.argsort(code)
+    return code[order], found[value].to_numpy()[order]
 
-    return count
 
+def _grow(shorter: DataFrame, counted: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+    """Judge ``counted`` sequences (code, context, last, n) by those one word ``shorter`` (code, n, p).
 
-def _grow(tree: Tree, code: np.ndarray, n: np.ndarray, shorter: tuple[np.ndarray, np.ndarray] | None) -> None:
-    """Add a level: the sequences that diverge from the shorter context's prediction, and their contexts."""
-    level, mask = len(tree.contexts), (1 << BITS) - 1
-    context, word = code >> BITS, code & mask
-    if shorter is None:
-        times = tree.counts[context - 1]
-    else:
-        # The nearest word is in the low bits, as is a sequence's last: a context's code is that of the same sequence.
-        at, has = _find(shorter[0], context)
-        times = np.where(has, shorter[1][at] if len(shorter[1]) else 0, 0)
-    before = [(context >> (BITS * k)) & mask for k in range(level)]
-    old = tree.root()[word] + tree.gain(before, word)
-    expected = times * 10.0**old
-    with np.errstate(divide="ignore", invalid="ignore"):
-        far = (times > 0) & (n > expected) & (n * np.log(n / expected) - n + expected >= DIVERGENCE)
-    code, context, word, n, times, old = (x[far] for x in (code, context, word, n, times, old))
-    new = (n - tree.discount) / times
-    kept, at = np.unique(context, return_inverse=True)
-    left = 1 - np.bincount(at, new, len(kept))
-    shared = 1 - np.bincount(at, 10.0**old, len(kept))
-    tree.contexts.append((kept, np.log10(np.clip(left, 1e-6, 1) / np.clip(shared, 1e-6, 1))))
-    tree.sequences.append((code, np.log10(new) - tree.root()[word]))
+    ``p`` is the log10 probability of a sequence's last word after the others.
+    Returns the sequences (code, n, p, adds) and the contexts (of, factor) of those that diverge.
+    """
+    context = shorter.select(F.col("code").alias("c"), F.col("n").alias("times"))
+    last = shorter.select(F.col("code").alias("l"), F.col("p").alias("old"))
+    rows = counted.join(context, same("context", "c")).join(last, same("last", "l"))
+    n, expected = F.col("n"), F.col("times") * F.pow(F.lit(10.0), "old")
+    far = (n > expected) & (n * F.log(n / expected) - n + expected >= DIVERGENCE)
+    rows = stage(rows.select("code", "context", "n", "old", F.when(far, (n - discount) / F.col("times")).alias("new")), "sequences")
+    left = lambda part: F.greatest(F.lit(1e-6), F.least(F.lit(1.0), 1 - F.sum(part)))
+    factor = F.log10(left(F.col("new")) / left(F.pow(F.lit(10.0), "old")))
+    contexts = stage(rows.where("new is not null").groupBy(F.col("context").alias("of")).agg(factor.alias("factor")), "contexts")
+    other = F.col("old") + F.coalesce("factor", F.lit(0.0))
+    p = F.coalesce(F.log10("new"), other)
+    return stage(rows.join(contexts, same("context", "of"), "left").select("code", "n", p.alias("p"), (p - other).alias("adds")), "level"), contexts
 
 
 def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
-    """Learn from all ``texts`` (one string column); returns the tree and the whole vocabulary (word, n).
+    """Learn from all ``texts`` (one string column) with contexts of up to ``depth`` words.
 
-    Every word is counted. What reaches the driver is bounded by shares of all
-    tokens: words, contexts and sequences below their share can't be in the
-    tree, however large the corpus is.
+    Returns what tasks hold of the tree, and the whole of it as a written table
+    (code, n, adds) of all words and sequences; ``n`` is null for sequences. A
+    sequence is in the tree if it occurs ``SEQUENCE_COUNT`` times and diverges
+    from what the shorter context predicts, so the tree grows with the corpus.
+    Only words and sequences above a share of all tokens reach the driver.
     """
-    vocabulary = stage(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = stage(texts.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "vocabulary")
     r = vocabulary.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     total = r.total or 0
-    frequent = vocabulary.where(F.col("n") >= total * SYMBOL_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
     discount = min(0.9, max(0.1, r.once / max(r.once + 2 * r.twice, 1)))
-    tree = Tree([bytes(w) for w in frequent.word], frequent.n.to_numpy(np.int64), total, r.distinct, discount)
-    shorter = None
-    for level in range(depth):
-        counted = texts.mapInArrow(_count_sequences(tree, level), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        counted = counted.where(F.col("n") >= max(SEQUENCE_COUNT, total * SEQUENCE_SHARE)).toPandas().sort_values("code")
-        code, n = counted.code.to_numpy(np.int64), counted.n.to_numpy(np.int64)
-        _grow(tree, code, n, shorter)
-        shorter = (code, n)
-        if not len(tree.contexts[-1][0]):
-            break
-    return tree, vocabulary
+    often = F.col("n") >= total * FREQUENT
+    tree = Tree(total, r.distinct, discount, _sorted(vocabulary.where(often), "n"))
+    level = vocabulary.withColumn("p", F.log10((F.col("n") - discount) / float(max(total, 1)))).withColumn("adds", F.lit(0.0))
+    parts = []
+    for length in range(1, depth + 2):
+        entries = level.select("code", "n", "p", "adds")
+        if length <= depth:
+            shorter = level.where(F.col("n") >= SEQUENCE_COUNT)
+            counted = texts.mapInArrow(_count_sequences(length + 1, _mark(shorter)), "context long, last long, n long")
+            counted = counted.groupBy("context", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= SEQUENCE_COUNT)
+            counted = stage(counted.mapInArrow(_with_code, "code long, context long, last long, n long"), "counted")
+            level, contexts = _grow(shorter, counted, discount)
+            adds = F.col("adds") + F.coalesce("factor", F.lit(0.0))
+            entries = stage(entries.join(contexts, same("code", "of"), "left").select("code", "n", "p", adds.alias("adds")), "entries")
+        tree.contexts.append(_sorted(entries.where(often & (F.col("adds") != 0)), "adds"))
+        if length == 1:
+            parts.append(entries.select("code", "n", (F.col("p") + F.col("adds")).alias("adds")))
+        else:
+            parts.append(entries.where("adds <> 0").select("code", F.lit(None).cast("long").alias("n"), "adds"))
+    sequences = reduce(DataFrame.union, parts[1:])
+    tree.marks = _mark(sequences)
+    return tree, parts[0].union(sequences)
 
 
 def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (id, n_tokens, n_known, base_score, score) for every row of ``docs``.
 
     ``base_score`` is the log10 probability of the text's tokens by add-one
-    smoothed word counts, ``score`` that by the tree. A word that was never
-    learned has the probability that discounting took from known ones. Frequent
-    words are looked up in the task, all rarer ones by a join with the
-    vocabulary. Null and empty texts have one token, the end. Repeated rows stay.
+    smoothed word counts, ``score`` that by the tree: the longest context in it
+    decides, and where that has no probability of its own for a word, the next
+    shorter one does, times its factor. A word that was never learned has the
+    probability that discounting took from known ones. Frequent words and
+    sequences are looked up in the task, all rarer ones by a join with the
+    ``vocabulary``. Null and empty texts have one token, the end. Repeated rows stay.
     """
+    size = float(tree.total + tree.distinct + 1)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol = {w: k for k, w in enumerate(tree.words, 1)}
-        base, root = tree.base(), tree.root()
+        words, counts = tree.words
+        base, adds = np.log10((counts + 1) / size), np.log10((counts - tree.discount) / max(tree.total, 1))
+        adds[np.searchsorted(words, tree.contexts[0][0])] += tree.contexts[0][1]
         row_ids = np.random.default_rng()
-        for batch in batches:
-            for k in range(0, batch.num_rows, 2048):
-                part, rows, rare = batch.slice(k, 2048), [], []
-                for text in part.column(1):
-                    words = tokens(text.as_py())
-                    ids = np.fromiter(map(symbol.get, words, repeat(0)), np.int64, len(words))
-                    rare.append([words[i] for i in np.flatnonzero(ids == 0)])
-                    gained = tree.gain(_before(ids, len(tree.contexts)), ids).sum()
-                    rows.append((len(ids), len(ids) - len(rare[-1]), base[ids].sum(), root[ids].sum() + gained))
-                n, seen, b, s = (np.array(c) for c in zip(*rows))
-                columns = [pa.array(row_ids.integers(2**63, size=len(rows))), part.column(0), pa.array(n), pa.array(seen), pa.array(b), pa.array(s), pa.array(rare, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
+        for part, codes, n in _coded(batches, 1):
+            row, inner = np.repeat(np.arange(len(n)), n), codes != END
+            at, has = _find(words, codes)
+            total = lambda rows, values: np.bincount(rows, values, len(n)).astype(np.float64)
+            b, s = total(row[has], base[at[has]]), total(row[has], adds[at[has]])
+            seen = np.bincount(row[has], minlength=len(n))
+            rare = [(row[~has], codes[~has])]
+            use = np.ones(len(codes), bool)
+            for sequences, more in tree.contexts[1:]:
+                codes, use = _joined(codes[:-1], codes[1:]), inner[: len(use) - 1] & use[1:]
+                live = np.flatnonzero(use & _marked(tree.marks, codes))
+                at, has = _find(sequences, codes[live])
+                s += total(row[live[has]], more[at[has]])
+                rare.append((row[live[~has]], codes[live[~has]]))
+            of, rest = (np.concatenate(side) for side in zip(*rare))
+            ends = np.append(0, np.cumsum(np.bincount(of, minlength=len(n)))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, rest[np.argsort(of, kind="stable")].view(np.int64))
+            columns = [pa.array(row_ids.integers(2**63, size=len(n))), part.column(0), pa.array(n), pa.array(seen), pa.array(b), pa.array(s), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    rows = docs.select(id_col, text_col).mapInArrow(known, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+    rows = docs.select(id_col, text_col).mapInArrow(known, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
     rows = stage(rows, "known-words")
-    n = F.coalesce("n", F.lit(0))
     unknown = tree.discount * tree.distinct / max(tree.total, 1) or 1.0
-    by_word = rows.select("row", F.explode("rare").alias("rare")).join(vocabulary, F.col("rare") == F.col("word"), "left")
-    rest = by_word.groupBy(F.col("row").alias("of")).agg(
-        F.count("n").alias("seen"),
-        F.sum(F.log10((n + 1) / F.lit(float(tree.total + tree.distinct + 1)))).alias("b"),
-        F.sum(F.when(n > 0, F.log10((n - tree.discount) / float(max(tree.total, 1)))).otherwise(F.log10(F.lit(float(unknown))))).alias("s"),
-    )
+    by_code = rows.select("row", F.explode("rare").alias("rare")).join(vocabulary, same("rare", "code"))
+    rest = by_code.groupBy(F.col("row").alias("of")).agg(F.count("n").alias("seen"), F.sum(F.log10((F.col("n") + 1) / F.lit(size))).alias("b"), F.sum("adds").alias("s"))
     joined = rows.drop("rare").join(rest, same("row", "of"), "left")
     zero = F.lit(0)
-    return joined.select(F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("seen", zero)).alias("n_known"), (F.col("base_score") + F.coalesce("b", zero)).alias("base_score"), (F.col("score") + F.coalesce("s", zero)).alias("score"))
+    n_known = F.col("n_known") + F.coalesce("seen", zero)
+    new = F.col("n_tokens") - n_known
+    return joined.select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        n_known.alias("n_known"),
+        (F.col("base_score") + F.coalesce("b", zero) - new * float(np.log10(size))).alias("base_score"),
+        (F.col("score") + F.coalesce("s", zero) + new * float(np.log10(unknown))).alias("score"),
+    )

@@ -235,3 +235,20 @@ def test_suffix_tree_scores(spark, docs, no_docs):
     assert score[1] > score[2] + 1
     tree, vocabulary = suffix_tree.fit(no_docs.select("text"))
     assert suffix_tree.score(docs, tree, vocabulary).count() == len(TEXTS)
+
+
+def test_suffix_tree_learns_phrases_of_rare_words(spark, monkeypatch):
+    phrase = "quorum ibex fjord"
+    train = [prose(100) for _ in range(1000)] + [phrase] * 20
+    table = spark.createDataFrame([(t,) for t in train], "text string")
+    new = spark.createDataFrame([(1, phrase), (2, "fjord ibex quorum"), (3, f"{prose(9)} {phrase} unseen")], "doc_id long, text string")
+    found = []
+    # Looked up in the tasks, then all by the join.
+    for share in (suffix_tree.FREQUENT, 2.0):
+        monkeypatch.setattr(suffix_tree, "FREQUENT", share)
+        tree, vocabulary = suffix_tree.fit(table)
+        found.append({r.doc_id: r.score for r in suffix_tree.score(new, tree, vocabulary).collect()})
+    assert found[0] == pytest.approx(found[1])
+    # After "quorum" comes "ibex", then "fjord", then the end; only the first word is a surprise.
+    assert found[0][1] == pytest.approx(math.log10(20 / (100 * 1000 + 1000 + 80)), abs=0.1)
+    assert found[0][2] < found[0][1] - 6
