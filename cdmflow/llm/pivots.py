@@ -15,6 +15,8 @@ from cdmflow.llm.shared import run_ids, runs, same, split_hot, stage
 
 #: Largest number of vectors of one list that a task compares with as many others.
 PART_ROWS = 1024
+#: Vectors of one size among which pivots are sought.
+CANDIDATES = 4096
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -24,6 +26,22 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
+def _apart(candidates: np.ndarray, n_pivots: int, least: float) -> np.ndarray:
+    """The first ``n_pivots`` candidates that lie apart.
+
+    Several pivots in one group of near copies would be the nearest ones of all
+    its members, in an order that is mere noise. So each group gets one: two
+    vectors linked to the same third one have at least the cosine 2 least^2 - 1.
+    """
+    limit, chosen = 2 * least**2 - 1, candidates[:1]
+    for v in candidates[1:]:
+        if len(chosen) == n_pivots:
+            break
+        if (chosen @ v).max() < limit:
+            chosen = np.vstack([chosen, v])
+    return chosen
+
+
 def _post(pivots: dict[int, np.ndarray], prefix: int):
     """Describe vectors by their nearest pivots in order, and post each to the list of every two of them."""
 
@@ -93,7 +111,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, n_pivots: int = 128
 
     Two rows with the same label are linked if the cosine of their vectors is at
     least ``least``. Candidates share two of their ``prefix`` nearest pivots, out
-    of ``n_pivots`` vectors chosen by a hash: at a cosine of 0.93 that finds 99 %
+    of ``n_pivots`` vectors chosen by a hash, none near another: at a cosine of 0.93 that finds 99 %
     of the links between random directions, and more at higher ones. All
     vectors are indexed. Equal vectors are one entry with a count. Rows without
     a label, and null, empty, zero or non-finite vectors, link with nothing.
@@ -109,7 +127,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, n_pivots: int = 128
     groups = stage(valid.groupBy("key", "check").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("v").alias("v"), F.first(F.xxhash64("label")).alias("label")).withColumn("size", F.size("v")), "vectors")
 
     sizes = [r["size"] for r in groups.select("size").distinct().collect()]  # one for each embedding model
-    pivots = {d: _unit(groups.where(F.col("size") == d).orderBy(F.xxhash64("key"), "check").limit(n_pivots).select("v").toArrow()["v"].combine_chunks()) for d in sizes}
+    candidates = lambda d: groups.where(F.col("size") == d).orderBy(F.xxhash64("key"), "check").limit(max(CANDIDATES, n_pivots)).select("v").toArrow()["v"]
+    pivots = {d: _apart(_unit(candidates(d).combine_chunks()), n_pivots, least) for d in sizes}
     posted = groups.select("id", "n", "label", "size", "v")
     posted = posted.mapInArrow(_post(pivots, prefix), posted.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ", lists array<int>")
     posted = split_hot(posted.withColumn("list", F.explode("lists")), ["label", "size", "list"], "id", PART_ROWS)

@@ -124,6 +124,17 @@ def test_embedding_groups(spark):
     assert pivots.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_embedding_links_in_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    v = rng.standard_normal((1500, 64))
+    v[::3] = v[0] + 0.25 * rng.standard_normal((500, 64))
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum() - len(v)
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in pivots.near_duplicates(table).collect())
+    assert links > 50_000 and 0.95 * links <= found <= links
+
+
 def test_archives_round_trip_from_any_split(spark, tmp_path):
     noise = bytes(RNG.randrange(256) for _ in range(3000)).decode("latin-1")
     pages = [(3, "http://a/\r\nX: y", "same"), (2, None, "same"), (5, "u", None), (6, "u", ""), (7, "ü", noise + "\x1f\x8b\x08"), (8, "u", "WARC/1.1\r\n\r\n" * 50), (9, "u", "z" * 200_000)]
