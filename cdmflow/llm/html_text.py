@@ -30,6 +30,8 @@ ASIDE_TAGS = set("aside button dialog footer form head menu nav".split())
 ASIDE = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that a name of such surroundings may have besides.
+PLACE = set("area bar block bottom box container global left links list main page primary right secondary section site top widget wrapper".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -37,7 +39,7 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SMOOTH, SHARE = (0.1, 0.8, 0.1), 0.2
 
 
-def _path(stack: list[tuple[str, str, bool]], links: bool) -> str:
+def _path(stack: list[tuple[str, str, int]], links: bool) -> str:
     """Where a block stands, with one kind of leaf for all running text of an element.
 
     Lists of ``links`` keep the whole path. Inside an article, divisions
@@ -52,22 +54,32 @@ def _path(stack: list[tuple[str, str, bool]], links: bool) -> str:
     return "/".join([*names, "text"])
 
 
-def blocks(html: str) -> list[tuple[str, str, int]]:
-    """The page's blocks in order: tag path, decoded text with single spaces, and characters outside links.
+def _surrounds(name: str) -> bool:
+    """Whether a whole class, id or role names surroundings: "site-footer" does, "with-sidebar" doesn't."""
+    words = set(WORDS.findall(name))
+    return not words.isdisjoint(ASIDE) and words <= ASIDE | PLACE
+
+
+def blocks(html: str) -> tuple[list[tuple[str, str, int, int]], list[tuple[int, str, bool]]]:
+    """The page's blocks and its elements, both in order.
+
+    A block has its tag path, decoded text with single spaces, characters
+    outside links, and element. An element has its parent, its tag, and whether
+    tag or names mark it as surroundings of an article. Element 0 is the page.
 
     Tags may be missing or badly nested: a new block ends an open paragraph, and
-    an end tag closes all that was opened inside its element. What surrounds
-    an article by its tag or names is left out.
+    an end tag closes all that was opened inside its element.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, int]] = []
+    elements = [(0, "", False)]
     found, text, linked, in_link, at = [], [], 0, False, 0
 
     def flush():
         nonlocal text, linked
         joined = " ".join(unescape("".join(text)).split())
-        if joined and not (stack and stack[-1][2]):
+        if joined:
             free = max(0, len(joined) - linked)
-            found.append((_path(stack, 2 * free < len(joined)), joined, free))
+            found.append((_path(stack, 2 * free < len(joined)), joined, free, stack[-1][2] if stack else 0))
         text, linked = [], 0
 
     for m in TOKEN.finditer(html):
@@ -94,13 +106,44 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             last = "p" if "p" in open_tags else tag
             del stack[len(open_tags) - 1 - open_tags[::-1].index(last) :]
         if tag not in VOID:
-            names = set(WORDS.findall(" ".join("".join(n) for n in NAMES.findall(m[4])).lower())) if m[4] else set()
+            names = " ".join("".join(n) for n in NAMES.findall(m[4])).lower() if m[4] else ""
             within = any(t in ("article", "main") for t in open_tags)
-            out = bool(stack and stack[-1][2]) or tag in ASIDE_TAGS or tag == "header" and not within or tag not in ("html", "body", "article", "main") and not names.isdisjoint(ASIDE)
-            stack.append((tag, ".".join([tag, *sorted(names)]), out))
+            marked = tag in ASIDE_TAGS or tag == "header" and not within or tag not in ("html", "body", "article", "main") and any(map(_surrounds, names.split()))
+            elements.append((stack[-1][2] if stack else 0, tag, marked))
+            stack.append((tag, ".".join([tag, *sorted(set(WORDS.findall(names)))]), len(elements) - 1))
     text.append(html[at:])
     flush()
-    return found
+    return found, elements
+
+
+def _line(elements: list[tuple[int, str, bool]], element: int) -> list[int]:
+    """The elements from the page down to ``element``."""
+    line = [element]
+    while line[-1]:
+        line.append(elements[line[-1]][0])
+    return line[::-1]
+
+
+def _outside(found: list[tuple[str, str, int, int]], elements: list[tuple[int, str, bool]]) -> list[bool]:
+    """Whether each element belongs to the article's surroundings.
+
+    An element around the largest article never does, whatever its names say.
+    On pages without one, neither does a form or named element with most of the text.
+    """
+    size = [0] * len(elements)
+    for _, _, free, element in found:
+        size[element] += free
+    for k in range(len(elements) - 1, 0, -1):
+        size[elements[k][0]] += size[k]
+    articles = [k for k, (_, tag, _) in enumerate(elements) if tag in ("article", "main") and size[k]]
+    if articles:
+        around = set(_line(elements, max(articles, key=size.__getitem__)))
+    else:
+        around = {k for k, (_, tag, _) in enumerate(elements) if 2 * size[k] > size[0] and (tag == "form" or tag not in ASIDE_TAGS)}
+    out = [False]
+    for k, (parent, _, marked) in enumerate(elements[1:], 1):
+        out.append(out[parent] or marked and k not in around)
+    return out
 
 
 def main_text(html: str | None) -> str:
@@ -109,17 +152,19 @@ def main_text(html: str | None) -> str:
     A path's score is its text per block times its punctuation per block. Scores
     are smoothed over neighbouring paths; those near the best one are content.
     """
-    found = blocks(html or "")
+    found, elements = blocks(html or "")
+    out = _outside(found, elements)
+    found = [b for b in found if not out[b[3]]]
     if not found:
         return ""
-    paths = {p: k for k, p in enumerate(dict.fromkeys(p for p, _, _ in found))}
-    at = np.array([paths[p] for p, _, _ in found])
+    paths = {p: k for k, p in enumerate(dict.fromkeys(p for p, _, _, _ in found))}
+    at = np.array([paths[p] for p, _, _, _ in found])
     n = np.bincount(at)
-    length = np.bincount(at, [free for _, _, free in found]) / n
-    marks = np.bincount(at, [len(PUNCTUATION.findall(t)) for _, t, _ in found]) / n
+    length = np.bincount(at, [free for _, _, free, _ in found]) / n
+    marks = np.bincount(at, [len(PUNCTUATION.findall(t)) for _, t, _, _ in found]) / n
     score = np.convolve(length * (1 + marks), SMOOTH)[1:-1]
     keep = score >= SHARE * score.max()
-    return "\n".join(t for k, (_, t, _) in zip(at, found) if keep[k])
+    return "\n".join(t for k, (_, t, _, _) in zip(at, found) if keep[k])
 
 
 def extract(html: Column) -> Column:

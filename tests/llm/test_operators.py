@@ -165,6 +165,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [html_text.main_text(x) for x in (None, "", "<p", "plain text.", "<!-- <p>x</p>")] == ["", "", "<p", "plain text.", ""]
 
 
+def test_main_text_of_articles_inside_marked_elements():
+    text = "A paragraph, with several marks, of the story itself. " * 4
+    menu = '<div class="site-footer">Imprint, terms, and more.</div>'
+    for start, end in (('<div class="layout with-sidebar">', "</div>"), ('<div class="no-sidebar">', "</div>"), ("<form>", "</form>"), ('<div class="sidebar">', "</div>")):
+        for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+            assert html_text.main_text(f"<body>{start}{inner}{menu}{end}</body>") == text.strip()
+
+
 def test_main_text_keeps_short_parts_of_the_article():
     long = "A long paragraph, with several marks, that sets the score. " * 8
     article = f"<h2>Head</h2><p>{long}</p><ul><li>One</li><li>Two</li></ul><div><p>Short</p></div><blockquote><p>Said</p></blockquote><table><tr><td>7</td></tr></table>"
