@@ -146,11 +146,22 @@ def _outside(found: list[tuple[str, str, int, int]], elements: list[tuple[int, s
     return out
 
 
+def _container(elements: list[tuple[int, str, bool]], content: list[int]) -> int:
+    """The article around all ``content`` elements, or else the smallest element around them."""
+    lines = [_line(elements, k) for k in set(content)]
+    common = [same[0] for same in zip(*lines) if len(set(same)) == 1]
+    while len(common) > 1 and elements[common[-1]][1] in FLOW | LISTS:
+        common.pop()
+    return next((k for k in reversed(common) if elements[k][1] in ("article", "main")), common[-1])
+
+
 def main_text(html: str | None) -> str:
-    """The blocks on content paths, joined by line breaks.
+    """The blocks on content paths and all others in their container, joined by line breaks.
 
     A path's score is its text per block times its punctuation per block. Scores
-    are smoothed over neighbouring paths; those near the best one are content.
+    are smoothed over neighbouring paths; those near the best one are content. So
+    is whatever stands in the smallest element around them. Where that is
+    the whole page, lists of links may be menus and count only by their path.
     """
     found, elements = blocks(html or "")
     out = _outside(found, elements)
@@ -164,7 +175,12 @@ def main_text(html: str | None) -> str:
     marks = np.bincount(at, [len(PUNCTUATION.findall(t)) for _, t, _, _ in found]) / n
     score = np.convolve(length * (1 + marks), SMOOTH)[1:-1]
     keep = score >= SHARE * score.max()
-    return "\n".join(t for k, (_, t, _, _) in zip(at, found) if keep[k])
+    container = _container(elements, [element for k, (_, _, _, element) in zip(at, found) if keep[k]])
+    whole = elements[container][1] in ("", "html", "body")
+    inside = [container == 0]
+    for k, (parent, _, _) in enumerate(elements[1:], 1):
+        inside.append(k == container or inside[parent])
+    return "\n".join(t for k, (_, t, free, element) in zip(at, found) if keep[k] or inside[element] and (not whole or 2 * free >= len(t)))
 
 
 def extract(html: Column) -> Column:

@@ -180,8 +180,10 @@ def test_main_text_keeps_short_parts_of_the_article():
     for start, end in (("<article>", "</article>"), ('<div class="story">', "</div>")):
         got = html_text.main_text(f"<body>{links}{start}{article}{end}{links}</body>").split("\n")
         kept = ["Head", long.strip(), "One", "Two", "Short", "Said", "7"]
-        assert got == kept if start == "<article>" else set(got) >= set(kept) - {"Short"}
+        assert got == kept
         assert "More of this" not in got
+        lead, sources = '<div class="lead"><p>In short</p></div>', '<ul class="sources"><li><a href=3>A source</a></li></ul>'
+        assert html_text.main_text(f"<body>{links}{start}{lead}<p>{long}</p><p>{long}</p>{sources}{end}</body>").split("\n") == ["In short", long.strip(), long.strip(), "A source"]
 
 
 def test_urls(spark):
