@@ -79,7 +79,7 @@ def mix(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, floa
     sizes = stage(docs.select(*leaf, F.col(id_col).alias("id"), count_tokens(F.col(text_col)).alias("tokens")).where("tokens > 0"), "sizes")
     leaves = stage(sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")
     plan = leaves.join(budgets(leaves, names, weights, total, max_epochs), names)
-    plan = stage(plan.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9)).withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens")).drop("tokens"), "plan")
+    plan = stage(plan.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9)).withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens"))).drop("tokens"), "plan")
 
     def place(key: str) -> Column:
         return F.xxhash64(F.lit(seed), F.col("epochs"), F.col(key).cast("string"))

@@ -239,6 +239,12 @@ def test_mixture_meets_budgets(spark, docs, no_docs):
     assert mixing.mix(no_docs, {"all": "'x'"}, {}).count() == 0
 
 
+def test_mixture_reads_a_lone_source_once_despite_rounding(spark):
+    n = next(n for n in range(50, 5000) if 0.6 * n / 0.6 < n)
+    table = spark.createDataFrame([(i, "w") for i in range(n)], "doc_id long, text string")
+    assert {r.copies for r in mixing.mix(table, {"all": "'x'"}, {("x",): 0.6}).collect()} == {1}
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     phrase = "under the terms of the licence"
     train = [phrase if RNG.random() < 0.3 else prose(12) for _ in range(800)]
