@@ -58,12 +58,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 8000, a
     """Learn from a sample of at most ``per_class`` labelled documents of each class, chosen by a hash of the id.
 
     The updates depend on each other, so one task makes them all; the sample's
-    bound keeps it as small on any corpus. Returns the weights that L1 left
+    bound keeps it as small on any corpus. The intercept is set right for the
+    classes' shares among all labelled documents. Returns the weights that L1 left
     above zero as (feature, weight); feature -1 is the intercept. Rows without a
     label or id are left out; without any labelled text, no weights come back.
     """
     y = labels.select(F.col(id_col).alias("of"), F.col(label).cast("int").alias("y")).where("of is not null").distinct()
-    usable = docs.select(F.col(id_col).alias("id")).join(y, F.col("id") == F.col("of")).select("of", "y")
+    usable = stage(docs.select(F.col(id_col).alias("id")).join(y, F.col("id") == F.col("of")).select("of", "y"), "labelled")
+    n = {r.y: r["count"] for r in usable.where(F.col("y").isin(0, 1)).groupBy("y").count().collect()}
+    odds = lambda most: np.log(min(n[1], most) / min(n[0], most)) if len(n) == 2 else 0.0
+    shift = float(odds(np.inf) - odds(per_class))
     chosen = [usable.where(F.col("y") == c).orderBy(F.xxhash64("of"), "of").limit(per_class) for c in (0, 1)]
     chosen = stage(chosen[0].union(chosen[1]), "labelled-sample")
     sample = docs.join(chosen, F.col(id_col) == F.col("of")).select("of", "y", F.col(text_col).alias("text"))
@@ -73,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 8000, a
         rows = [(y, x) for _, y, x in sorted(rows, key=lambda r: r[0])]
         w, bias = learn(rows, alpha, beta, l1, l2, epochs)
         at = np.flatnonzero(w)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], bias))], ["feature", "weight"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(w[at], bias + shift))], ["feature", "weight"])
 
     return sample.repartition(1).mapInArrow(in_one_task, "feature long, weight double").toPandas()
 

@@ -245,6 +245,14 @@ def test_mixture_reads_a_lone_source_once_despite_rounding(spark):
     assert {r.copies for r in mixing.mix(table, {"all": "'x'"}, {("x",): 0.6}).collect()} == {1}
 
 
+def test_toxicity_keeps_the_share_of_classes_when_it_samples(spark):
+    table = spark.createDataFrame([(i, prose(20)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, y int")
+    model = ftrl.fit(table, labels, "y", per_class=40)
+    blank = spark.createDataFrame([("",)], "text string")
+    assert blank.select(ftrl.score(blank.text, model)).first()[0] == pytest.approx(0.1, abs=0.05)
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     phrase = "under the terms of the licence"
     train = [phrase if RNG.random() < 0.3 else prose(12) for _ in range(800)]
