@@ -17,8 +17,6 @@ from cdmflow.llm.shared import same, stage
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
-#: Longest block of header lines that is looked for in a record.
-HEADER_BYTES = 1 << 16
 RECORD = "path string, offset long, type string, id string, uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -111,7 +109,7 @@ def _member(source: Window, at: int) -> tuple[bytes, int] | None:
             at += len(data)
             if not checked:
                 head = b"".join(out)
-                if not head.startswith(b"WARC/"[: len(head)]) or b"\r\n\r\n" not in head and len(head) > HEADER_BYTES:
+                if not head.startswith(b"WARC/"[: len(head)]):
                     return None
                 checked = b"\r\n\r\n" in head
             step = CHUNK

@@ -253,6 +253,12 @@ def test_toxicity_keeps_the_share_of_classes_when_it_samples(spark):
     assert blank.select(ftrl.score(blank.text, model)).first()[0] == pytest.approx(0.1, abs=0.05)
 
 
+def test_archives_keep_pages_with_very_long_urls(spark):
+    url = "http://a.test/" + "x" * 200_000
+    table = spark.createDataFrame([(1, url, "<p>page</p>")], "page_id long, url string, html string")
+    assert [r.uri for r in warc.read(warc.write(table, new_folder(spark, "warc-test"))).collect()] == [url]
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     phrase = "under the terms of the licence"
     train = [phrase if RNG.random() < 0.3 else prose(12) for _ in range(800)]
