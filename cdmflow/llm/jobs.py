@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmflow.llm import discriminant, ftrl, html_text, mixing, pivots, simhash, suffix_tree, url_filter, warc, winnowing
+from cdmflow.llm import discriminant, ftrl, html_text, licenses, mixing, negatives, pivots, simhash, suffix_tree, trie, url_filter, warc, winnowing
 from cdmflow.llm.shared import new_folder, table
 
 #: Documents from this probability of good quality on are kept.
@@ -98,3 +102,55 @@ def source_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
     """The documents of a training mixture with target shares by domain, language and source, and how often to read each."""
     mixed = mixing.mix(table(spark, input_dir, "documents"), LEVELS, SHARES)
     return mixed.select("doc_id", *[F.expr(c).alias(n) for n, c in LEVELS.items()], mixing.count_tokens(F.col("text")).alias("n_tokens"), "copies")
+
+
+def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which licenses each document names, exactly or with small errors, and where."""
+    found = table(spark, input_dir, "documents").select("doc_id", licenses.find(F.col("text")).alias("found")).select("doc_id", "found.*")
+    exact = F.filter("places", lambda p: p["notice"].isin(*licenses.PHRASES) & (p["errors"] == 0))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    alike = F.transform("places", lambda p: 1 - p["errors"] / F.length(p["notice"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact["first_word"]).alias("first_word"),
+        F.array_max(exact["first_word"]).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(alike), F.lit(0.0)).alias("score"),
+        "places",
+    )
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 over the comma-joined ids of each node, whose rows follow each other."""
+    node, digest = None, hashlib.sha256()
+    for batch in batches:
+        done = []
+        for prefix, ids in zip(*(batch.column(c) for c in ("prefix", "ends"))):
+            text = ",".join(map(str, ids.as_py())).encode()
+            if prefix.as_py() == node:
+                digest.update(b"," + text)
+                continue
+            if node is not None:
+                done.append((node, digest.hexdigest()))
+            node, digest = prefix.as_py(), hashlib.sha256(text)
+        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in done], pa.binary()), pa.array([d for _, d in done], pa.string())], ["of", "ends_sha256"])
+    if node is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([digest.hexdigest()])], ["of", "ends_sha256"])
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Which beginnings conversations share, what repeating them costs, and a digest of the ids that end at each."""
+    nodes, ends = trie.prefix_trie(turns, conversations)
+    digests = ends.repartition("prefix").sortWithinPartitions("prefix", "place").mapInArrow(_digests, "of binary, ends_sha256 string")
+    return nodes.join(digests, F.col("prefix") == F.col("of"), "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
+
+
+def confusable_vectors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th vector: alike, but of another label."""
+    return negatives.mine(vectors, F.col("vec_id") % 50 == 0)
