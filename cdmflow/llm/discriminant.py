@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 UPPER = string.ascii_uppercase.encode()
 DIGITS = string.digits.encode()
@@ -68,7 +67,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, shrinkage: float = 0.05,
     or equal rows. Rows without a label or id are left out. If a class has no
     rows there is nothing to tell apart: the result is None.
     """
-    stats = pandas_udf(lambda texts: pd.Series([statistics(t) for t in texts]), "array<double>")
+    stats = arrow_udf(lambda texts: pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64())), "array<double>")
     x = docs.select(F.col(id_col).alias("id"), stats(F.col(text_col)).alias("x"))
     y = labels.select(F.col(id_col).alias("of"), F.col(label).cast("int").alias("y")).where("y in (0, 1)").distinct()
     d = range(N_STATISTICS)
@@ -89,12 +88,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, shrinkage: float = 0.05,
 def score(text: Column, model: Discriminant | None) -> Column:
     """Probability of class 1 for a whole text, 0.5 without a model."""
 
-    @pandas_udf("double")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            if model is None or not len(texts):
-                yield pd.Series(0.5, index=texts.index)
-            else:
-                yield pd.Series(model.probability(np.array([statistics(t) for t in texts])))
+    @arrow_udf("double")
+    def of(texts: pa.Array) -> pa.Array:
+        if model is None or not len(texts):
+            return pa.array(np.full(len(texts), 0.5))
+        return pa.array(model.probability(np.array([statistics(t.as_py()) for t in texts])))
 
     return of(text)

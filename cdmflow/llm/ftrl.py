@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from cdmflow.llm.shared import stage
 
@@ -57,8 +57,8 @@ def learn(rows: list[tuple[int, np.ndarray]], alpha: float, beta: float, l1: flo
 def fit(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 8000, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, epochs: int = 3, id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
     """Learn from a sample of at most ``per_class`` labelled documents of each class, chosen by a hash of the id.
 
-    The updates depend on each other, so one task makes them all; the sample's
-    bound keeps it as small on any corpus. The intercept is set right for the
+    The updates depend on each other, so one task makes them all, from the numbers
+    of the features alone; the sample's bound keeps it as small on any corpus. The intercept is set right for the
     classes' shares among all labelled documents. Returns the weights that L1 left
     above zero as (feature, weight); feature -1 is the intercept. Rows without a
     label or id are left out; without any labelled text, no weights come back.
@@ -70,10 +70,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, per_class: int = 8000, a
     shift = float(odds(np.inf) - odds(per_class))
     chosen = [usable.where(F.col("y") == c).orderBy(F.xxhash64("of"), "of").limit(per_class) for c in (0, 1)]
     chosen = stage(chosen[0].union(chosen[1]), "labelled-sample")
-    sample = docs.join(chosen, F.col(id_col) == F.col("of")).select("of", "y", F.col(text_col).alias("text"))
+    distinct = arrow_udf(lambda texts: pa.array([np.unique(features(t.as_py())).astype(np.int32) for t in texts], pa.list_(pa.int32())), "array<int>")
+    sample = docs.join(chosen, F.col(id_col) == F.col("of")).select("of", "y", distinct(F.col(text_col)).alias("features"))
 
     def in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(i, y, np.unique(features(t))) for b in batches for i, y, t in zip(*(c.to_pylist() for c in b.columns))]
+        rows = [(i.as_py(), y.as_py(), x.values.to_numpy()) for b in batches for i, y, x in zip(*b.columns)]
         rows = [(y, x) for _, y, x in sorted(rows, key=lambda r: r[0])]
         w, bias = learn(rows, alpha, beta, l1, l2, epochs)
         at = np.flatnonzero(w)
@@ -86,16 +87,16 @@ def score(text: Column, model: pd.DataFrame) -> Column:
     """Probability of label 1 for a whole text; null and empty texts get the intercept's."""
     at, weight = model.feature.to_numpy(np.int64), model.weight.to_numpy(np.float64)
 
-    @pandas_udf("double")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("double")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << BITS)
         table[at[at >= 0]] = weight[at >= 0]
         bias = weight[at < 0].sum()
         for texts in batches:
             total = np.empty(len(texts))
             for k, text in enumerate(texts):
-                found = features(text)
+                found = features(text.as_py())
                 total[k] = table[np.unique(found[table[found] != 0])].sum()
-            yield pd.Series(1 / (1 + np.exp(-np.clip(total + bias, -35, 35))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(total + bias, -35, 35))))
 
     return of(text)

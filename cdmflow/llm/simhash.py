@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from cdmflow.llm.components import STAR, connected_components, stars
 from cdmflow.llm.shared import run_ids, runs, same, split_hot, stage
@@ -21,7 +20,7 @@ FAN = 16
 #: Largest number of fingerprints of one upper node that a task compares with as many others.
 PART_ROWS = 1024
 #: Row pairs that are compared at once.
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 1 << 18
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -40,9 +39,9 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprint(text: Column, shingle: int) -> Column:
-    @pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
+    @arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array((simhash(t.as_py(), shingle) for t in texts), pa.int64(), size=len(texts))
 
     return of(text)
 
@@ -54,13 +53,14 @@ def gray_rank(fp: Column) -> Column:
     return fp
 
 
-def close_pairs(run: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs in the same run that differ in at most ``max_bits`` bits.
+def close_pairs(run: np.ndarray, fp: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs in the same run that differ in at most ``max_bits`` bits, some at a time.
 
     Rows come sorted by run and Gray rank. Every ``FAN`` neighbours get an upper
     node with the bits that all of them share, and so on up to one root a run.
     The search goes down from pairs of roots and drops a pair of nodes, with
-    all that is below it, once their shared bits differ in too many places.
+    all that is below it, once their shared bits differ in too many places. It
+    goes into depth first, so that it never holds many pairs.
     """
     levels = [(np.arange(len(fp) + 1), run, fp, fp)]
     while True:
@@ -69,9 +69,18 @@ def close_pairs(run: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndar
         levels.append((np.append(start, len(r)), r[start], np.bitwise_and.reduceat(ones, start), np.bitwise_or.reduceat(some, start)))
         if len(np.unique(r)) == len(start):
             break
-    a = b = np.arange(len(levels[-1][1]))
-    for above, (_, _, ones, some) in zip(levels[:0:-1], levels[-2::-1]):
-        start = above[0]
+    roots = np.arange(len(levels[-1][1]))
+    todo = [(len(levels) - 1, roots, roots)]
+    while todo:
+        level, a, b = todo.pop()
+        if level == 0:
+            yield a[a < b], b[a < b]
+            continue
+        most = PAIRS_AT_ONCE // FAN**2
+        if len(a) > most:
+            todo += [(level, a[most:], b[most:]), (level, a[:most], b[:most])]
+            continue
+        start, (_, _, ones, some) = levels[level][0], levels[level - 1]
         wide, high = start[b + 1] - start[b], start[a + 1] - start[a]
         n = wide * high
         pair = np.repeat(np.arange(len(a)), n)
@@ -81,8 +90,7 @@ def close_pairs(run: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndar
         i, j = i[ahead], j[ahead]
         shared = ~(ones[i] ^ some[i]) & ~(ones[j] ^ some[j])
         near = np.bitwise_count((ones[i] ^ ones[j]) & shared) <= max_bits
-        a, b = i[near], j[near]
-    return a[a < b], b[a < b]
+        todo.append((level - 1, i[near], j[near]))
 
 
 def _link(max_bits: int):
@@ -91,12 +99,8 @@ def _link(max_bits: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, keys):
             ids, fp = rows["id"].to_numpy(), rows["fp"].to_numpy().view(np.uint64)
-            run = run_ids([rows[k].to_numpy() for k in keys])
-            length = np.bincount(run)
-            work = np.cumsum(length.astype(np.int64) ** 2)[run] // PAIRS_AT_ONCE
-            for part in np.split(np.arange(len(run)), np.flatnonzero(np.diff(work)) + 1):
-                a, b = close_pairs(run[part], fp[part], max_bits)
-                child, root = stars(ids[part][a], ids[part][b])
+            for a, b in close_pairs(run_ids([rows[k].to_numpy() for k in keys]), fp, max_bits):
+                child, root = stars(ids[a], ids[b])
                 yield pa.RecordBatch.from_arrays([pa.array(child), pa.array(root)], ["child", "root"])
 
     return link

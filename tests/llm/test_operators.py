@@ -76,7 +76,7 @@ def test_close_pairs_are_complete():
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
     fp = np.repeat(base, 12) ^ (np.uint64(1) << rng.integers(0, 64, 480, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 480, dtype=np.uint64))
     run = np.sort(rng.integers(0, 3, 480))
-    a, b = simhash.close_pairs(run, fp, 4)
+    a, b = (np.concatenate(side) for side in zip(*simhash.close_pairs(run, fp, 4)))
     brute = {(i, j) for i in range(480) for j in range(i + 1, 480) if run[i] == run[j] and int(fp[i] ^ fp[j]).bit_count() <= 4}
     assert brute and {tuple(sorted(p)) for p in zip(a.tolist(), b.tolist())} == brute and len(a) == len(brute)
 
