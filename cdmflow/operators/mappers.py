@@ -27,6 +27,7 @@ from cdmflow.functions.dates import fhir_date, strict_date
 from cdmflow.functions.references import add_keys, key_of_text, reference_text
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.linking import FACT_TYPES, PATIENT_FIELD_TYPES, first_copy
+from cdmflow.plans.stage import scratch
 
 RACE_URL = "http://hl7.org/fhir/us/core/StructureDefinition/us-core-race"
 ETHNICITY_URL = "http://hl7.org/fhir/us/core/StructureDefinition/us-core-ethnicity"
@@ -218,16 +219,16 @@ def link_provider_site(corpus: DataFrame, encounters: DataFrame | None = None) -
     """Each Encounter's care site (serviceProvider) and provider (participant[0]).
 
     Keys that name no Organization / Practitioner of the corpus become null.
-    The id sets are dimension-sized; adaptive execution broadcasts them when
-    small, and a hot organisation on a third of the encounters is then a
-    map-side lookup rather than a skewed shuffle partition.
+    Small id sets are broadcast.  Otherwise both sides are dealt out anew by an
+    expression over the key, because adaptive execution can split a hot
+    organisation only where neither side keeps the layout of a grouping.
     """
     enc = encounters if encounters is not None else encounter_rows(corpus)
     orgs = entity_ids(corpus, "Organization").withColumnRenamed("entity_id", "care_site_org_id")
     pracs = entity_ids(corpus, "Practitioner").withColumnRenamed("entity_id", "provider_practitioner_id")
-    out = enc.join(orgs, enc["service_key"] == orgs["care_site_org_id"], "left")
-    out = out.join(pracs, out["participant_key"] == pracs["provider_practitioner_id"], "left")
-    return out.drop("service_key", "participant_key")
+    anew = lambda key: F.concat(F.lit("="), key)
+    out = enc.join(orgs, anew(enc["service_key"]) == anew(orgs["care_site_org_id"]), "left")
+    return out.join(pracs, anew(out["participant_key"]) == anew(pracs["provider_practitioner_id"]), "left")
 
 
 def map_visit(corpus: DataFrame, persons: DataFrame) -> DataFrame:
@@ -267,6 +268,8 @@ def map_visit(corpus: DataFrame, persons: DataFrame) -> DataFrame:
         F.col("class_code").alias("visit_source_value"),
         "care_site_org_id",
         "provider_practitioner_id",
+        "service_key",
+        "participant_key",
         reason.alias("reject_reason"),
         issues.alias("issues"),
     )
@@ -463,8 +466,8 @@ _FACT_TYPES_OF = {
 }
 
 
-def fact_rows(corpus: DataFrame) -> DataFrame:
-    """The eight fact types projected to one narrow schema, deduplicated.
+def fact_copies(corpus: DataFrame) -> DataFrame:
+    """The eight fact types projected to one narrow schema, repeated resources included.
 
     Each type is a projection of its own corpus partition (the staged corpus
     is partitioned by type), so every projection stays small enough for
@@ -498,7 +501,12 @@ def fact_rows(corpus: DataFrame) -> DataFrame:
     facts = facts.withColumn("denied", _denied(t, F.col("status"))).withColumn(
         "onset_fallback", F.coalesce(F.col("onset_fallback"), F.lit(False))
     )
-    return first_copy(facts).withColumn("vocabulary_id", V.vocabulary_for(F.col("system")))
+    return facts.withColumn("vocabulary_id", V.vocabulary_for(F.col("system")))
+
+
+def fact_rows(corpus: DataFrame) -> DataFrame:
+    """The eight fact types projected to one narrow schema, deduplicated."""
+    return first_copy(fact_copies(corpus))
 
 
 def orphan_facts(facts: DataFrame, persons: DataFrame) -> DataFrame:
@@ -626,6 +634,7 @@ def route(facts: DataFrame, resolution: DataFrame, units: DataFrame) -> DataFram
         "resource_type",
         F.col("resource_id").alias("source_id"),
         F.col("patient_key").alias("person_source_value"),
+        "visit_ref",
         "visit_key",
         "start_date",
         "end_date",
@@ -651,3 +660,43 @@ def route(facts: DataFrame, resolution: DataFrame, units: DataFrame) -> DataFram
         "reject_reason",
         F.when(F.col("reject_reason").isNull(), issues).otherwise(F.array().cast("array<string>")).alias("issues"),
     )
+
+
+def map_components(corpus: DataFrame, observations: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
+    """The parts of panel observations, such as both values of a blood pressure, as rows of their own.
+
+    ``observations`` are the accepted ones, linked to persons and visits.  A part
+    goes to ``measurement`` or ``observation`` by its own concept's domain; a
+    concept of any other domain becomes 0.
+    """
+    parts = F.posexplode(J.array(F.col("resource"), "$.component"))
+    rows = corpus.where(F.col("resource_type") == "Observation").select("file_name", "position", parts.alias("component", "part")).where(J.is_object(F.col("part")))
+    p, coding = F.col("part"), V.first_coding(J.field(F.col("part"), "$.code"))
+    rows = rows.select(
+        "file_name", "position", "component",
+        V.vocabulary_for(J.text(coding, "$.system")).alias("vocabulary_id"), J.text(coding, "$.code").alias("code"),
+        J.number(p, "$.valueQuantity.value").alias("value_as_number"),
+        J.text(p, "$.valueQuantity.unit").alias("unit_source_value"), J.text(p, "$.valueQuantity.code").alias("unit_code"),
+    )
+    rows = rows.join(observations.select("file_name", "position", "source_id", "person_source_value", "start_date", "visit_key"), ["file_name", "position"])
+    rows = scratch(rows, "components")
+    codes = rows.select("vocabulary_id", "code").union(rows.select(F.lit("UCUM"), "unit_code"))
+    found = scratch(V.resolve(codes, concept, relationship).where("source_concept_id <> 0"), "component-codes")
+    of = lambda name, *more: found.select(F.col("vocabulary_id").alias("_v"), F.col("code").alias("_c"), F.col("concept_id").alias(name), *more)
+    rows = rows.join(of("resolved", "source_concept_id", "domain_id"), (F.col("vocabulary_id") == F.col("_v")) & (F.col("code") == F.col("_c")), "left").drop("_v", "_c")
+    rows = rows.join(of("unit").where("_v = 'UCUM'"), F.col("unit_code") == F.col("_c"), "left")
+    zero = F.lit(0).cast("long")
+    return rows.select(
+        "source_id",
+        "component",
+        "person_source_value",
+        F.when(F.col("domain_id") == "Measurement", "measurement").otherwise("observation").alias("target_table"),
+        F.when(F.col("domain_id").isin("Measurement", "Observation"), F.col("resolved")).otherwise(zero).alias("concept_id"),
+        F.coalesce("source_concept_id", zero).alias("source_concept_id"),
+        F.col("code").alias("source_value"),
+        "start_date",
+        "value_as_number",
+        F.coalesce("unit", zero).alias("unit_concept_id"),
+        "unit_source_value",
+        "visit_key",
+    )

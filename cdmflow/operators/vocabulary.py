@@ -183,6 +183,15 @@ def resolve(pairs: DataFrame, concept: DataFrame, relationship: DataFrame) -> Da
     )
 
 
+def changed_codes(codes: DataFrame, old: DataFrame, new: DataFrame, relationship: DataFrame) -> DataFrame:
+    """Codes (vocabulary_id, code) that two ``concept`` tables resolve differently, with both pairs of ids."""
+    pairs = codes.select("vocabulary_id", "code").where("vocabulary_id is not null and code is not null").distinct()
+    ids = lambda concept, age: resolve(pairs, concept, relationship).select(
+        "vocabulary_id", "code", F.col("concept_id").alias(f"{age}_concept_id"), F.col("source_concept_id").alias(f"{age}_source_concept_id"))
+    both = ids(old, "old").join(ids(new, "new"), ["vocabulary_id", "code"])
+    return both.where("old_concept_id <> new_concept_id or old_source_concept_id <> new_source_concept_id")
+
+
 def resolve_to_standard(corpus: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Resolution of every distinct (vocabulary_id, code) the facts use."""
     pairs = extract_codes(corpus).select("vocabulary_id", "code")

@@ -96,10 +96,19 @@ class CdmBuild:
         """Visit candidates (accepted and rejected), staged."""
         return self.inputs.stages.get("visits", lambda: M.map_visit(self.corpus, self.persons))
 
+    @property
+    def known_visits(self) -> DataFrame:
+        """The visits that facts may name."""
+        return self.visits
+
     @cached_property
     def fact_rows(self) -> DataFrame:
-        """Deduplicated fact projections of the eight fact types, staged."""
-        return self.inputs.stages.get("fact-rows", lambda: M.fact_rows(self.corpus), cluster_by=["resource_type"])
+        """Deduplicated fact projections of the eight fact types, staged.
+
+        All copies are written first, as deduplication reads them more than once.
+        """
+        copies = self.inputs.stages.get("fact-copies", lambda: M.fact_copies(self.corpus))
+        return self.inputs.stages.get("fact-rows", lambda: M.first_copy(copies), cluster_by=["resource_type"])
 
     @cached_property
     def providers(self) -> DataFrame:
@@ -131,7 +140,7 @@ class CdmBuild:
         """All deduplicated facts with routing, concepts, ``reject_reason`` and ``issues``, staged."""
 
         def build():
-            linked = M.linked_facts(self.fact_rows, self.persons, self.visits)
+            linked = M.linked_facts(self.fact_rows, self.persons, self.known_visits)
             return M.route(linked, self.resolution, self.units)
 
         return self.inputs.stages.get("facts", build, cluster_by=["target_table"])

@@ -24,6 +24,7 @@ from cdmflow.operators import derived as D
 from cdmflow.operators import exports as E
 from cdmflow.operators import linking as L
 from cdmflow.operators import mappers as M
+from cdmflow.operators import numbering as N
 from cdmflow.operators import quality as Q
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.metadata import cdm_source as _cdm_source
@@ -31,6 +32,7 @@ from cdmflow.plans import versions
 from cdmflow.plans.build import CdmBuild, LINEAGE_TABLES
 from cdmflow.plans.inputs import Inputs
 from cdmflow.plans.stage import is_folder
+from cdmflow.plans.write import write_all
 from cdmflow.session import shared_dir
 from cdmflow.sources import raw
 from cdmflow.sources import vocabulary_files as VF
@@ -100,8 +102,11 @@ def reconcile_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def merge_exports(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The current copy of every resource over all bulk exports, also written as a table that the loader reads."""
-    merged = E.fold_exports(spark, _run_dir(spark, "exports"), Inputs(spark, input_dir).ndjson)
+    """The current copy of every resource over all bulk exports, also written as a table that the loader reads.
+
+    Exports are folded into the table that earlier runs over the same folder left.
+    """
+    merged = E.fold_exports(spark, versions.output_folder(spark, "exports", input_dir), Inputs(spark, input_dir).ndjson)
     return spark.read.parquet(f"{merged}/fhir_ndjson.parquet").drop("line")
 
 
@@ -157,7 +162,7 @@ def resolve_gender(spark: SparkSession, input_dir: str) -> DataFrame:
 def map_visit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Accepted visit rows."""
     v = _build(spark, input_dir).visits
-    return M.accepted_visits(v).drop("file_name", "position", "reject_reason", "issues")
+    return M.accepted_visits(v).drop("file_name", "position", "reject_reason", "issues", "service_key", "participant_key")
 
 
 def link_provider_site(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -247,6 +252,30 @@ def map_procedure(spark: SparkSession, input_dir: str) -> DataFrame:
     return _mapped(spark, input_dir, "Procedure").select(*ROUTED_OUTPUT)
 
 
+def map_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The parts of panel observations as rows of their own."""
+    b = _build(spark, input_dir)
+    return M.map_components(b.corpus, b.facts_of("Observation"), b.concept, b.inputs.concept_relationship)
+
+
+def value_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spread of measured values per concept and unit."""
+    b = _build(spark, input_dir)
+    values = b.facts_of("Observation").where("resolved_concept_id <> 0 and value_as_number is not null")
+    return N.observed_values(values.select(F.col("resolved_concept_id").alias("concept_id"), "unit_concept_id", "person_source_value", F.col("value_as_number").alias("value")), b.concept)
+
+
+def assign_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Dense ids of persons, visits, drug exposures, providers and care sites, and the links between them.
+
+    All other research tables are numbered alike, in the written table of ids.
+    """
+    b = _build(spark, input_dir)
+    ids = N.assign_ids(M.accepted_persons(b.persons), M.accepted_visits(b.visits), b.providers, b.care_sites, b.accepted_facts)
+    shown = F.col("table_name").isin("person", "visit_occurrence", "drug_exposure", "provider", "care_site") & ~F.col("rerouted")
+    return ids.where(shown).select("table_name", "row_id", "file_name", "position", *N.LINKS)
+
+
 def route_by_domain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every accepted fact with its resolved domain, target table and kept concept."""
     b = _build(spark, input_dir)
@@ -551,25 +580,6 @@ def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> Dat
     return report
 
 
-def write_all(frames: dict[str, DataFrame], out: str, threads: int = 8) -> dict[str, str]:
-    """Write independent frames as Parquet folders under ``out``, several jobs at a time.
-
-    Each write is its own Spark job; submitting them from a small thread pool
-    lets the scheduler run small tables side by side instead of one after
-    another.  Returns the folder of each frame.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(item):
-        name, df = item
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return name, path
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return dict(pool.map(write, frames.items()))
-
-
 def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
     """Full load: write all 32 research tables, rejects, issues and lineage; rows per table.
 

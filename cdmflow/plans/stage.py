@@ -71,6 +71,13 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
+def scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: for steps inside an operator that are read more than once."""
+    path = f"{shared_dir(df.sparkSession)}/cdmflow-scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class StageStore:
     """Named stages under ``<shared dir>/cdmflow-stages/<key>``."""
 

@@ -118,8 +118,8 @@ def _json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(".json"))
 
 
-# A VARIANT holds at most 128 MiB; a longer document is parsed entry by entry.
-VARIANT_BYTES = 128 * 1024 * 1024
+# A VARIANT holds at most 128 MiB, which a document of many short values can fill with half as much text.
+# So a Bundle that can't be parsed whole is parsed entry by entry.
 LARGE_BUNDLE = "v struct<resourceType string, entry array<struct<resource string>>>, whole boolean"
 
 
@@ -128,7 +128,7 @@ def split_entries(body: Column) -> Column:
 
     A mark after the text is read only if the text is one complete value.
     """
-    read = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"whole":true}')), LARGE_BUNDLE)
+    read = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"whole":true}')), LARGE_BUNDLE, {"allowSingleQuotes": "false"})
     return F.when(read["whole"] & (read["v"]["resourceType"] == "Bundle"), F.coalesce(read["v"]["entry"]["resource"], F.array().cast("array<string>")))
 
 
@@ -146,19 +146,21 @@ def classify_documents(files: DataFrame) -> DataFrame:
     # As for lines, the generator keeps later filters from repeating the parse.
     docs = spread(_json_files(files)).select("file_name", "body", F.explode(F.array(J.parse_document(F.col("body")))).alias("doc"))
     doc = F.col("doc")
-    large = doc.isNull() & (F.octet_length("body") > VARIANT_BYTES - 1024)
-    docs = docs.select("file_name", "doc", F.when(large, split_entries(F.col("body"))).alias("entries"))
+    docs = docs.select("file_name", "doc", F.when(doc.isNull(), split_entries(F.col("body"))).alias("entries"))
 
     def item(position: Column, resource: Column, status: Column = F.lit("resource")) -> Column:
         return F.struct(position.cast("int").alias("position"), status.alias("status"), resource.alias("resource"))
 
-    def text_item(entry: Column, position: Column) -> Column:
-        too_large = F.octet_length(entry) > VARIANT_BYTES - 1024
-        return item(position, J.parse_object(entry), F.when(too_large, F.lit("resource_too_large")).otherwise(F.lit("resource")))
+    def text_item(read: Column, position: Column) -> Column:
+        # The whole text is valid, so an object that can't be parsed is too large.
+        too_large = read["resource"].isNull() & F.ltrim(read["text"]).startswith("{")
+        return item(position, read["resource"], F.when(too_large, F.lit("resource_too_large")).otherwise(F.lit("resource")))
+
+    read_entries = F.transform("entries", lambda e: F.struct(e.alias("text"), J.parse_object(e).alias("resource")))
 
     is_bundle = J.is_object(doc) & F.coalesce(J.text(doc, "$.resourceType") == "Bundle", F.lit(False))
     items = (
-        F.when(F.col("entries").isNotNull(), F.transform("entries", text_item))
+        F.when(F.col("entries").isNotNull(), F.transform(read_entries, text_item))
         .when(doc.isNull(), F.array(item(F.lit(None), doc, F.lit("malformed_file"))))
         .when(is_bundle, F.transform(J.array(doc, "$.entry"), lambda e, i: item(i, J.field(e, "$.resource"))))
         .otherwise(F.array(item(F.lit(0), doc)))

@@ -89,3 +89,12 @@ def test_files_are_read_in_splits_with_exact_line_numbers(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
     assert got == {(name, i): line.rstrip("\r") for name, lines in files.items() for i, line in enumerate(lines, 1)}
+
+
+def test_a_bundle_of_many_short_values_keeps_all_its_entries(spark):
+    """57 MiB of made-up values that take more than Spark's limit for one parsed document."""
+    numbers = "[" + ",".join(["1"] * 150_000) + "]"
+    entries = ",".join('{"resource":{"resourceType":"Basic","id":"%d","n":%s}}' % (i, numbers) for i in range(200))
+    files = spark.createDataFrame([("large.json", '{"resourceType":"Bundle","entry":[%s]}' % entries), ("cut.json", '{"resourceType":"Bundle","entry":[{')], "file_name string, body string")
+    got = raw.classify_documents(files).groupBy("file_name", "status").agg(F.count_distinct("position").alias("n")).collect()
+    assert {tuple(r) for r in got} == {("large.json", "resource", 200), ("cut.json", "malformed_file", 0)}
