@@ -20,11 +20,11 @@ SEQUENCE_COUNT = 5
 #: How far a sequence must diverge from what the shorter context predicts, in nats.
 DIVERGENCE = 10.0
 #: Words and sequences with at least this share of all tokens are looked up in the task, rarer ones by a join.
-FREQUENT = 2.0**-19
+FREQUENT = 2.0**-22
 #: Codes are marked in a table of 2**MARK_BITS bits; when it fills up, more of them are looked up in vain.
 MARK_BITS = 27
-#: Words whose codes a task remembers, and sequences that it counts before it passes the counts on.
-HELD, COUNTED = 500_000, 4_000_000
+#: Sequences that a task counts before it passes the counts on, and bytes that it takes apart at once.
+COUNTED, LETTERS = 4_000_000, 1 << 17
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -38,34 +38,88 @@ def stage(df: DataFrame, name: str) -> DataFrame:
         conf.set(key, before)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII spaces in lower case (A-Z only), then an empty one as the end."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
-
-
-class _Codes(dict):
-    """64-bit codes of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD:
-            self.clear()
-        self[word] = code = xxhash.xxh64_intdigest(word)
-        return code
-
-
 END = np.uint64(xxhash.xxh64_intdigest(b""))
-
-
-def _coded(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batches with the codes of all their words in a row, and the number of words of each text."""
-    code = _Codes().__getitem__
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A word's code is a polynomial in its bytes: differences of running sums, moved back to the text's start.
+FACTOR = 0x9E3779B97F4A7C15
+UP, DOWN = (np.cumprod(np.append(np.uint64(1), np.full(LETTERS, f, np.uint64)), dtype=np.uint64) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the factor and of its inverse; only a single very long word needs more than the prepared ones."""
+    if n < len(UP):
+        return UP, DOWN
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, t[1], np.uint64)), dtype=np.uint64) for t in (UP, DOWN))
+
+
+def _words(raw: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and code of every word in bytes in which texts begin at ``texts``."""
+    inner, edge = ~SPACE[raw], np.zeros(len(raw) + 1, bool)
+    edge[texts] = True
+    start = np.flatnonzero(inner & (edge[:-1] | ~np.append(False, inner[:-1])))
+    end = np.flatnonzero(inner & (edge[1:] | ~np.append(inner[1:], False))) + 1
+    up, down = _powers(len(raw))
+    sums = np.append(np.uint64(0), np.cumsum((raw + np.uint64(1)) * up[: len(raw)], dtype=np.uint64))
+    code = (sums[end] - sums[start]) * down[start]
+    code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return start, end, code ^ (code >> np.uint64(32))
+
+
+def _count_letters(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray, pairs: np.ndarray) -> None:
+    """Add the pairs of neighbouring bytes in different words to ``pairs``; a space comes before and after each word."""
+    one = np.unique(codes, return_index=True)[1]
+    length = end[one] - start[one] + 1
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    at = np.repeat(start[one], length) + place
+    before = np.where(place == 0, 32, raw[at - 1]).astype(np.int64)
+    after = np.where(place == np.repeat(length - 1, length), 32, raw[np.minimum(at, len(raw) - 1)])
+    pairs += np.bincount(before * 256 + after, minlength=len(pairs))
+
+
+def _spelled(raw: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Log10 probability of every word's letters, each after the one before it, and of its end."""
+    before = np.append(np.uint8(32), raw[:-1]).astype(np.int64)
+    before[start] = 32
+    sums = np.append(0.0, np.cumsum(letters[before * 256 + raw]))
+    return sums[end] - sums[start] + letters[raw[end - 1].astype(np.int64) * 256 + 32]
+
+
+def _coded(batches: Iterator[pa.RecordBatch], column: int = 0, pairs: np.ndarray | None = None, letters: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the codes of all their tokens in a row, the number of tokens of each text, and how words are spelled.
+
+    Tokens are words between ASCII spaces, A-Z in lower case, then one end for
+    each text. Letters are counted in ``pairs``; ``letters`` has their probabilities.
+    """
     for batch in batches:
-        for k in range(0, batch.num_rows, 1024):
-            part, found = batch.slice(k, 1024), []
-            for text in part.column(column):
-                words = tokens(text.as_py())
-                found.append(np.fromiter(map(code, words), np.uint64, len(words)))
-            yield part, np.concatenate(found), np.array([len(f) for f in found])
+        for k in range(0, batch.num_rows, 256):
+            part = batch.slice(k, 256)
+            texts = [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in part.column(column)]
+            first = np.append(0, np.cumsum([len(t) for t in texts]))
+            raw = np.frombuffer(b"".join(texts).lower(), np.uint8)
+            codes, starts, spelled, a = [], [], [], 0
+            while a < len(raw):
+                # Cut at a space, so that memory depends on the longest word and not on the text.
+                b = min(len(raw), a + LETTERS)
+                while b < len(raw) and not SPACE[raw[b]]:
+                    ahead = np.flatnonzero(SPACE[raw[b : b + LETTERS]])
+                    b = b + int(ahead[0]) if len(ahead) else min(len(raw), b + LETTERS)
+                low, high = np.searchsorted(first, [a, b])
+                start, end, code = _words(raw[a:b], first[low:high] - a)
+                if pairs is not None:
+                    _count_letters(raw[a:b], start, end, code, pairs)
+                if letters is not None:
+                    spelled.append(_spelled(raw[a:b], start, end, letters))
+                codes.append(code)
+                starts.append(start + a)
+                a = b
+            row = np.searchsorted(first, np.concatenate(starts), "right") - 1 if starts else np.zeros(0, int)
+            at = np.arange(len(row)) + row
+            out, how = np.full(len(row) + len(texts), END), np.zeros(len(row) + len(texts))
+            if codes:
+                out[at] = np.concatenate(codes)
+            if spelled:
+                how[at] = np.concatenate(spelled)
+            yield part, out, np.bincount(row, minlength=len(texts)) + 1, how
 
 
 def _joined(context: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -90,20 +144,21 @@ def _mark(codes: DataFrame) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    """Count words (``letters`` false), and the pairs of letters in them, with both bytes in one number."""
+    held, size, pairs = [], 0, np.zeros(1 << 16, np.int64)
 
-    def out():
-        code, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n.astype(np.int64))], ["code", "n"])
+    def out(code, n, letters):
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(np.full(len(n), letters))], ["code", "n", "letters"])
 
-    for _, codes, _ in _coded(batches):
+    for _, codes, _, _ in _coded(batches, pairs=pairs):
         held.append(codes)
         size += len(codes)
         if size > COUNTED:
-            yield out()
+            yield out(*np.unique(np.concatenate(held), return_counts=True), False)
             held, size = [], 0
     if size:
-        yield out()
+        yield out(*np.unique(np.concatenate(held), return_counts=True), False)
+    yield out(np.flatnonzero(pairs), pairs[pairs > 0], True)
 
 
 def _count_sequences(length: int, marks: np.ndarray):
@@ -117,7 +172,7 @@ def _count_sequences(length: int, marks: np.ndarray):
             _, at, n = np.unique(_joined(context, last), return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n.astype(np.int64))], ["context", "last", "n"])
 
-        for _, codes, _ in _coded(batches):
+        for _, codes, _, _ in _coded(batches):
             inner = codes != END
             use = np.ones(len(codes), bool)
             for k in range(1, length):
@@ -158,8 +213,20 @@ class Tree:
     distinct: int
     discount: float
     words: tuple[np.ndarray, np.ndarray]
+    letters: np.ndarray
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     marks: np.ndarray | None = None
+    known: np.ndarray | None = None
+
+    def unseen(self, spelled: np.ndarray) -> np.ndarray:
+        """Log10 probability of words that were never learned, from how they are spelled.
+
+        They share the probability that discounting took from known words. None
+        is likelier than half of the rarest known word.
+        """
+        total = max(self.total, 1)
+        share = np.log10(self.discount * self.distinct / total or 1.0)
+        return np.minimum(share + spelled, np.log10((1 - self.discount) / total / 2))
 
 
 def _find(codes: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,12 +273,17 @@ def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
     from what the shorter context predicts, so the tree grows with the corpus.
     Only words and sequences above a share of all tokens reach the driver.
     """
-    vocabulary = stage(texts.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "vocabulary")
+    counts = stage(texts.mapInArrow(_count_words, "code long, n long, letters boolean").groupBy("code", "letters").agg(F.sum("n").alias("n")), "vocabulary")
+    vocabulary = counts.where("not letters").drop("letters")
+    found = counts.where("letters").toArrow()  # at most 65,536 pairs
+    pairs = np.ones(1 << 16)
+    pairs[found["code"].to_numpy()] += found["n"].to_numpy()
+    letters = np.log10(pairs.reshape(256, 256) / pairs.reshape(256, 256).sum(axis=1, keepdims=True)).ravel()
     r = vocabulary.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     total = r.total or 0
     discount = min(0.9, max(0.1, r.once / max(r.once + 2 * r.twice, 1)))
     often = F.col("n") >= total * FREQUENT
-    tree = Tree(total, r.distinct, discount, _sorted(vocabulary.where(often), "n"))
+    tree = Tree(total, r.distinct, discount, _sorted(vocabulary.where(often), "n"), letters)
     level = vocabulary.withColumn("p", F.log10((F.col("n") - discount) / float(max(total, 1)))).withColumn("adds", F.lit(0.0))
     parts = []
     for length in range(1, depth + 2):
@@ -231,6 +303,7 @@ def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
             parts.append(entries.where("adds <> 0").select("code", F.lit(None).cast("long").alias("n"), "adds"))
     sequences = reduce(DataFrame.union, parts[1:])
     tree.marks = _mark(sequences)
+    tree.known = _mark(vocabulary)
     return tree, parts[0].union(sequences)
 
 
@@ -240,8 +313,8 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
     ``base_score`` is the log10 probability of the text's tokens by add-one
     smoothed word counts, ``score`` that by the tree: the longest context in it
     decides, and where that has no probability of its own for a word, the next
-    shorter one does, times its factor. A word that was never learned has the
-    probability that discounting took from known ones. Frequent words and
+    shorter one does, times its factor. Words that were never learned share the
+    probability that discounting took from known ones, by their letters. Frequent words and
     sequences are looked up in the task, all rarer ones by a join with the
     ``vocabulary``. Null and empty texts have one token, the end. Repeated rows stay.
     """
@@ -252,32 +325,35 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
         base, adds = np.log10((counts + 1) / size), np.log10((counts - tree.discount) / max(tree.total, 1))
         adds[np.searchsorted(words, tree.contexts[0][0])] += tree.contexts[0][1]
         row_ids = np.random.default_rng()
-        for part, codes, n in _coded(batches, 1):
+        for part, codes, n, spelled in _coded(batches, 1, letters=tree.letters):
             row, inner = np.repeat(np.arange(len(n)), n), codes != END
             at, has = _find(words, codes)
             total = lambda rows, values: np.bincount(rows, values, len(n)).astype(np.float64)
             b, s = total(row[has], base[at[has]]), total(row[has], adds[at[has]])
             seen = np.bincount(row[has], minlength=len(n))
-            rare = [(row[~has], codes[~has])]
+            maybe, unseen = ~has & _marked(tree.known, codes), tree.unseen(spelled)
+            new = ~has & ~maybe
+            s += total(row[new], unseen[new])
+            rare = [(row[maybe], codes[maybe], unseen[maybe])]
             use = np.ones(len(codes), bool)
             for sequences, more in tree.contexts[1:]:
                 codes, use = _joined(codes[:-1], codes[1:]), inner[: len(use) - 1] & use[1:]
                 live = np.flatnonzero(use & _marked(tree.marks, codes))
                 at, has = _find(sequences, codes[live])
                 s += total(row[live[has]], more[at[has]])
-                rare.append((row[live[~has]], codes[live[~has]]))
-            of, rest = (np.concatenate(side) for side in zip(*rare))
+                rare.append((row[live[~has]], codes[live[~has]], np.zeros((~has).sum())))
+            of, rest, without = (np.concatenate(side) for side in zip(*rare))
+            order = np.argsort(of, kind="stable")
             ends = np.append(0, np.cumsum(np.bincount(of, minlength=len(n)))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, rest[np.argsort(of, kind="stable")].view(np.int64))
-            columns = [pa.array(row_ids.integers(2**63, size=len(n))), part.column(0), pa.array(n), pa.array(seen), pa.array(b), pa.array(s), lists]
+            each = pa.StructArray.from_arrays([pa.array(rest[order].view(np.int64)), pa.array(without[order].astype(np.float32))], ["code", "unseen"])
+            columns = [pa.array(row_ids.integers(2**63, size=len(n))), part.column(0), pa.array(n), pa.array(seen), pa.array(b), pa.array(s), pa.ListArray.from_arrays(ends, each)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    rows = docs.select(id_col, text_col).mapInArrow(known, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+    rows = docs.select(id_col, text_col).mapInArrow(known, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<struct<code: long, unseen: float>>")
     rows = stage(rows, "known-words")
-    unknown = tree.discount * tree.distinct / max(tree.total, 1) or 1.0
-    by_code = rows.select("row", F.explode("rare").alias("rare")).join(vocabulary, same("rare", "code"))
-    rest = by_code.groupBy(F.col("row").alias("of")).agg(F.count("n").alias("seen"), F.sum(F.log10((F.col("n") + 1) / F.lit(size))).alias("b"), F.sum("adds").alias("s"))
+    by_code = rows.select("row", F.inline("rare")).withColumnRenamed("code", "rare").join(vocabulary, same("rare", "code"), "left")
+    rest = by_code.groupBy(F.col("row").alias("of")).agg(F.count("n").alias("seen"), F.sum(F.log10((F.col("n") + 1) / F.lit(size))).alias("b"), F.sum(F.coalesce("adds", "unseen")).alias("s"))
     joined = rows.drop("rare").join(rest, same("row", "of"), "left")
     zero = F.lit(0)
     n_known = F.col("n_known") + F.coalesce("seen", zero)
@@ -287,5 +363,5 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
         "n_tokens",
         n_known.alias("n_known"),
         (F.col("base_score") + F.coalesce("b", zero) - new * float(np.log10(size))).alias("base_score"),
-        (F.col("score") + F.coalesce("s", zero) + new * float(np.log10(unknown))).alias("score"),
+        (F.col("score") + F.coalesce("s", zero)).alias("score"),
     )

@@ -259,16 +259,75 @@ def test_archives_keep_pages_with_very_long_urls(spark):
     assert [r.uri for r in warc.read(warc.write(table, new_folder(spark, "warc-test"))).collect()] == [url]
 
 
+def tokens(text):
+    """Words between ASCII spaces, A-Z in lower case, and one end."""
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def brute_suffix_tree(train, depth=2):
+    """The tree as plain dictionaries: probabilities of words after the longest context that has one of its own."""
+    count = Counter(w for t in train for w in tokens(t))
+    total, n_counts = sum(count.values()), Counter(count.values())
+    discount = min(0.9, max(0.1, n_counts[1] / max(n_counts[1] + 2 * n_counts[2], 1)))
+    p = {(w,): (n - discount) / total for w, n in count.items()}
+    seen, factor = {(w,): n for w, n in count.items()}, {}
+    for length in range(2, depth + 2):
+        grams = Counter(tuple(t[i : i + length]) for t in map(tokens, train) for i in range(len(t) - length + 1))
+        live = {g: n for g, n in grams.items() if n >= suffix_tree.SEQUENCE_COUNT and b"" not in g[:-1]}
+        own, lower = {}, {}
+        for g, n in live.items():
+            expected = seen[g[:-1]] * p[g[1:]]
+            if n > expected and n * math.log(n / expected) - n + expected >= suffix_tree.DIVERGENCE:
+                own[g], lower[g] = (n - discount) / seen[g[:-1]], p[g[1:]]
+        for context in {g[:-1] for g in own}:
+            left = lambda part: max(1e-6, min(1, 1 - sum(v for g, v in part.items() if g[:-1] == context)))
+            factor[context] = left(own) / left(lower)
+        p |= {g: own.get(g) or p[g[1:]] * factor.get(g[:-1], 1) for g in live}
+        seen |= live
+
+    def after(context, word):
+        if context + (word,) in p:
+            return p[context + (word,)]
+        return after(context[1:], word) * factor.get(context, 1) if context else None
+
+    def score(text):
+        t = tokens(text)
+        return sum(math.log10(after(tuple(t[max(0, i - depth) : i]), w)) for i, w in enumerate(t))
+
+    return score
+
+
+def test_suffix_tree_equals_brute_force_on_known_words(spark):
+    phrases = ["red river stone", "blue bird sings", "a red river", "old stone bridge falls"]
+    train = [" ".join(RNG.choice([*phrases, *WORDS[:9]]) for _ in range(RNG.randint(0, 12))) for _ in range(700)]
+    tree, vocabulary = suffix_tree.fit(spark.createDataFrame([(t,) for t in train], "text string"))
+    score = brute_suffix_tree(train)
+    new = [*train[:60], "river red stone red river", "", "bridge\x0bFALLS  old"]
+    got = suffix_tree.score(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), tree, vocabulary).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx({i: score(t) for i, t in enumerate(new)}, abs=1e-6)
+
+
+def test_invented_words_score_below_real_text(spark):
+    train = [prose(40) for _ in range(300)]
+    tree, vocabulary = suffix_tree.fit(spark.createDataFrame([(t,) for t in train], "text string"))
+    invented = " ".join("".join(RNG.choice("aeinorst") for _ in range(RNG.randint(1, 9))) + "zz" for _ in range(40))
+    long_word = "ab" * 300_000
+    new = spark.createDataFrame([(1, train[0]), (2, invented), (3, " ".join(reversed(train[1].split()))), (4, f"sun {long_word} sky")], "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_tree.score(new, tree, vocabulary).collect()}
+    assert got[2].score / got[2].n_tokens < min(got[1].score / got[1].n_tokens, got[3].score / got[3].n_tokens) - 2
+    assert (got[4].n_tokens, got[4].n_known) == (4, 3)
+
+
 def test_suffix_tree_scores(spark, docs, no_docs):
     phrase = "under the terms of the licence"
     train = [phrase if RNG.random() < 0.3 else prose(12) for _ in range(800)]
     table = spark.createDataFrame([(t,) for t in train], "text string")
     tree, vocabulary = suffix_tree.fit(table)
-    count = Counter(w for t in train for w in suffix_tree.tokens(t))
+    count = Counter(w for t in train for w in tokens(t))
     total, kinds = sum(count.values()), len(count)
     assert (tree.total, tree.distinct) == (total, kinds) and len(tree.contexts[0][0]) > 0
     for r in suffix_tree.score(docs, tree, vocabulary).collect():
-        words = suffix_tree.tokens(TEXTS[r.doc_id])
+        words = tokens(TEXTS[r.doc_id])
         assert r.n_tokens == len(words) and r.n_known == sum(w in count for w in words)
         assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in words))
     new = spark.createDataFrame([(1, phrase), (2, " ".join(reversed(phrase.split())))], "doc_id long, text string")
