@@ -19,8 +19,9 @@ from cdmflow.llm.shared import same
 SEQUENCE_COUNT = 5
 #: How far a sequence must diverge from what the shorter context predicts, in nats.
 DIVERGENCE = 10.0
-#: Words and sequences with at least this share of all tokens are looked up in the task, rarer ones by a join.
-FREQUENT = 2.0**-22
+#: Words and sequences with at least this share of all tokens, and this count, are looked up in the task, rarer
+#: ones by a join. The share bounds what a task holds; an entry of a lower count would save few rows of the join.
+FREQUENT, WORTHWHILE = 2.0**-22, 20
 #: Codes are marked in a table of 2**MARK_BITS bits; when it fills up, more of them are looked up in vain.
 MARK_BITS = 27
 #: Sequences that a task counts before it passes the counts on, and bytes that it takes apart at once.
@@ -282,7 +283,7 @@ def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
     r = vocabulary.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     total = r.total or 0
     discount = min(0.9, max(0.1, r.once / max(r.once + 2 * r.twice, 1)))
-    often = F.col("n") >= total * FREQUENT
+    often = F.col("n") >= max(total * FREQUENT, WORTHWHILE)
     tree = Tree(total, r.distinct, discount, _sorted(vocabulary.where(often), "n"), letters)
     level = vocabulary.withColumn("p", F.log10((F.col("n") - discount) / float(max(total, 1)))).withColumn("adds", F.lit(0.0))
     parts = []
@@ -331,10 +332,10 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
             total = lambda rows, values: np.bincount(rows, values, len(n)).astype(np.float64)
             b, s = total(row[has], base[at[has]]), total(row[has], adds[at[has]])
             seen = np.bincount(row[has], minlength=len(n))
-            maybe, unseen = ~has & _marked(tree.known, codes), tree.unseen(spelled)
-            new = ~has & ~maybe
-            s += total(row[new], unseen[new])
-            rare = [(row[maybe], codes[maybe], unseen[maybe])]
+            rest = np.flatnonzero(~has)
+            maybe, unseen = _marked(tree.known, codes[rest]), tree.unseen(spelled[rest])
+            s += total(row[rest[~maybe]], unseen[~maybe])
+            rare = [(row[rest[maybe]], codes[rest[maybe]], unseen[maybe])]
             use = np.ones(len(codes), bool)
             for sequences, more in tree.contexts[1:]:
                 codes, use = _joined(codes[:-1], codes[1:]), inner[: len(use) - 1] & use[1:]

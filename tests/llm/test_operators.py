@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -186,6 +187,27 @@ def test_main_text_keeps_short_parts_of_the_article():
         assert html_text.main_text(f"<body>{links}{start}{lead}<p>{long}</p><p>{long}</p>{sources}{end}</body>").split("\n") == ["In short", long.strip(), long.strip(), "A source"]
 
 
+def test_main_text_leaves_out_named_parts_inside_the_article():
+    text = "A paragraph, with several marks, of the story itself. " * 4
+    names = """reader-comments ad-slot related-posts gdpr-banner share-buttons comment-list social-share newsletter-signup cookie-consent
+    promo-box sponsored-content advert-unit related-articles comments-section ad-container subscribe-form user-comments""".split()
+    for name in names:
+        for extra in ("Short, made up.", text[:150]):
+            page = f'<body><article><p>{text}</p><div class="{name}"><p>{extra}</p></div><p>{text}</p></article></body>'
+            assert html_text.main_text(page).split("\n") == [text.strip()] * 2, name
+    assert html_text.main_text(f'<article><div class="post has-comments"><p>{text}</p></div></article>') == text.strip()
+    assert html_text.main_text(f'<body><header>Site.</header><div id="main"><header><h1>Title</h1></header><p>{text}</p></div></body>').split("\n") == ["Title", text.strip()]
+    for icon in ("<svg/>", '<svg class="x" />', "<svg><text>x</text></svg>"):
+        assert html_text.main_text(f"<article><p>{icon}{text}</p></article>") == text.strip()
+
+
+def test_damaged_pages_take_no_longer_than_whole_ones():
+    start = time.process_time()
+    for piece in ("<a ", "<script ", '<a x="', "<!", "<div>", "<div>x", "<p>x</i>", "</div>", "<"):
+        html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 60
+
+
 def test_urls(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/fr/")]
     urls = ["http://A.Example.ORG/es/1?x#y", "https://example.org/en", "x://org", "http://borg/", "no scheme", None, "", "http://m.com/fr/2", "a://b://c.org/"]
