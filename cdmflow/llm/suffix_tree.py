@@ -40,7 +40,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 END = np.uint64(xxhash.xxh64_intdigest(b""))
-SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+ONE_SPACE = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 #: A word's code is a polynomial in its bytes: differences of running sums, moved back to the text's start.
 FACTOR = 0x9E3779B97F4A7C15
 UP, DOWN = (np.cumprod(np.append(np.uint64(1), np.full(LETTERS, f, np.uint64)), dtype=np.uint64) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
@@ -53,12 +53,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, t[1], np.uint64)), dtype=np.uint64) for t in (UP, DOWN))
 
 
-def _words(raw: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end and code of every word in bytes in which texts begin at ``texts``."""
-    inner, edge = ~SPACE[raw], np.zeros(len(raw) + 1, bool)
-    edge[texts] = True
-    start = np.flatnonzero(inner & (edge[:-1] | ~np.append(False, inner[:-1])))
-    end = np.flatnonzero(inner & (edge[1:] | ~np.append(inner[1:], False))) + 1
+def _words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and code of every word in bytes that end with a space."""
+    inner = np.append(False, raw != 32)
+    turns = np.flatnonzero(inner[1:] != inner[:-1])
+    start, end = turns[::2], turns[1::2]
     up, down = _powers(len(raw))
     sums = np.append(np.uint64(0), np.cumsum((raw + np.uint64(1)) * up[: len(raw)], dtype=np.uint64))
     code = (sums[end] - sums[start]) * down[start]
@@ -66,50 +65,41 @@ def _words(raw: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start, end, code ^ (code >> np.uint64(32))
 
 
-def _count_letters(raw: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray, pairs: np.ndarray) -> None:
-    """Add the pairs of neighbouring bytes in different words to ``pairs``; a space comes before and after each word."""
-    one = np.unique(codes, return_index=True)[1]
-    length = end[one] - start[one] + 1
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    at = np.repeat(start[one], length) + place
-    before = np.where(place == 0, 32, raw[at - 1]).astype(np.int64)
-    after = np.where(place == np.repeat(length - 1, length), 32, raw[np.minimum(at, len(raw) - 1)])
-    pairs += np.bincount(before * 256 + after, minlength=len(pairs))
-
-
-def _spelled(raw: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Log10 probability of every word's letters, each after the one before it, and of its end."""
-    before = np.append(np.uint8(32), raw[:-1]).astype(np.int64)
-    before[start] = 32
-    sums = np.append(0.0, np.cumsum(letters[before * 256 + raw]))
-    return sums[end] - sums[start] + letters[raw[end - 1].astype(np.int64) * 256 + 32]
+def _pairs(raw: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it as one number; a space comes before the first."""
+    pairs = raw.astype(np.int32)
+    pairs[1:] += raw[:-1].astype(np.int32) << 8
+    pairs[0] += 32 << 8
+    return pairs
 
 
 def _coded(batches: Iterator[pa.RecordBatch], column: int = 0, pairs: np.ndarray | None = None, letters: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Parts of the batches with the codes of all their tokens in a row, the number of tokens of each text, and how words are spelled.
 
     Tokens are words between ASCII spaces, A-Z in lower case, then one end for
-    each text. Letters are counted in ``pairs``; ``letters`` has their probabilities.
+    each text. Letters are counted in ``pairs``; ``letters`` has the log10
+    probability of each after the one before it, and of a word's end.
     """
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
             part = batch.slice(k, 256)
             texts = [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in part.column(column)]
-            first = np.append(0, np.cumsum([len(t) for t in texts]))
-            raw = np.frombuffer(b"".join(texts).lower(), np.uint8)
+            first = np.cumsum([0] + [len(t) + 1 for t in texts])
+            raw = np.frombuffer(b" ".join([*texts, b""]).lower().translate(ONE_SPACE), np.uint8)
             codes, starts, spelled, a = [], [], [], 0
             while a < len(raw):
-                # Cut at a space, so that memory depends on the longest word and not on the text.
+                # Cut after a space, so that memory depends on the longest word and not on the text.
                 b = min(len(raw), a + LETTERS)
-                while b < len(raw) and not SPACE[raw[b]]:
-                    ahead = np.flatnonzero(SPACE[raw[b : b + LETTERS]])
-                    b = b + int(ahead[0]) if len(ahead) else min(len(raw), b + LETTERS)
-                low, high = np.searchsorted(first, [a, b])
-                start, end, code = _words(raw[a:b], first[low:high] - a)
+                while raw[b - 1] != 32:
+                    ahead = np.flatnonzero(raw[b : b + LETTERS] == 32)
+                    b = b + int(ahead[0]) + 1 if len(ahead) else min(len(raw), b + LETTERS)
+                block = raw[a:b]
+                start, end, code = _words(block)
                 if pairs is not None:
-                    _count_letters(raw[a:b], start, end, code, pairs)
+                    pairs += np.bincount(_pairs(block), minlength=len(pairs))
                 if letters is not None:
-                    spelled.append(_spelled(raw[a:b], start, end, letters))
+                    sums = np.append(0.0, np.cumsum(letters[_pairs(block)]))
+                    spelled.append(sums[end + 1] - sums[start])
                 codes.append(code)
                 starts.append(start + a)
                 a = b
@@ -170,7 +160,10 @@ def _count_sequences(length: int, marks: np.ndarray):
 
         def out():
             context, last = (np.concatenate(side) for side in zip(*held))
-            _, at, n = np.unique(_joined(context, last), return_index=True, return_counts=True)
+            codes = _joined(context, last)
+            order = np.argsort(codes)
+            first = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0))
+            at, n = order[first], np.diff(np.append(first, len(order)))
             return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(last[at].view(np.int64)), pa.array(n.astype(np.int64))], ["context", "last", "n"])
 
         for _, codes, _, _ in _coded(batches):
@@ -230,12 +223,24 @@ class Tree:
         return np.minimum(share + spelled, np.log10((1 - self.discount) / total / 2))
 
 
-def _find(codes: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``sought`` stands in sorted ``codes``, and whether it does."""
-    if not len(codes):
-        return np.zeros(len(sought), int), np.zeros(len(sought), bool)
-    at = np.minimum(np.searchsorted(codes, sought), len(codes) - 1)
-    return at, codes[at] == sought
+class Lookup:
+    """Sorted codes; their first bits say where to look, as codes are spread evenly."""
+
+    BITS = 20
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = np.append(codes, np.uint64(2**64 - 1))
+        self.start = np.searchsorted(codes, np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS))
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``sought`` stands, and whether it does."""
+        at = self.start[(sought >> np.uint64(64 - self.BITS)).astype(np.int64)]
+        live = np.flatnonzero(self.codes[at] < sought)
+        while len(live):
+            at[live] += 1
+            live = live[self.codes[at[live]] < sought[live]]
+        has = (self.codes[at] == sought) & (at < len(self.codes) - 1)
+        return np.where(has, at, 0), has
 
 
 def _sorted(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -274,11 +279,12 @@ def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
     from what the shorter context predicts, so the tree grows with the corpus.
     Only words and sequences above a share of all tokens reach the driver.
     """
-    counts = stage(texts.mapInArrow(_count_words, "code long, n long, letters boolean").groupBy("code", "letters").agg(F.sum("n").alias("n")), "vocabulary")
+    counts = stage(texts.mapInArrow(_count_words, "code long, n long, letters boolean").repartition("code").groupBy("code", "letters").agg(F.sum("n").alias("n")), "vocabulary")
     vocabulary = counts.where("not letters").drop("letters")
     found = counts.where("letters").toArrow()  # at most 65,536 pairs
     pairs = np.ones(1 << 16)
     pairs[found["code"].to_numpy()] += found["n"].to_numpy()
+    pairs[32 * 257] = 1  # a space after another ends no word
     letters = np.log10(pairs.reshape(256, 256) / pairs.reshape(256, 256).sum(axis=1, keepdims=True)).ravel()
     r = vocabulary.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     total = r.total or 0
@@ -292,7 +298,8 @@ def fit(texts: DataFrame, depth: int = 2) -> tuple[Tree, DataFrame]:
         if length <= depth:
             shorter = level.where(F.col("n") >= SEQUENCE_COUNT)
             counted = texts.mapInArrow(_count_sequences(length + 1, _mark(shorter)), "context long, last long, n long")
-            counted = counted.groupBy("context", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= SEQUENCE_COUNT)
+            # Tasks have combined what they can, so rows are grouped only once they are dealt out.
+            counted = counted.repartition("context", "last").groupBy("context", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= SEQUENCE_COUNT)
             counted = stage(counted.mapInArrow(_with_code, "code long, context long, last long, n long"), "counted")
             level, contexts = _grow(shorter, counted, discount)
             adds = F.col("adds") + F.coalesce("factor", F.lit(0.0))
@@ -326,9 +333,10 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
         base, adds = np.log10((counts + 1) / size), np.log10((counts - tree.discount) / max(tree.total, 1))
         adds[np.searchsorted(words, tree.contexts[0][0])] += tree.contexts[0][1]
         row_ids = np.random.default_rng()
+        known_words, known_sequences = Lookup(words), [Lookup(c) for c, _ in tree.contexts[1:]]
         for part, codes, n, spelled in _coded(batches, 1, letters=tree.letters):
             row, inner = np.repeat(np.arange(len(n)), n), codes != END
-            at, has = _find(words, codes)
+            at, has = known_words.find(codes)
             total = lambda rows, values: np.bincount(rows, values, len(n)).astype(np.float64)
             b, s = total(row[has], base[at[has]]), total(row[has], adds[at[has]])
             seen = np.bincount(row[has], minlength=len(n))
@@ -337,10 +345,10 @@ def score(docs: DataFrame, tree: Tree, vocabulary: DataFrame, id_col: str = "doc
             s += total(row[rest[~maybe]], unseen[~maybe])
             rare = [(row[rest[maybe]], codes[rest[maybe]], unseen[maybe])]
             use = np.ones(len(codes), bool)
-            for sequences, more in tree.contexts[1:]:
+            for sequences, (_, more) in zip(known_sequences, tree.contexts[1:]):
                 codes, use = _joined(codes[:-1], codes[1:]), inner[: len(use) - 1] & use[1:]
                 live = np.flatnonzero(use & _marked(tree.marks, codes))
-                at, has = _find(sequences, codes[live])
+                at, has = sequences.find(codes[live])
                 s += total(row[live[has]], more[at[has]])
                 rare.append((row[live[~has]], codes[live[~has]], np.zeros((~has).sum())))
             of, rest, without = (np.concatenate(side) for side in zip(*rare))
