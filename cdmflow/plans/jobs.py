@@ -344,19 +344,20 @@ def concept_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
     return V.concept_hierarchy(i.concept, i.concept_ancestor, HYPERTENSION, "down")
 
 
-def load_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
+def load_vocabulary(spark: SparkSession, input_dir: str, onto: str | None = None) -> DataFrame:
     """Fold the tab-separated top-up into the typed vocabulary; rows added per table.
 
-    The merged tables are written under the shared folder; the target tables
-    of the input folder are never modified.
+    The merged tables are published under the shared folder, where
+    ``merged_vocabulary`` finds them; those of the input folder are never
+    modified. ``onto`` names an earlier result to add to instead.
     """
     i = Inputs(spark, input_dir)
     release = VF.release_tables(i.table("vocab_tsv"))
-    existing = {t: i.table(t) for t in schemas.VOCABULARY}
+    existing = {t: i.table(t) if onto is None else spark.read.parquet(f"{onto}/{t}.parquet") for t in schemas.VOCABULARY}
     merged, added = VF.merge_vocabulary(existing, release)
-    out = _run_dir(spark, "vocabulary")
-    for t, df in merged.items():
-        df.write.parquet(f"{out}/{t}")
+    out = versions.new_version(versions.output_folder(spark, "merged-vocabulary", input_dir))
+    write_all({f"{t}.parquet": df for t, df in merged.items()}, out)
+    versions.publish(spark, out)
     rows = [df.agg(F.count(F.lit(1)).cast("long").alias("rows_added")).select(F.lit(t).alias("table_name"), "rows_added")
             for t, df in added.items()]
     report = rows[0]
@@ -365,6 +366,11 @@ def load_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     return report
 
 
+def merged_vocabulary(spark: SparkSession, input_dir: str) -> str | None:
+    """The folder of the newest result of ``load_vocabulary``; loads can read it as their vocabulary."""
+    return versions.current(spark, versions.output_folder(spark, "merged-vocabulary", input_dir))
+
+
 def install_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build all eight vocabulary tables from a full release, in place of those installed before; rows per table."""
     release = VF.release_tables(Inputs(spark, input_dir).table("vocab_tsv"), schemas.RELEASE)
@@ -556,18 +562,21 @@ class FailedAudit(RuntimeError):
 def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Checks, repeated row ids, unmapped rates, rejects and issues in one written report, with the run status.
 
+    Reads the newest full load of the folder, and makes one only if there is none.
     With ``strict`` any violation raises ``FailedAudit`` once the report is
     written, so that a pipeline stops there.
     """
-    b = _build(spark, input_dir)
-    t = b.tables()
-    checks = Q.quality_checks(t, b.concept, b.as_of).select(
+    if versions.current(spark, versions.output_folder(spark, "cdm", input_dir)) is None:
+        load_cdm(spark, input_dir)
+    t = loaded_cdm(spark, input_dir)
+    rejects, issues = t.pop("_rejects"), t.pop("_issues")
+    checks = Q.quality_checks(t, Inputs(spark, input_dir).concept, dt.date.today()).select(
         F.lit("check").alias("section"), F.col("check_name").alias("item"), F.col("violations").cast("double").alias("value"))
     ids = Q.repeated_ids(t).select(F.lit("check"), F.concat("cdm_table", F.lit("_ids_are_unique")), F.col("repeated").cast("double"))
     checks = checks.union(ids)
     rates = Q.unmapped_rates(t).select(F.lit("unmapped_percent").alias("section"), F.col("field").alias("item"), F.col("percent").alias("value"))
-    rej = b.rejects.groupBy("reason").count().select(F.lit("rejects").alias("section"), F.col("reason").alias("item"), F.col("count").cast("double").alias("value"))
-    iss = b.issues.groupBy("issue_code").count().select(F.lit("issues").alias("section"), F.col("issue_code").alias("item"), F.col("count").cast("double").alias("value"))
+    rej = rejects.groupBy("reason").count().select(F.lit("rejects").alias("section"), F.col("reason").alias("item"), F.col("count").cast("double").alias("value"))
+    iss = issues.groupBy("issue_code").count().select(F.lit("issues").alias("section"), F.col("issue_code").alias("item"), F.col("count").cast("double").alias("value"))
     report = checks.unionByName(rates).unionByName(rej).unionByName(iss)
     failed = checks.agg(F.count_if(F.col("value") > 0).alias("n"))
     status = failed.select(F.lit("run").alias("section"), F.lit("failed_checks").alias("item"), F.col("n").cast("double").alias("value"))
@@ -602,11 +611,12 @@ def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def loaded_cdm(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """The research tables of the newest full load of a folder."""
+    """The research tables of the newest full load of a folder, with its ``_rejects`` and ``_issues``."""
     version = versions.current(spark, versions.output_folder(spark, "cdm", input_dir))
     if version is None:
         raise FileNotFoundError(f"no full load of {input_dir} yet")
-    return {t: spark.read.schema(s).parquet(f"{version}/{t}") for t, s in schemas.CDM.items()}
+    tables = {t: spark.read.schema(s).parquet(f"{version}/{t}") for t, s in schemas.CDM.items()}
+    return tables | {t: spark.read.parquet(f"{version}/{t}") for t in ("_rejects", "_issues")}
 
 
 # ------------------------------------------------------------------ cohorts

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cdmflow.operators import mappers as M
 from cdmflow.operators import vocabulary as V
-from cdmflow.plans import jobs
+from cdmflow.plans import jobs, versions
 from cdmflow.plans.inputs import Inputs
+from cdmflow.plans.write import write_all
 from cdmflow.sources import raw
 from conftest import concepts, ndjson, no_files
 
@@ -90,3 +91,17 @@ def test_quality_jobs_report_from_the_data_and_can_stop_a_run(spark, data_dir):
     if failed:
         with pytest.raises(jobs.FailedAudit):
             jobs.audit_load(spark, folder, strict=True)
+
+    # The audit reads what was loaded: a load in which a person stands twice fails it.
+    loaded = jobs.loaded_cdm(spark, folder)
+    version = versions.new_version(versions.output_folder(spark, "cdm", folder))
+    write_all(loaded | {"person": loaded["person"].union(loaded["person"])}, version)
+    versions.publish(spark, version)
+    failed = {r["item"]: r["value"] for r in jobs.audit_load(spark, folder).where("section = 'check'").collect()}
+    assert failed["person_ids_are_unique"] > 0
+
+
+def test_a_vocabulary_top_up_adds_nothing_the_second_time(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    assert sum(r.rows_added for r in jobs.load_vocabulary(spark, folder).collect()) > 0
+    assert {r.rows_added for r in jobs.load_vocabulary(spark, folder, onto=jobs.merged_vocabulary(spark, folder)).collect()} == {0}
