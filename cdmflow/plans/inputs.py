@@ -31,14 +31,15 @@ INPUT_TABLES = [
 
 
 class Inputs:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder; the vocabulary may come from another."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, vocabulary_dir: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.vocabulary_dir = (vocabulary_dir or folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.vocabulary_dir if name in schemas.VOCABULARY else self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

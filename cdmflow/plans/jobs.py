@@ -43,8 +43,8 @@ T2DM = 201826
 HCTZ = 974166
 
 
-def _build(spark: SparkSession, input_dir: str, as_of: dt.date | None = None) -> CdmBuild:
-    return CdmBuild(Inputs(spark, input_dir), as_of=as_of)
+def _build(spark: SparkSession, input_dir: str, vocabulary_dir: str | None = None) -> CdmBuild:
+    return CdmBuild(Inputs(spark, input_dir, vocabulary_dir))
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -374,18 +374,23 @@ def merged_vocabulary(spark: SparkSession, input_dir: str) -> str | None:
 def install_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build all eight vocabulary tables from a full release, in place of those installed before; rows per table."""
     release = VF.release_tables(Inputs(spark, input_dir).table("vocab_tsv"), schemas.RELEASE)
-    VF.require_text_codes(release["concept"])
     version = versions.new_version(versions.output_folder(spark, "vocabulary", input_dir))
-    write_all(release, version)
+    write_all({f"{t}.parquet": df for t, df in release.items()}, version)
+    VF.require_text_codes(spark.read.parquet(f"{version}/concept.parquet"))
     versions.publish(spark, version)
     rows = [
-        spark.read.parquet(f"{version}/{t}").agg(F.count(F.lit(1)).alias("rows_loaded")) if t in release
+        spark.read.parquet(f"{version}/{t}.parquet").agg(F.count(F.lit(1)).alias("rows_loaded")) if t in release
         else spark.range(1).select(F.lit(None).cast("long").alias("rows_loaded"))
         for t in schemas.RELEASE
     ]
     return reduce(DataFrame.unionByName, [r.select(F.lit(t).alias("table_name"), "rows_loaded") for t, r in zip(schemas.RELEASE, rows)])
 
 
+def installed_vocabulary(spark: SparkSession, input_dir: str) -> str | None:
+    """The folder of the newest result of ``install_vocabulary``."""
+    return versions.current(spark, versions.output_folder(spark, "vocabulary", input_dir))
+
+
 def cdm_source(spark: SparkSession, input_dir: str) -> DataFrame:
     """The one-row metadata table."""
     return _cdm_source(Inputs(spark, input_dir).vocabulary, "Synthetic FHIR exchange", "FHIR", "Data team", dt.date.today())
@@ -589,13 +594,16 @@ def audit_load(spark: SparkSession, input_dir: str, strict: bool = False) -> Dat
     return report
 
 
-def load_cdm(spark: SparkSession, input_dir: str) -> DataFrame:
+def load_cdm(spark: SparkSession, input_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Full load: write all 32 research tables, rejects, issues and lineage; rows per table.
 
+    ``vocabulary_dir`` names another folder with the vocabulary, such as
+    ``merged_vocabulary`` or ``installed_vocabulary``.
+
     The load takes the place of the last one from the same folder once all of
     it is written; ``loaded_cdm`` reads the current one.
     """
-    b = _build(spark, input_dir)
+    b = _build(spark, input_dir, vocabulary_dir)
     out = versions.new_version(versions.output_folder(spark, "cdm", input_dir))
     frames = b.tables(staged=False)
     frames["_rejects"] = b.rejects

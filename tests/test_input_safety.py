@@ -105,3 +105,13 @@ def test_a_vocabulary_top_up_adds_nothing_the_second_time(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     assert sum(r.rows_added for r in jobs.load_vocabulary(spark, folder).collect()) > 0
     assert {r.rows_added for r in jobs.load_vocabulary(spark, folder, onto=jobs.merged_vocabulary(spark, folder)).collect()} == {0}
+    more = Inputs(spark, folder, jobs.merged_vocabulary(spark, folder))
+    assert more.concept.count() > Inputs(spark, folder).concept.count() and more.ndjson.count() == Inputs(spark, folder).ndjson.count()
+
+
+def test_an_installed_vocabulary_can_be_loaded_with(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = {r.table_name: r.rows_loaded for r in jobs.install_vocabulary(spark, folder).collect()}
+    installed = Inputs(spark, folder, jobs.installed_vocabulary(spark, folder))
+    assert installed.concept.count() == rows["concept"] > 0
+    assert {r.table_name: r.rows for r in jobs.load_cdm(spark, folder, installed.vocabulary_dir).collect()}["person"] > 0
