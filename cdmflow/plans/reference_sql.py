@@ -601,24 +601,27 @@ SELECT e.person_source_value, e.source_id, clo.ingredient_concept_id, e.start_da
 FROM ex e JOIN clo ON clo.concept_id = e.concept_id WHERE e.concept_id <> 0
 """
 
+def _with_era(rows: str, concept: str) -> str:
+    """Each row with the first day of its era.
+
+    An era opens on a day for which no earlier row reaches back to within 30 days.
+    A row belongs to the last era that opened by its start.
+    """
+    same = f"x.person_source_value = r.person_source_value AND x.{concept} = r.{concept}"
+    return f"""
+  SELECT r.*, x.opens FROM {rows} r ASOF JOIN (
+    SELECT DISTINCT person_source_value, {concept}, start_date AS opens FROM {rows} r
+    WHERE NOT EXISTS (FROM {rows} x WHERE {same} AND x.start_date < r.start_date AND r.start_date - x.end_date <= 30)
+  ) x ON {same} AND r.start_date >= x.opens"""
+
+
 DRUG_ERA_CTE = f"""
 WITH roll AS ({INGREDIENT_ROLLUP}),
-ordered AS (
-  SELECT *, max(end_date) OVER (PARTITION BY person_source_value, ingredient_concept_id ORDER BY start_date, end_date
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
-  FROM roll
-),
-flagged AS (
-  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_date > prev_end + 30 THEN 1 ELSE 0 END)
-            OVER (PARTITION BY person_source_value, ingredient_concept_id ORDER BY start_date, end_date
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
-  FROM ordered
-),
 eras AS (
-  SELECT person_source_value, ingredient_concept_id AS drug_concept_id, min(start_date) AS drug_era_start_date,
+  SELECT person_source_value, ingredient_concept_id AS drug_concept_id, opens AS drug_era_start_date,
          max(end_date) AS drug_era_end_date, CAST(count(*) AS INTEGER) AS drug_exposure_count,
-         CAST(greatest(0, (max(end_date) - min(start_date) + 1) - sum(end_date - start_date + 1)) AS INTEGER) AS gap_days
-  FROM flagged GROUP BY person_source_value, ingredient_concept_id, grp
+         CAST(greatest(0, max(end_date) - opens + 1 - sum(end_date - start_date + 1)) AS INTEGER) AS gap_days
+  FROM ({_with_era("roll", "ingredient_concept_id")}) GROUP BY person_source_value, ingredient_concept_id, opens
 )
 """
 
@@ -836,23 +839,14 @@ SELECT p AS person_source_value, min(least(s, coalesce(e, s))) AS observation_pe
 FROM ev GROUP BY p
 """
 
-CONDITION_ERA = ROUTED_CTE + """,
-c AS (
+CONDITION_ERA = ROUTED_CTE + f""",
+diagnoses AS (
   SELECT pk AS person_source_value, concept_id, start_date, coalesce(end_date, start_date) AS end_date
   FROM routed WHERE target_table = 'condition_occurrence' AND concept_id <> 0
-),
-o AS (
-  SELECT *, max(end_date) OVER (PARTITION BY person_source_value, concept_id ORDER BY start_date, end_date
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM c
-),
-g AS (
-  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_date > prev_end + 30 THEN 1 ELSE 0 END)
-    OVER (PARTITION BY person_source_value, concept_id ORDER BY start_date, end_date
-          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM o
 )
-SELECT person_source_value, concept_id AS condition_concept_id, min(start_date) AS condition_era_start_date,
+SELECT person_source_value, concept_id AS condition_concept_id, opens AS condition_era_start_date,
        max(end_date) AS condition_era_end_date, CAST(count(*) AS INTEGER) AS condition_occurrence_count
-FROM g GROUP BY person_source_value, concept_id, grp
+FROM ({_with_era("diagnoses", "concept_id")}) GROUP BY person_source_value, concept_id, opens
 """
 
 ORACLE_SQL["routing_summary"] = ROUTING_SUMMARY
