@@ -130,40 +130,28 @@ class InclusionRule:
     hits: Callable[[DataFrame], DataFrame]
 
 
-def within_days(events: DataFrame, others: DataFrame, other_date: str, days: int, before: bool) -> DataFrame:
-    """Events with another row of the same person within ``days`` of their start.
-
-    ``before=True``: some other date in [start - days, start); ``before=False``:
-    some other date in [start, start + days].  No event is paired with every
-    row of its person: events and other rows are merged into one stream per
-    (person, calendar year) and a window carries the latest earlier (or the
-    next later) other date to each event.  Each other row is also copied into
-    the neighbouring year its window can reach, so a year boundary loses
-    nothing, and a person with a large share of the rows is spread over the
-    years of their record.
+def within_days(events: DataFrame, others: DataFrame, other_date: str, days: int, before: bool, least: int = 1) -> DataFrame:
+    """Events with at least ``least`` other rows of the same person within ``days`` of their start.
+
+    ``before=True`` counts other dates in [start - days, start);
+    ``before=False`` those in [start, start + days].  The number in a span is
+    the number up to its last day less the number up to the day before its
+    first, and one running count per person gives both.  Other rows are counted
+    per day and events asked about once per start day, so a person has a few
+    rows per calendar day in the window, however many records they have.
     """
-    if days > 365:
-        raise ValueError("look-ups are bucketed by year; use at most 365 days")
-    o = others.select("person_source_value", F.col(other_date).alias("_d")).where(F.col("_d").isNotNull())
-    reach = F.date_add("_d", days) if before else F.date_sub("_d", days)
-    o = o.select("person_source_value", "_d", F.explode(F.array_distinct(F.array(F.year("_d"), F.year(reach)))).alias("_bucket"))
-    ev = events.select("person_source_value", "event_id", F.col("start_date").alias("_d"), F.year("start_date").alias("_bucket"))
-    # Same-day order: an event sorts before the other rows of its day, so a
-    # look back sees strictly earlier dates and a look ahead sees the same day.
-    ev_kind, other_kind = 0, 1
-    stream = ev.select("person_source_value", "_bucket", "_d", F.lit(ev_kind).alias("_kind"), "event_id").unionByName(
-        o.select("person_source_value", "_bucket", "_d", F.lit(other_kind).alias("_kind"), F.lit(None).cast("long").alias("event_id"))
+    first, last = (-days, -1) if before else (0, days)
+    person = "person_source_value"
+    counted = others.where(F.col(other_date).isNotNull()).groupBy(person, F.col(other_date).cast("date").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    ends = F.array(
+        F.struct(F.date_add("start_date", last).alias("_d"), F.lit(1).alias("_sign")),
+        F.struct(F.date_add("start_date", first - 1).alias("_d"), F.lit(-1).alias("_sign")),
     )
-    order = Window.partitionBy("person_source_value", "_bucket").orderBy("_d", "_kind")
-    other_date_col = F.when(F.col("_kind") == other_kind, F.col("_d"))
-    if before:
-        near = F.max(other_date_col).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        ok = F.col("_near") >= F.date_sub("_d", days)
-    else:
-        near = F.min(other_date_col).over(order.rowsBetween(1, Window.unboundedFollowing))
-        ok = F.col("_near") <= F.date_add("_d", days)
-    hits = stream.withColumn("_near", near).where((F.col("_kind") == ev_kind) & F.coalesce(ok, F.lit(False)))
-    return events.join(hits.select("person_source_value", "event_id").distinct(), ["person_source_value", "event_id"], "left_semi")
+    asked = events.select(person, "start_date").distinct().select(person, "start_date", F.inline(ends))
+    stream = counted.unionByName(asked, allowMissingColumns=True)
+    so_far = F.coalesce(F.sum("_n").over(Window.partitionBy(person).orderBy("_d").rangeBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    spans = stream.withColumn("_so_far", so_far).where("_sign is not null").groupBy(person, "start_date").agg(F.sum(F.col("_sign") * F.col("_so_far")).alias("_within"))
+    return events.join(spans.where(F.col("_within") >= least), [person, "start_date"], "left_semi")
 
 
 def with_event_id(events: DataFrame) -> DataFrame:
@@ -210,10 +198,10 @@ def apply_inclusion_rules(events: DataFrame, hits: DataFrame, n_rules: int) -> D
 def best_event(events: DataFrame, hits: DataFrame) -> DataFrame:
     """Per person, the event meeting most rules, then lowest rule id, then earliest."""
     masked = rule_masks(events, hits)
-    w = Window.partitionBy("person_source_value").orderBy(
-        F.col("rule_count").desc(), F.col("min_rule_id").asc(), F.col("start_date").asc(), F.col("event_id").asc()
-    )
-    return masked.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    others = [c for c in masked.columns if c != "person_source_value"]
+    order = F.struct(-F.col("rule_count"), "min_rule_id", F.col("start_date"), F.col("event_id"))
+    best = masked.groupBy("person_source_value").agg(F.min_by(F.struct(*others), order).alias("_e"))
+    return best.select("person_source_value", "_e.*").select(*masked.columns)
 
 
 def inclusion_stats(events: DataFrame, hits: DataFrame, rule_names: list[str]) -> DataFrame:

@@ -30,7 +30,7 @@ MAX_PLAUSIBLE_AGE = 120
 class Check:
     name: str
     category: str  # conformance, completeness, plausibility
-    description: str
+    description: str  # what is counted as a violation
     table: str | None = None
     predicate: Callable[[], Column] | None = None
     custom: Callable[[dict, DataFrame, dt.date], DataFrame] | None = None
@@ -175,80 +175,80 @@ def _gender_valid(t, concept, as_of):
 
 
 CHECKS: list[Check] = [
-    Check("person_id_unique", "conformance", "person_id identifies one person", custom=_person_id_unique),
-    Check("gender_concept_id_valid", "conformance", "gender_concept_id exists in concept (0 included)",
+    Check("person_id_unique", "conformance", "ids given to more than one person", custom=_person_id_unique),
+    Check("gender_concept_id_valid", "conformance", "persons whose gender concept the vocabulary lacks",
           custom=_gender_valid),
-    Check("gender_concept_in_gender_domain", "conformance", "gender concept is in the Gender domain (or 0)",
+    Check("gender_concept_in_gender_domain", "conformance", "persons whose gender concept means something else than a gender",
           custom=_domain("person", "gender_concept_id", "Gender")),
-    Check("year_of_birth_present", "completeness", "year_of_birth is not null", "person",
+    Check("year_of_birth_present", "completeness", "persons without a birth year", "person",
           lambda: _c("year_of_birth").isNull()),
-    Check("year_of_birth_plausible", "plausibility", "year_of_birth within 120 years and not in the future",
+    Check("year_of_birth_plausible", "plausibility", "persons born in a later year, or too long ago to be alive",
           custom=_year_plausible),
-    Check("month_of_birth_plausible", "plausibility", "month_of_birth in 1-12 when present", "person",
+    Check("month_of_birth_plausible", "plausibility", "persons whose birth month no calendar has", "person",
           lambda: _c("month_of_birth").isNotNull() & ~_c("month_of_birth").between(1, 12)),
-    Check("day_of_birth_plausible", "plausibility", "day_of_birth in 1-31 when present", "person",
+    Check("day_of_birth_plausible", "plausibility", "persons whose birth day no month has", "person",
           lambda: _c("day_of_birth").isNotNull() & ~_c("day_of_birth").between(1, 31)),
-    Check("condition_person_fk", "conformance", "every condition person exists",
+    Check("condition_person_fk", "conformance", "conditions of nobody in the person table",
           custom=_anti("condition_occurrence", "person_id", "person", "person_id")),
-    Check("condition_concept_is_standard", "conformance", "condition concept is standard (or 0)",
+    Check("condition_concept_is_standard", "conformance", "mapped conditions that kept a source concept",
           custom=_concept_join("condition_occurrence", "condition_concept_id",
                                lambda j: (F.col("_v") != 0) & ~F.col("_std").eqNullSafe(F.lit("S")))),
-    Check("condition_concept_in_condition_domain", "conformance", "condition concept in the Condition domain (or 0)",
+    Check("condition_concept_in_condition_domain", "conformance", "mapped conditions that belong in another table",
           custom=_domain("condition_occurrence", "condition_concept_id", "Condition")),
-    Check("condition_end_after_start", "plausibility", "condition end not before start", "condition_occurrence",
+    Check("condition_end_after_start", "plausibility", "conditions that end before they begin", "condition_occurrence",
           lambda: _c("condition_end_date") < _c("condition_start_date")),
-    Check("condition_start_after_birth", "plausibility", "condition start year not before birth year",
+    Check("condition_start_after_birth", "plausibility", "conditions from years before the person's birth",
           custom=_condition_before_birth),
-    Check("every_person_has_observation_period", "completeness", "every person has an observation period",
+    Check("every_person_has_observation_period", "completeness", "persons never under observation",
           custom=_anti("person", "person_id", "observation_period", "person_id")),
-    Check("observation_period_end_after_start", "plausibility", "period end not before start", "observation_period",
+    Check("observation_period_end_after_start", "plausibility", "observation periods that end before they begin", "observation_period",
           lambda: _c("observation_period_end_date") < _c("observation_period_start_date")),
-    Check("events_within_observation_period", "plausibility", "condition starts inside the person's periods",
+    Check("events_within_observation_period", "plausibility", "conditions that begin while their person wasn't observed",
           custom=_events_within_period),
-    Check("visit_end_after_start", "plausibility", "visit end not before start", "visit_occurrence",
+    Check("visit_end_after_start", "plausibility", "visits that end before they begin", "visit_occurrence",
           lambda: _c("visit_end_date") < _c("visit_start_date")),
-    Check("measurement_person_fk", "conformance", "every measurement person exists",
+    Check("measurement_person_fk", "conformance", "measurements of nobody in the person table",
           custom=_anti("measurement", "person_id", "person", "person_id")),
-    Check("measurement_concept_in_measurement_domain", "conformance", "measurement concept in the Measurement domain (or 0)",
+    Check("measurement_concept_in_measurement_domain", "conformance", "mapped measurements that belong in another table",
           custom=_domain("measurement", "measurement_concept_id", "Measurement")),
-    Check("drug_person_fk", "conformance", "every drug exposure person exists",
+    Check("drug_person_fk", "conformance", "drug exposures of nobody in the person table",
           custom=_anti("drug_exposure", "person_id", "person", "person_id")),
-    Check("visit_fk_resolves", "conformance", "measurement visits exist",
+    Check("visit_fk_resolves", "conformance", "measurements that name a missing visit",
           custom=_anti("measurement", "visit_occurrence_id", "visit_occurrence", "visit_occurrence_id",
                        lambda: _c("visit_occurrence_id").isNotNull())),
-    Check("drug_concept_in_drug_domain", "conformance", "drug concept in the Drug domain (or 0)",
+    Check("drug_concept_in_drug_domain", "conformance", "mapped drug exposures whose concept isn't a drug",
           custom=_domain("drug_exposure", "drug_concept_id", "Drug")),
-    Check("observation_concept_in_observation_domain", "conformance", "observation concept in the Observation domain (or 0)",
+    Check("observation_concept_in_observation_domain", "conformance", "mapped observations that belong in another table",
           custom=_domain("observation", "observation_concept_id", "Observation")),
-    Check("all_event_concepts_are_standard", "conformance", "event concepts are standard (or 0)",
+    Check("all_event_concepts_are_standard", "conformance", "mapped facts of the four main tables that kept a source concept",
           custom=_event_concepts_standard),
-    Check("visit_fk_resolves_conditions", "conformance", "condition visits exist",
+    Check("visit_fk_resolves_conditions", "conformance", "conditions that name a missing visit",
           custom=_anti("condition_occurrence", "visit_occurrence_id", "visit_occurrence", "visit_occurrence_id",
                        lambda: _c("visit_occurrence_id").isNotNull())),
-    Check("drug_end_not_before_start", "plausibility", "drug end not before start", "drug_exposure",
+    Check("drug_end_not_before_start", "plausibility", "drug exposures that end before they begin", "drug_exposure",
           lambda: _c("drug_exposure_end_date") < _c("drug_exposure_start_date")),
-    Check("drug_era_end_after_start", "plausibility", "drug era end not before start", "drug_era",
+    Check("drug_era_end_after_start", "plausibility", "drug eras that end before they begin", "drug_era",
           lambda: _c("drug_era_end_date") < _c("drug_era_start_date")),
-    Check("condition_era_end_after_start", "plausibility", "condition era end not before start", "condition_era",
+    Check("condition_era_end_after_start", "plausibility", "condition eras that end before they begin", "condition_era",
           lambda: _c("condition_era_end_date") < _c("condition_era_start_date")),
-    Check("drug_era_concept_is_ingredient", "conformance", "drug era concepts are ingredients",
+    Check("drug_era_concept_is_ingredient", "conformance", "drug eras of products or groups instead of one ingredient",
           custom=_concept_join("drug_era", "drug_concept_id", lambda j: ~F.col("_class").eqNullSafe(F.lit("Ingredient")))),
-    Check("eras_do_not_overlap", "conformance", "drug eras of one person and ingredient do not overlap",
+    Check("eras_do_not_overlap", "conformance", "pairs of eras that should have been one, as they share a day",
           custom=_eras_overlap),
-    Check("era_person_fk", "conformance", "every era person exists", custom=_era_person_fk),
-    Check("all_type_concepts_are_standard", "conformance", "type concepts are standard", custom=_type_concepts_standard),
-    Check("birth_datetime_matches_birth_date_parts", "conformance", "birth_datetime agrees with the birth parts", "person",
+    Check("era_person_fk", "conformance", "eras of nobody in the person table", custom=_era_person_fk),
+    Check("all_type_concepts_are_standard", "conformance", "rows whose record type is no standard concept", custom=_type_concepts_standard),
+    Check("birth_datetime_matches_birth_date_parts", "conformance", "persons with two different birth dates", "person",
           lambda: _c("birth_datetime").isNotNull() & (
               (F.year("birth_datetime") != _c("year_of_birth"))
               | ~F.month("birth_datetime").eqNullSafe(_c("month_of_birth"))
               | ~F.dayofmonth("birth_datetime").eqNullSafe(_c("day_of_birth")))),
-    Check("procedure_person_fk", "conformance", "every procedure person exists",
+    Check("procedure_person_fk", "conformance", "procedures of nobody in the person table",
           custom=_anti("procedure_occurrence", "person_id", "person", "person_id")),
-    Check("procedure_concept_in_procedure_domain", "conformance", "procedure concept in the Procedure domain (or 0)",
+    Check("procedure_concept_in_procedure_domain", "conformance", "mapped procedures that belong in another table",
           custom=_domain("procedure_occurrence", "procedure_concept_id", "Procedure")),
-    Check("procedure_end_not_before_start", "plausibility", "procedure end not before start", "procedure_occurrence",
+    Check("procedure_end_not_before_start", "plausibility", "procedures that end before they begin", "procedure_occurrence",
           lambda: _c("procedure_end_date").isNotNull() & (_c("procedure_end_date") < _c("procedure_date"))),
-    Check("every_person_has_provenance", "completeness", "every person traces to a source resource", custom=_provenance),
+    Check("every_person_has_provenance", "completeness", "persons that can't be traced to a record they came from", custom=_provenance),
 ]
 
 
@@ -303,30 +303,29 @@ def unmapped_rates(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("percent", pct.cast("double"))
 
 
+BIRTH_DATED = {
+    "condition_occurrence": "condition_start_date", "drug_exposure": "drug_exposure_start_date",
+    "procedure_occurrence": "procedure_date", "measurement": "measurement_date",
+    "observation": "observation_date", "visit_occurrence": "visit_start_date",
+    "device_exposure": "device_exposure_start_date",
+}
+
+
+def _birth_date() -> Column:
+    """Birth date of a person row; an unknown month and day count as June 1."""
+    day = F.when(F.col("month_of_birth").isNull(), F.lit(1)).otherwise(F.coalesce(F.col("day_of_birth"), F.lit(1)))
+    return F.coalesce(F.col("birth_datetime").cast("date"), F.make_date("year_of_birth", F.coalesce("month_of_birth", F.lit(6)), day))
+
+
 def event_before_birth(tables: dict[str, DataFrame]) -> DataFrame:
     """Facts dated before birth, per table; unknown month and day count as June 1."""
-    p = tables["person"]
-    birth = F.coalesce(
-        F.col("birth_datetime").cast("date"),
-        F.make_date(F.col("year_of_birth"), F.coalesce(F.col("month_of_birth"), F.lit(6)),
-                    F.when(F.col("month_of_birth").isNull(), F.lit(1)).otherwise(F.coalesce(F.col("day_of_birth"), F.lit(1)))),
-    )
-    births = p.select("person_id", birth.alias("birth_date"))
-    dated = [
-        ("condition_occurrence", "condition_start_date"), ("drug_exposure", "drug_exposure_start_date"),
-        ("procedure_occurrence", "procedure_date"), ("measurement", "measurement_date"),
-        ("observation", "observation_date"), ("visit_occurrence", "visit_start_date"),
-        ("device_exposure", "device_exposure_start_date"),
-    ]
+    births = tables["person"].select("person_id", _birth_date().alias("birth_date"))
     parts = []
-    for table, col in dated:
-        j = tables[table].select("person_id", F.col(col).alias("d")).join(births, "person_id")
-        parts.append(j.agg(F.count_if(F.col("d") < F.col("birth_date")).alias("violations"), F.count(F.lit(1)).alias("rows")).select(
+    for table, col in BIRTH_DATED.items():
+        j = _counted(tables[table], "person_id", F.col(col).alias("d")).join(births, "person_id")
+        parts.append(j.agg(_violations(F.col("d") < F.col("birth_date")), F.coalesce(F.sum("_n"), F.lit(0)).alias("rows")).select(
             F.lit(table).alias("cdm_table"), F.lit(col).alias("date_field"), F.col("violations").cast("long"), F.col("rows").cast("long")))
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ----------------------------------------------------------- threshold suite
@@ -454,49 +453,85 @@ def override_thresholds(rules: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def _measure(rule, t: dict[str, DataFrame], concept: DataFrame, as_of: dt.date) -> DataFrame | None:
-    """(violating, total) for one rule as a one-row DataFrame."""
-    name, ctype, _, table, field, _, param, _ = rule
-    df = t.get(table)
-    if df is None:
-        return None
+# What a rule reads of the value profile: how a column's values are looked up.
+ROLES = {
+    "isPrimaryKey": "key", "isForeignKey": "person", "measurePersonCompleteness": "person",
+    "fkDomain": "concept", "isStandardValidConcept": "concept", "plausibleAfterBirth": "dated",
+}
 
-    def ratio(bad: Column, total: Column | None = None):
-        return df.agg(F.count_if(bad).alias("violating"), (total if total is not None else F.count(F.lit(1))).alias("total"))
 
-    if ctype == "isRequired":
-        return ratio(F.col(field).isNull())
-    if ctype == "isPrimaryKey":
-        d = df.groupBy(field).count()
-        return d.agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("violating"),
-                     F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
-    if ctype == "isForeignKey":
-        ref = t[param].select(F.col("person_id").alias("_k"))
-        j = df.select(field).join(ref, F.col(field) == F.col("_k"), "left")
-        return j.agg(F.count_if(F.col("_k").isNull()).alias("violating"), F.count(F.lit(1)).alias("total"))
-    if ctype in ("fkDomain", "isStandardValidConcept"):
-        c = concept.select(F.col("concept_id").alias("_k"), "domain_id", "standard_concept", "invalid_reason")
-        j = df.select(field).where(F.col(field) != 0).join(c, F.col(field) == F.col("_k"), "left")
-        bad = (F.col("_k").isNull() | (F.col("domain_id") != param)) if ctype == "fkDomain" else (
-            ~F.col("standard_concept").eqNullSafe(F.lit("S")) | F.col("invalid_reason").isNotNull())
-        return j.agg(F.count_if(bad).alias("violating"), F.count(F.lit(1)).alias("total"))
-    if ctype == "standardConceptRecordCompleteness":
-        return ratio(F.col(field) == 0)
-    if ctype == "plausibleValueLow":
-        return ratio(F.col(field).cast("date") < F.lit(param).cast("date"), F.count(F.col(field)))
-    if ctype == "plausibleValueHigh":
-        return ratio(F.col(field).cast("date") > F.lit(as_of), F.count(F.col(field)))
-    if ctype == "plausibleStartBeforeEnd":
-        return ratio(F.col(field) < F.col(param), F.count(F.col(field)))
-    if ctype == "measurePersonCompleteness":
-        persons = t["person"].select("person_id")
-        has = df.select(F.col("person_id").alias("_k")).distinct()
-        j = persons.join(has, F.col("person_id") == F.col("_k"), "left")
-        return j.agg(F.count_if(F.col("_k").isNull()).alias("violating"), F.count(F.lit(1)).alias("total"))
+def _profiled(rule) -> list[tuple]:
+    """(check_name, check_type, parameter, cdm_table, role, cdm_field) for each column that a rule needs."""
+    name, ctype, _, table, field, _, param, _ = rule
+    if ctype not in ROLES:
+        raise ValueError(f"unknown check type {ctype}")
     if ctype == "plausibleAfterBirth":
-        per = event_before_birth(t)
-        return per.agg(F.sum("violations").alias("violating"), F.sum("rows").alias("total"))
-    raise ValueError(f"unknown check type {ctype}")
+        columns = list(BIRTH_DATED.items())
+    elif ctype == "measurePersonCompleteness":
+        columns = [(table, "person_id"), ("person", "person_id")]
+    else:
+        columns = [(table, field)]
+    return [(name, ctype, param, t, ROLES[ctype], f) for t, f in columns]
+
+
+def value_profile(columns: set[tuple[str, str, str]], tables: dict[str, DataFrame], concept: DataFrame) -> DataFrame:
+    """What columns of the research tables hold, from one scan per table.
+
+    ``columns`` are (cdm_table, role, cdm_field). The role says what a value
+    is: a ``key`` of its own table, a ``person``, a ``concept``, or for
+    ``dated`` the person of a row with that date. Rows are counted per value
+    before values are looked up, so a concept or person that most rows share is
+    looked up once. The result has a few rows per column: ``found`` (the value
+    exists), ``domain_id`` and ``usable`` (standard and valid) of concepts,
+    with the number of ``rows`` and different ``values``, the rows whose value
+    is ``repeated`` and those dated before birth (``early``).
+    """
+    held = []
+    for table in sorted({t for t, _, _ in columns}):
+        cells = [
+            F.struct(
+                F.lit(role).alias("role"), F.lit(field).alias("cdm_field"),
+                F.col("person_id" if role == "dated" else field).cast("long").alias("value"),
+                (F.col(field) if role == "dated" else F.lit(None)).cast("date").alias("day"),
+            )
+            for t, role, field in sorted(columns) if t == table
+        ]
+        held.append(tables[table].select(F.lit(table).alias("cdm_table"), F.inline(F.array(*cells))))
+    held = reduce(DataFrame.unionByName, held).where("role <> 'concept' or value <> 0")
+    held = _counted(held, "cdm_table", "role", "cdm_field", "value", "day")
+
+    usable = F.col("standard_concept").eqNullSafe(F.lit("S")) & F.col("invalid_reason").isNull()
+    known = concept.select(F.lit("concept").alias("role"), F.col("concept_id").cast("long").alias("value"), "domain_id", usable.alias("usable"))
+    persons = tables["person"].select(F.explode(F.array(F.lit("person"), F.lit("dated"))).alias("role"), F.col("person_id").alias("value"), _birth_date().alias("birth"))
+    known = known.unionByName(persons, allowMissingColumns=True).withColumn("found", F.lit(True))
+
+    looked_up = held.join(known, ["role", "value"], "left").withColumn("found", F.coalesce("found", F.lit(False)))
+    return looked_up.groupBy("cdm_table", "role", "cdm_field", "found", "domain_id", "usable").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values"),
+        F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("repeated"),
+        F.sum(F.when(F.col("day") < F.col("birth"), F.col("_n")).otherwise(0)).alias("early"),
+    )
+
+
+def _profiled_rules(rules: list[tuple], tables: dict[str, DataFrame], concept: DataFrame) -> DataFrame:
+    """check_name, violating and total of the rules that look values up."""
+    needs = [n for rule in rules for n in _profiled(rule) if n[3] in tables]
+    profile = value_profile({n[3:] for n in needs}, tables, concept)
+    needs = concept.sparkSession.createDataFrame(needs, "check_name string, check_type string, parameter string, cdm_table string, role string, cdm_field string")
+    rows, found = F.col("rows"), F.col("found")
+    is_type = lambda *types: F.col("check_type").isin(*types)
+    everyone = F.when(F.col("cdm_table") == "person", F.col("values"))
+    violating = (
+        F.when(is_type("isPrimaryKey"), F.col("repeated"))
+        .when(is_type("isForeignKey"), F.when(~found, rows))
+        .when(is_type("fkDomain"), F.when(~found | (F.col("domain_id") != F.col("parameter")), rows))
+        .when(is_type("isStandardValidConcept"), F.when(~F.coalesce("usable", F.lit(False)), rows))
+        .when(is_type("plausibleAfterBirth"), F.col("early"))
+        .otherwise(F.coalesce(everyone, F.when(found, -F.col("values"))))
+    )
+    total = F.when(is_type("measurePersonCompleteness"), everyone).when(is_type("plausibleAfterBirth"), F.when(found, rows)).otherwise(rows)
+    measured = needs.join(profile, ["cdm_table", "role", "cdm_field"], "left").groupBy("check_name")
+    return measured.agg(F.coalesce(F.sum(violating), F.lit(0)).alias("violating"), F.coalesce(F.sum(total), F.lit(0)).alias("total"))
 
 
 SIMPLE_TYPES = {
@@ -524,14 +559,15 @@ def threshold_checks(rules: DataFrame, tables: dict[str, DataFrame], concept: Da
     """Run every rule; a rule fails when 100 * violating / total exceeds its threshold.
 
     The rule table is small and is read on the driver to plan the checks.
-    Single-table predicate rules are fused into one aggregate per table;
-    join-based rules run one aggregate each.  A rule whose table is unknown is
-    reported as errored.
+    Single-table predicate rules are fused into one aggregate per table; all
+    others read one profile of values (``value_profile``).  A rule whose table
+    is unknown is reported as errored.
     """
     spark = concept.sparkSession
     rule_rows = [tuple(r) for r in rules.collect()]
     parts, errored = [], []
     simple: dict[str, list[tuple]] = {}
+    looked_up = []
     for rule in rule_rows:
         name, ctype, _, table, *_ = rule
         if table not in tables:
@@ -539,8 +575,9 @@ def threshold_checks(rules: DataFrame, tables: dict[str, DataFrame], concept: Da
         elif ctype in SIMPLE_TYPES:
             simple.setdefault(table, []).append(rule)
         else:
-            m = _measure(rule, tables, concept, as_of)
-            parts.append(m.select(F.lit(name).alias("check_name"), F.col("violating").cast("long"), F.col("total").cast("long")))
+            looked_up.append(rule)
+    if looked_up:
+        parts.append(_profiled_rules(looked_up, tables, concept))
     for table, rs in simple.items():
         aggs = []
         for k, rule in enumerate(rs):

@@ -94,10 +94,11 @@ def test_within_days_matches_pairwise_check(spark):
     others = [(f"p{rng.randint(0, 2)}", d(rng.randint(0, 1000))) for _ in range(200)]
     od = spark.createDataFrame(others, "person_source_value string, x date")
     evs = ev.collect()
-    for before, days in ((True, 365), (False, 30), (True, 1), (False, 0)):
-        got = sorted(r.event_id for r in C.within_days(ev, od, "x", days, before).collect())
-        want = sorted(e.event_id for e in evs if any(
+    for before, days, least in ((True, 365, 1), (False, 30, 1), (True, 1, 1), (False, 0, 1), (True, 730, 40), (False, 600, 25), (True, 20, 2)):
+        got = sorted(r.event_id for r in C.within_days(ev, od, "x", days, before, least).collect())
+        want = sorted(e.event_id for e in evs if least <= sum(
             p == e.person_source_value and ((e.start_date - dt.timedelta(days=days) <= x < e.start_date) if before
                                            else (e.start_date <= x <= e.start_date + dt.timedelta(days=days)))
             for p, x in others))
-        assert got == want, (before, days)
+        assert got == want, (before, days, least)
+        assert least == 1 or 0 < len(got) < len(evs)

@@ -129,5 +129,11 @@ def test_every_threshold_check_type_counts_violations(spark):
     assert {k: got[k] for k in expected} == expected
     assert got["plausibleAfterBirth.all"][0] == 0
     assert {r.check_type for r in rules.collect()} == {k.split(".")[0] for k in expected} | {"plausibleAfterBirth"}
+    late = [r for r in Q.event_before_birth(t).collect() if r.violations]
+    assert late == []
+    t["condition_occurrence"] = t["condition_occurrence"].withColumn("condition_start_date", F.expr("if(person_id = 1, date'1979-12-31', condition_start_date)"))
+    before = Q.threshold_checks(rules.where("check_type = 'plausibleAfterBirth'"), t, c, dt.date(2025, 1, 1)).first()
+    assert (before.violating, before.total, before.status) == (2, 2, "fail")
+    assert {r.cdm_table: (r.violations, r.rows) for r in Q.event_before_birth(t).collect() if r.rows} == {"condition_occurrence": (2, 2)}
     repeated = {r.cdm_table: r.repeated for r in Q.repeated_ids(t).collect()}
     assert repeated == {"condition_occurrence": 1, "person": 0, "observation_period": 0, "drug_era": 0}
