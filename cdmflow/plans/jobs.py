@@ -25,6 +25,7 @@ from cdmflow.operators import exports as E
 from cdmflow.operators import linking as L
 from cdmflow.operators import mappers as M
 from cdmflow.operators import numbering as N
+from cdmflow.operators import profile as P
 from cdmflow.operators import quality as Q
 from cdmflow.operators import vocabulary as V
 from cdmflow.operators.metadata import cdm_source as _cdm_source
@@ -80,6 +81,11 @@ def resource_census(spark: SparkSession, input_dir: str) -> DataFrame:
     return AU.resource_census(Inputs(spark, input_dir).corpus)
 
 
+def profile_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which fields the raw records carry, per resource type."""
+    return P.profile_source(Inputs(spark, input_dir).corpus)
+
+
 def reference_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every resource's references as (field, item, target id) edges."""
     return L.reference_edges(Inputs(spark, input_dir).corpus)

@@ -13,10 +13,13 @@ index for Bundles (0 for a bare document).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdmflow.functions import json as J
+from cdmflow.session import shared_dir
 
 CORPUS_COLUMNS = ["file_name", "position", "resource_type", "resource_id", "resource"]
 
@@ -46,14 +49,111 @@ def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*.ndjson"
     )
 
 
-def documents_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder, recursively, as ``file_name, body``."""
-    base = folder.rstrip("/") + "/"
-    docs = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
+#: Files above this size are read in splits; smaller ones whole, by one task each.
+LARGE_FILE = 256 << 20
+
+
+def documents_from_files(spark: SparkSession, folder: str, large: int = LARGE_FILE) -> DataFrame:
+    """Every file of a folder, recursively, as ``file_name, first_position, body``.
+
+    A Bundle in a file of more than ``large`` bytes gives a Bundle for each of
+    its entries, with the entry's index as ``first_position``, so a file of any
+    size is read by many tasks. See ``split_bundles``.
+    """
+    size = F.col("_metadata.file_size")
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(size <= large)
+    docs = whole.select(F.col("_metadata.file_path").alias("path"), F.lit(0).alias("first_position"), F.col("value").alias("body"))
+    pieces = spark.read.text(folder, lineSep="}", recursiveFileLookup=True).where(size > large).select(
+        F.col("_metadata.file_path").alias("path"), size.alias("size"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("text"),
+    )
+    if not pieces.isEmpty():
+        docs = docs.unionByName(split_bundles(pieces))
+    rel = F.regexp_replace(F.col("path"), "^(file:(//)?)?" + _regex_escape(folder.rstrip("/") + "/"), "")
+    return docs.select(rel.alias("file_name"), "first_position", "body")
+
+
+def _add_sum_before(pieces: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier pieces of a file as ``name``, and write the result.
+
+    Each split is summed on its own; only the totals of splits are put in the order of the whole file.
+    """
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = pieces.groupBy("path", "block").agg(F.sum(value).alias("total"))
+    totals = totals.select("path", "block", F.coalesce(F.sum("total").over(before("path").orderBy("block")), F.lit(0)).alias("earlier"))
+    within = F.coalesce(F.sum(value).over(before("path", "block").orderBy("place")), F.lit(0))
+    summed = pieces.withColumn(name, within).join(totals, ["path", "block"]).withColumn(name, F.col(name) + F.col("earlier")).drop("earlier")
+    folder = f"{shared_dir(pieces.sparkSession)}/cdmflow-runs/pieces-{uuid.uuid4().hex}"
+    summed.write.parquet(folder)
+    return pieces.sparkSession.read.schema(summed.schema).parquet(folder)
+
+
+def _between_quotes(text: Column) -> Column:
+    """A text cut at the quotation marks that delimit strings; masked escapes keep its length."""
+    return F.split(F.regexp_replace(text, r"(?s)\\.", "__"), '"', -1)
+
+
+def split_bundles(pieces: DataFrame) -> DataFrame:
+    """Cut Bundles at their entries: ``path, first_position, body``, a Bundle of one entry each.
+
+    ``pieces`` are the texts between the closing braces of a file (``path,
+    size, block, place, text``), in order of split and place. The quotation
+    marks before a piece tell whether it starts within a string, and the brackets
+    outside strings how deep it lies. An item ends with a brace that leads back
+    to a value of the document itself; the items of ``entry`` are the entries.
+
+    An entry that isn't valid JSON gives a body that can't be parsed. A document
+    that is cut off or isn't a Bundle gives one row without a body. Elements of
+    ``entry`` that aren't objects are not counted.
+    """
+    pieces = _add_sum_before(pieces.withColumn("bytes", F.octet_length("text")), F.size(_between_quotes(F.col("text"))) - 1, "quotes")
+    parts = _between_quotes(F.col("text"))
+    outside = F.array_join(F.filter(parts, lambda _, i: (i + F.col("quotes")) % 2 == 0), " ")
+    closes = (F.col("quotes") + F.size(parts)) % 2 == 1
+    brackets = lambda kind: F.length("outside") - F.length(F.translate("outside", kind, ""))
+    pieces = pieces.select("*", outside.alias("outside"), closes.alias("closes"))
+    pieces = pieces.withColumn("change", brackets("{[") - brackets("}]") - F.col("closes").cast("int")).drop("outside", "quotes")
+    pieces = _add_sum_before(pieces, F.col("change"), "depth")
+    pieces = _add_sum_before(pieces, (F.col("closes") & (F.col("depth") + F.col("change") <= 2)).cast("int"), "item")
+
+    heads = _heads(pieces)
+    entry = heads.where("name = 'entry'").groupBy("path").agg(F.max_by(F.struct("item", "until", "cut"), "item").alias("head"))
+    # Every piece was taken to have a brace behind it, which the last one of a file may lack.
+    files = pieces.groupBy("path").agg((F.sum("change") == F.max("size") - F.sum(F.col("bytes") + 1)).alias("complete"))
+    files = files.join(heads.groupBy("path").agg(F.max("is_bundle").alias("is_bundle")), "path").join(entry, "path", "left")
+    readable = F.col("complete") & F.col("is_bundle")
+
+    first, until = F.col("head.item"), F.coalesce("head.until", F.lit(1 << 62))
+    entries = pieces.join(files.where(readable), "path").where((F.col("item") >= first) & (F.col("item") < until))
+    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "text")))
+    entries = entries.groupBy("path", "head", "item").agg(F.array_join(F.transform(in_order, lambda p: p["text"]), "}").alias("text"))
+    one = F.when(F.col("item") == first, F.substr("text", F.col("head.cut"))).otherwise(F.ltrim("text", F.lit(J.JSON_WS + ",")))
+    bundle = F.concat(F.lit('{"resourceType":"Bundle","entry":['), one, F.lit("}]}"))
+    entries = entries.select("path", (F.col("item") - first).cast("int").alias("first_position"), bundle.alias("body"))
+    return entries.unionByName(files.where(~readable).select("path", F.lit(None).cast("int").alias("first_position"), F.lit(None).cast("string").alias("body")))
+
+
+def _heads(pieces: DataFrame) -> DataFrame:
+    """Items that hold the name of a value of the document itself: ``path, item, until, name, is_bundle, cut``.
+
+    These start at the document's own level or leave an array for it. ``name`` is
+    set if an array of objects follows, whose first one starts at ``cut``;
+    the items before ``until`` belong to the same value.
+    """
+    starts = pieces.groupBy("path", "item").agg(F.min_by(F.struct("depth", "text"), F.struct("block", "place")).alias("start")).select("path", "item", "start.*")
+    starts = starts.where((F.col("depth") <= 1) | F.ltrim("text", F.lit(J.JSON_WS)).startswith("]"))
+    skipped = F.when(F.col("depth") == 0, F.instr("text", "{")).otherwise(0)
+    starts = starts.withColumn("skipped", skipped).withColumn("parts", _between_quotes(F.substr("text", F.col("skipped") + 1)))
+    opens = F.array_position(F.transform("parts", lambda p, i: (i % 2 == 0) & p.contains("{")), True).cast("int")
+    starts = starts.withColumn("opens", opens)
+    head = F.array_join(F.when(F.col("opens") > 0, F.slice("parts", 1, F.col("opens") - 1)).otherwise(F.col("parts")), '"')
+    opening = F.get("parts", F.col("opens") - 1)
+    return starts.select(
+        "path", "item", F.lead("item").over(Window.partitionBy("path").orderBy("item")).alias("until"),
+        F.when(opening.rlike(r"^\s*:\s*\[[^{\]]*\{"), F.get("parts", F.col("opens") - 2)).alias("name"),
+        head.rlike(r'"resourceType"\s*:\s*"Bundle"').alias("is_bundle"),
+        (F.col("skipped") + F.length(head) + 1 + F.instr(opening, "{")).alias("cut"),
     )
-    rel = F.regexp_replace(F.col("path"), "^(file:)?" + _regex_escape(base), "")
-    return docs.select(rel.alias("file_name"), "body")
 
 
 def _regex_escape(s: str) -> str:
@@ -141,12 +241,14 @@ def classify_documents(files: DataFrame) -> DataFrame:
     document gives one row at position 0.  ``status`` is ``resource``,
     ``malformed_file`` for a body that isn't valid JSON, or
     ``resource_too_large``, once for each resource too large to parse on its own.
+    Entries are counted from ``first_position`` if ``files`` has that column.
     """
     J.allow_repeated_keys(files.sparkSession)
     # As for lines, the generator keeps later filters from repeating the parse.
-    docs = spread(_json_files(files)).select("file_name", "body", F.explode(F.array(J.parse_document(F.col("body")))).alias("doc"))
+    first = F.col("first_position") if "first_position" in files.columns else F.lit(0)
+    docs = spread(_json_files(files)).select("file_name", first.alias("first"), "body", F.explode(F.array(J.parse_document(F.col("body")))).alias("doc"))
     doc = F.col("doc")
-    docs = docs.select("file_name", "doc", F.when(doc.isNull(), split_entries(F.col("body"))).alias("entries"))
+    docs = docs.select("file_name", "first", "doc", F.when(doc.isNull(), split_entries(F.col("body"))).alias("entries"))
 
     def item(position: Column, resource: Column, status: Column = F.lit("resource")) -> Column:
         return F.struct(position.cast("int").alias("position"), status.alias("status"), resource.alias("resource"))
@@ -166,7 +268,8 @@ def classify_documents(files: DataFrame) -> DataFrame:
         .otherwise(F.array(item(F.lit(0), doc)))
     )
     in_bundle = F.col("entries").isNotNull() | is_bundle
-    rows = docs.select("file_name", in_bundle.alias("in_bundle"), F.explode(items).alias("item")).select("file_name", "in_bundle", "item.*")
+    rows = docs.select("file_name", "first", in_bundle.alias("in_bundle"), F.explode(items).alias("item")).select("file_name", "first", "in_bundle", "item.*")
+    rows = rows.withColumn("position", F.col("position") + F.col("first")).drop("first")
     return rows.where((F.col("status") != "resource") | ~F.col("in_bundle") | J.is_object(F.col("resource"))).drop("in_bundle")
 
 

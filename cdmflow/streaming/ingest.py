@@ -22,26 +22,27 @@ LINE_SCHEMA = "file_name string, line_no long, line string"
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).where(F.col("status") != "blank")
-        resources = classified.where(F.col("status") == "resource").select(
-            "file_name", "line_no",
+        # Kept while both tables are written, so that each line is parsed once.
+        lines = classify_lines(batch).where(F.col("status") != "blank").select(
+            "file_name", "line_no", "status",
             J.text(F.col("resource"), "$.resourceType").alias("resource_type"),
             J.text(F.col("resource"), "$.id").alias("resource_id"),
             F.col("line").alias("json"),
-        )
-        quarantined = classified.where(F.col("status") == "malformed").select(
-            "file_name", "line_no", F.lit("malformed_line").alias("reason")
-        )
+        ).persist()
+        resources = lines.where(F.col("status") == "resource").drop("status")
+        quarantined = lines.where(F.col("status") == "malformed").select("file_name", "line_no", F.lit("malformed_line").alias("reason"))
         resources.write.mode("overwrite").parquet(f"{out_dir}/resources/batch_id={batch_id}")
         quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        lines.unpersist()
 
     return write
 
 
-def ingest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1, pattern: str = "*.parquet") -> None:
+def ingest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1000, pattern: str = "*.parquet") -> None:
     """Process every file under the ``source`` folder matching ``pattern`` and stop.
 
-    A restart with the same ``out_dir`` resumes from its checkpoint.
+    A restart with the same ``out_dir`` resumes from its checkpoint. A batch takes
+    up to ``files_per_batch`` new files, all at once.
     """
     J.allow_repeated_keys(spark)
     stream = (

@@ -98,3 +98,33 @@ def test_a_bundle_of_many_short_values_keeps_all_its_entries(spark):
     files = spark.createDataFrame([("large.json", '{"resourceType":"Bundle","entry":[%s]}' % entries), ("cut.json", '{"resourceType":"Bundle","entry":[{')], "file_name string, body string")
     got = raw.classify_documents(files).groupBy("file_name", "status").agg(F.count_distinct("position").alias("n")).collect()
     assert {tuple(r) for r in got} == {("large.json", "resource", 200), ("cut.json", "malformed_file", 0)}
+
+
+def test_large_bundle_files_are_read_in_splits(spark, tmp_path):
+    """Made-up Bundles whose strings hold braces, quotes and escapes, cut into splits of a few hundred bytes."""
+    odd = ['}', '{"a":[', 'x\\', '"resourceType":"Bundle","entry":[{', "é}}\n{", ""]
+    entries = [{"fullUrl": odd[i % 6], "resource": {"resourceType": "Patient", "id": str(i), "name": [{"text": odd[i % 5] * (i % 7)}], "x": {"y": {}}}} for i in range(60)]
+    entries[7] = {"request": {}}
+    bundle = {"meta": {"tag": [{"a": 1}, {"b": 2}], "z": {"y": {}}}, "link": [{"url": "}"}, {"url": "]"}], "resourceType": "Bundle", "entry": entries, "signature": {"who": {}}}
+    texts = {
+        "compact.json": json.dumps(bundle, separators=(",", ":")), "indented.json": json.dumps(bundle, indent=2, ensure_ascii=False) + "\n",
+        "last.json": json.dumps({"entry": entries, "total": 3, "resourceType": "Bundle"}), "none.json": json.dumps({"resourceType": "Bundle", "link": [{"url": "a" * 900}]}),
+        "cut.json": json.dumps(bundle)[:-1], "cut_in_string.json": json.dumps(bundle)[:2001], "list.json": json.dumps({"resourceType": "List", "entry": entries}),
+        "small.json": json.dumps({"resourceType": "Bundle", "entry": entries[:2]}),
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        files = raw.documents_from_files(spark, str(tmp_path / "in"), large=600)
+        read = lambda df: sorted(((r.file_name, r.position, r.j) for r in df.selectExpr("file_name", "position", "to_json(resource) j").collect()), key=str)
+        got = read(raw.read_bundles(spark, files))
+        bad = {r.file_name for r in raw.bundle_rejects(spark, files).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = raw.documents_from_files(spark, str(tmp_path / "in"))
+    assert got == [r for r in read(raw.read_bundles(spark, whole)) if r[0] != "list.json"]
+    assert len(got) == 3 * 59 + 2
+    assert bad == {"cut.json", "cut_in_string.json", "list.json"}
