@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Different (type, path, text) that a task counts before it passes the counts on.
+#: Different counts, and characters of their texts, that a task holds before it passes them on.
 HELD_COUNTS = 200_000
+HELD_CHARACTERS = 1 << 25
 
 COUNTS = "resource_type string, path string, text string, resources long, occurrences long, numbers long"
 
@@ -33,6 +34,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts: a row without text per type and path, and one for each of its texts."""
     paths: dict[tuple, list[int]] = {}
     texts: Counter = Counter()
+    characters = 0
 
     def counted() -> pa.RecordBatch:
         rows = [(t, p, None, *n) for (t, p), n in paths.items()] + [(t, p, text, 0, n, 0) for (t, p, text), n in texts.items()]
@@ -53,8 +55,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.add(path)
                 if isinstance(value, str):
                     texts[rtype, path, value] += 1
-            if len(texts) + len(paths) >= HELD_COUNTS:
+                    characters += len(value)
+            if len(texts) + len(paths) >= HELD_COUNTS or characters >= HELD_CHARACTERS:
                 yield counted()
+                characters = 0
     if paths:
         yield counted()
 
