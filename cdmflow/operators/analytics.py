@@ -64,13 +64,17 @@ def prevalence(persons: DataFrame, periods: DataFrame, conditions: DataFrame, se
 
 
 def observation_summary(periods: DataFrame) -> DataFrame:
-    """Mean years observed, shortest span in days, and people observed under a year."""
+    """Mean years observed, shortest span in days, and people observed under a year.
+
+    Both end days are observed. A year is over 365 days after the start, as for
+    cohorts and ``prevalence``.
+    """
     days = F.datediff("observation_period_end_date", "observation_period_start_date") + 1
     return periods.agg(
         F.count(F.lit(1)).cast("long").alias("persons"),
         (F.avg(days) / 365.25).alias("mean_years_observed"),
         F.min(days).cast("int").alias("min_days_observed"),
-        F.count_if(days < 365).cast("long").alias("persons_under_one_year"),
+        F.count_if(days <= 365).cast("long").alias("persons_under_one_year"),
     )
 
 

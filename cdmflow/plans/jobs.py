@@ -379,7 +379,7 @@ def merged_vocabulary(spark: SparkSession, input_dir: str) -> str | None:
 
 def install_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build all eight vocabulary tables from a full release, in place of those installed before; rows per table."""
-    release = VF.release_tables(Inputs(spark, input_dir).table("vocab_tsv"), schemas.RELEASE)
+    release = VF.release_tables(Inputs(spark, input_dir).table("vocab_tsv"), schemas.RELEASE, blank_lines=True)
     version = versions.new_version(versions.output_folder(spark, "vocabulary", input_dir))
     write_all({f"{t}.parquet": df for t, df in release.items()}, version)
     VF.require_text_codes(spark.read.parquet(f"{version}/concept.parquet"))

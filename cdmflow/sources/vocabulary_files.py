@@ -29,9 +29,11 @@ def _table_of(file_name):
     return F.when(file_name.endswith(".csv"), F.lower(base))
 
 
-def release_tables(lines: DataFrame, tables: dict[str, T.StructType] = schemas.VOCABULARY) -> dict[str, DataFrame]:
+def release_tables(lines: DataFrame, tables: dict[str, T.StructType] = schemas.VOCABULARY, blank_lines: bool = False) -> dict[str, DataFrame]:
     """Typed DataFrames of those of ``tables`` that the release has.
 
+    With ``blank_lines`` an empty line is a row without values, so that rows can
+    be checked against the files' line counts; else it is skipped.
     Header lines are tiny (one per file) and are read on the driver to learn
     each file's column order; the data lines stay distributed.
     """
@@ -47,7 +49,7 @@ def release_tables(lines: DataFrame, tables: dict[str, T.StructType] = schemas.V
     for h in headers:
         table = h["table_name"]
         names = [n.strip() for n in h["line"].split("\t")]
-        rows = tagged.where((F.col("file_name") == h["file_name"]) & (F.col("line_no") > 1) & (F.col("line") != ""))
+        rows = tagged.where((F.col("file_name") == h["file_name"]) & (F.col("line_no") > 1) & (F.lit(blank_lines) | (F.col("line") != "")))
         fields = F.split(F.col("line"), "\t", -1)
         cols = []
         for f in tables[table].fields:
