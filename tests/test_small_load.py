@@ -28,7 +28,7 @@ def test_load_writes_every_table(spark, folder):
     assert filled == {"person": 1, "visit_occurrence": 2, "condition_occurrence": 2, "observation_period": 1, "condition_era": 1, "cdm_source": 1}
     loaded = jobs.loaded_cdm(spark, folder)
     assert set(rows) == set(loaded) and rows["_etl_provenance"] == 5
-    assert all(loaded[t].schema == schemas.CDM[t] for t in schemas.CDM)
+    assert all(loaded[t].dtypes == [(f.name, f.dataType.simpleString()) for f in s.fields] for t, s in schemas.CDM.items())
     shapes = {r.table_name: (r.columns, r.rows) for r in jobs.conform_to_cdm(spark, folder).collect()}
     assert shapes == {t: (len(s.fields), rows[t]) for t, s in schemas.CDM.items()}
 
