@@ -128,3 +128,9 @@ def test_large_bundle_files_are_read_in_splits(spark, tmp_path):
     assert got == [r for r in read(raw.read_bundles(spark, whole)) if r[0] != "list.json"]
     assert len(got) == 3 * 59 + 2
     assert bad == {"cut.json", "cut_in_string.json", "list.json"}
+
+
+def test_each_text_is_parsed_once(spark):
+    lines = ndjson(spark, {"resourceType": "Patient", "id": "p1"})
+    plan = raw.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
