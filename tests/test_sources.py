@@ -134,3 +134,13 @@ def test_each_text_is_parsed_once(spark):
     lines = ndjson(spark, {"resourceType": "Patient", "id": "p1"})
     plan = raw.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_entries_of_a_bundle_do_not_carry_the_whole_document(spark):
+    # A made-up Bundle for the test; its second entry holds no resource.
+    files = spark.createDataFrame([("a.json", '{"resourceType": "Bundle", "entry": [{"resource": {"id": "p1"}}, {"resource": 3}]}')], "file_name string, body string")
+    rows = raw.classify_documents(files)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    carried = plan.split("], false, [item#")[0].rsplit("[", 1)[1]
+    assert "file_name#" in carried and "doc#" not in carried
+    assert [(r.position, r.status) for r in rows.select("position", "status").collect()] == [(0, "resource")]
