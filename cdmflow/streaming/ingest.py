@@ -20,10 +20,20 @@ from cdmflow.sources.raw import classify_lines
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
 
+#: Bytes of text that one task parses and keeps.
+TASK_TEXT = 64 << 20
+
+
+def dealt_out(batch: DataFrame, task_text: int = TASK_TEXT) -> DataFrame:
+    """Deal out a batch so that tasks hold about ``task_text`` bytes of lines each, however large its files are."""
+    size = batch.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    return batch.repartition(max(batch.sparkSession.sparkContext.defaultParallelism, -(-size // task_text)))
+
+
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Kept while both tables are written, so that each line is parsed once.
-        lines = classify_lines(batch).where(F.col("status") != "blank").select(
+        lines = classify_lines(dealt_out(batch), dealt_out=True).where(F.col("status") != "blank").select(
             "file_name", "line_no", "status",
             J.text(F.col("resource"), "$.resourceType").alias("resource_type"),
             J.text(F.col("resource"), "$.id").alias("resource_id"),

@@ -115,3 +115,11 @@ def test_an_installed_vocabulary_can_be_loaded_with(spark, data_dir):
     installed = Inputs(spark, folder, jobs.installed_vocabulary(spark, folder))
     assert installed.concept.count() == rows["concept"] > 0
     assert {r.table_name: r.rows for r in jobs.load_cdm(spark, folder, installed.vocabulary_dir).collect()}["person"] > 0
+
+
+def test_stream_batches_are_dealt_out_by_their_text(spark):
+    from cdmflow.streaming.ingest import dealt_out
+
+    lines = spark.range(1000).coalesce(1).selectExpr("'f' file_name", "id line_no", "repeat('x', 100) line")
+    assert dealt_out(lines, 5000).rdd.getNumPartitions() == 20
+    assert dealt_out(lines.limit(0)).count() == 0
