@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cdmflow import schemas
 from cdmflow.operators import derived as D
+from cdmflow.operators import linking as L
 from cdmflow.operators import mappers as M
 from cdmflow.operators import vocabulary as V
 from cdmflow.plans.inputs import Inputs
@@ -108,7 +109,8 @@ class CdmBuild:
         All copies are written first, as deduplication reads them more than once.
         """
         copies = self.inputs.stages.get("fact-copies", lambda: M.fact_copies(self.corpus))
-        return self.inputs.stages.get("fact-rows", lambda: M.first_copy(copies), cluster_by=["resource_type"])
+        later = self.inputs.stages.get("later-copies", lambda: L.later_copies(copies))
+        return self.inputs.stages.get("fact-rows", lambda: L.without_copies(copies, later), cluster_by=["resource_type"])
 
     @cached_property
     def providers(self) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmflow.functions.references import key_of_text
+from cdmflow.operators import linking as L
 
 CASES = [
     ("Patient/7", "7"), ("Patient/7/_history/2", "7"), ("https://h/a/Patient/7", "7"), ("urn:uuid:7", "7"),
@@ -37,3 +38,14 @@ def test_non_string_and_identifier_only_references(spark):
         ("Encounter", "participant.individual", 0, "a", False),
         ("Encounter", "participant.individual", 1, "b", False),
     ]
+
+
+def test_facts_without_their_later_copies(spark):
+    # Made-up rows for the test: b comes three times, once in two equal rows; rows without an id are never copies.
+    rows = [("f1", 1, "T", "a"), ("f1", 2, "T", "b"), ("f1", 2, "T", "b"), ("f1", 3, "T", "b"), ("f2", 1, "T", "b"),
+            ("f2", 1, "U", "b"), ("f1", 4, "T", None), ("f1", 5, "T", None), ("f1", None, "T", "c")]
+    df = spark.createDataFrame(rows, "file_name string, position int, resource_type string, resource_id string")
+    later = L.later_copies(df)
+    assert sorted((r.file_name, r.position) for r in later.collect()) == [("f1", 3), ("f2", 1)]
+    kept = lambda x: sorted(map(str, x.collect()))
+    assert kept(L.without_copies(df, later)) == kept(L.first_copy(df).select(*df.columns))
