@@ -30,7 +30,7 @@ from cdmflow.operators.exports import fold_exports
 from cdmflow.plans import versions
 from cdmflow.plans.build import CdmBuild, DRUG_TYPES, person_key
 from cdmflow.plans.inputs import Inputs
-from cdmflow.plans.stage import StageStore
+from cdmflow.plans.stage import StageStore, scratch
 from cdmflow.plans.write import write_all
 from cdmflow.sources import raw
 
@@ -78,11 +78,16 @@ def _of(df: DataFrame, people: DataFrame, how: str) -> DataFrame:
 
 
 def changed_lines(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current copies that came, and those that went, between two states of the folded exports."""
-    mark = lambda df: df.withColumn("_text", F.xxhash64("line"))
-    key = ["file_name", "line_no", "_text"]
-    a, b = mark(before), mark(after)
-    return b.join(a.select(*key), key, "left_anti").drop("_text"), a.join(b.select(*key), key, "left_anti").drop("_text")
+    """Places and text hashes of current copies that came, and of those that went, between two states of the folded exports."""
+    a, b = [df.select("file_name", "line_no", F.xxhash64("line").alias("text_hash")) for df in (before, after)]
+    key = a.columns
+    return b.join(a, key, "left_anti"), a.join(b, key, "left_anti")
+
+
+def lines_at(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at some places (``file_name, line_no``), which are written first: a small table then goes to the lines, not their text through a shuffle."""
+    p = scratch(places.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_no")).distinct(), "places")
+    return lines.join(p, (F.col("file_name") == F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_no")), "left_semi")
 
 
 def touched_people(spark: SparkSession, old: dict[str, DataFrame], before: DataFrame, after: DataFrame, came: DataFrame, went: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def load_changes(spark: SparkSession, base: str, vocabulary: str, lines: DataFra
     old = {n: spark.read.parquet(f"{last}/state/{n}") for n in STATE}
     work = StageStore(spark, f"update-{uuid.uuid4().hex}")
     came, went = changed_lines(before, after)
-    came, went = work.get("came", lambda: came), work.get("went", lambda: went.select("file_name", "line_no"))
+    came, went = work.get("came", lambda: lines_at(after, came)), work.get("went", lambda: went.select("file_name", "line_no"))
     people = work.get("people", lambda: touched_people(spark, old, before, after, came, went))
     return _remap(spark, base, exports, vocabulary, after, old, people, came.select("file_name", "line_no"), last)
 
@@ -199,9 +204,8 @@ def remap_codes(spark: SparkSession, base: str, vocabulary: str, codes: DataFram
 def _remap(spark, base, exports, vocabulary, after, old, people, came, last) -> DataFrame:
     """Map all records of ``people`` and the lines that ``came``, and carry over everyone else's rows."""
     places = reduce(DataFrame.union, [_of(old[n], people, "left_semi").select("file_name", F.col("position").cast("long").alias("line_no")) for n in STATE])
-    wanted = places.union(came).distinct()
     is_entity = F.coalesce(F.col("resource_type").isin(ENTITIES), F.lit(False))
-    lines = after.where(~is_entity).join(wanted, ["file_name", "line_no"], "left_semi").unionByName(after.where(is_entity))
+    lines = lines_at(after.where(~is_entity), places.union(came)).unionByName(after.where(is_entity))
     build = PeopleBuild(Selected(spark, vocabulary, lines.select("file_name", "line_no", "line")), _of(old["visits"], people, "left_anti"))
     return _publish(spark, base, exports, build, old, people, last)
 

@@ -1,6 +1,8 @@
 """Folding bulk exports together, and outputs in whole versions. All resources are made up."""
 import json
 
+from pyspark.sql import functions as F
+
 from cdmflow.operators import exports as E
 from cdmflow.plans import versions
 
@@ -52,3 +54,11 @@ def test_readers_see_only_the_newest_published_version(spark, tmp_path):
     versions.publish(spark, old)
     versions.publish(spark, new)
     assert versions.current(spark, base) == new
+
+
+def test_texts_are_not_shuffled_to_find_current_copies(spark, tmp_path):
+    lines = export(spark, "a/Patient.ndjson", patient("1", "2024-01-01T00:00:00Z"), patient("1", "2024-01-02T00:00:00Z"), patient("2"))
+    E.identified_lines(lines).withColumn("line_id", F.monotonically_increasing_id()).write.parquet(str(tmp_path / "lines"))
+    current = E.current_copies(spark.read.parquet(str(tmp_path / "lines")))
+    assert "hashpartitioning" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.line_no, r.copies) for r in current.collect()) == [(2, 2), (3, 1)]
