@@ -2,7 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cdmflow.functions.references import key_of_text
+from cdmflow.functions.references import PLAIN_REFERENCE, key_of_text
 from cdmflow.operators import linking as L
 
 CASES = [
@@ -19,6 +19,14 @@ def test_reference_key(spark, ref, expected):
     assert df.select(key_of_text(F.col("r"))).first()[0] == expected
 
 
+def test_only_the_usual_form_skips_the_other_rules(spark):
+    refs = {"Patient/7": True, "Observation/a-1.b": True, "Patient/7\n": False, " Patient/7": False, "Patient/7/_history/2": False, "http://h/7": False, "urn:oid/7": False, "#x/7": False, "Patient/": False}
+    df = spark.createDataFrame([(r,) for r in refs], "r string")
+    rows = df.select("r", F.col("r").rlike(PLAIN_REFERENCE), key_of_text(F.col("r"))).collect()
+    assert {r[0]: r[1] for r in rows} == refs
+    assert {r[0]: r[2] for r in rows if r[0].strip() in ("Patient/7", "Observation/a-1.b")} == {"Patient/7": "7", "Observation/a-1.b": "a-1.b", "Patient/7\n": "7", " Patient/7": "7"}
+
+
 def test_non_string_and_identifier_only_references(spark):
     import json
     from cdmflow.operators.linking import reference_edges
