@@ -425,7 +425,7 @@ FACT_COLUMNS = [
 def _fact_projection(rtype: str, r: Column) -> dict[str, Column]:
     """Columns of one fact type; columns it does not have are null."""
     t = F.lit(rtype)
-    coding = V.first_coding(J.field(r, f"$.{V.CODE_FIELD[rtype]}"))
+    coding = f"$.{V.CODE_FIELD[rtype]}.coding[0]"
     patient_field = "patient" if rtype in PATIENT_FIELD_TYPES else "subject"
     cols = {
         "patient_ref": reference_text(J.field(r, f"$.{patient_field}")),
@@ -435,8 +435,8 @@ def _fact_projection(rtype: str, r: Column) -> dict[str, Column]:
         "status": _status(t, r),
         "start_raw": _start_raw(t, r),
         "end_raw": _end_raw(t, r),
-        "system": J.text(coding, "$.system"),
-        "code": J.text(coding, "$.code"),
+        "system": J.text(r, f"{coding}.system"),
+        "code": J.text(r, f"{coding}.code"),
     }
     if rtype == "Condition":
         cols["onset_fallback"] = J.non_empty(J.text(r, "$.onsetDateTime")).isNull() & J.non_empty(
@@ -450,7 +450,7 @@ def _fact_projection(rtype: str, r: Column) -> dict[str, Column]:
         cols["unit_code"] = J.text(r, "$.valueQuantity.code")
         cols["value_text"] = F.when(
             value.isNull(),
-            J.first_present(J.text(first_coding_of(J.field(r, "$.valueCodeableConcept")), "$.code"), J.text(r, "$.valueString")),
+            J.first_present(J.text(r, "$.valueCodeableConcept.coding[0].code"), J.text(r, "$.valueString")),
         )
     if rtype == "AllergyIntolerance":
         cols["criticality"] = J.text(r, "$.criticality")

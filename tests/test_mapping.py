@@ -188,3 +188,12 @@ def test_location_address_identity(spark):
     locs = sorted(((l.address_1, l.city, l.state, l.location_source_value) for l in M.map_location(cor).collect()),
                   key=lambda t: tuple(str(x) for x in t))
     assert locs == [("1 Main", "X", "", "1 Main X"), ("1 Main", "X", None, "1 Main X"), ("1 main", "X", None, "1 main X")]
+
+
+def test_codes_are_read_by_one_path(spark):
+    coded = lambda rid, coding: {"resourceType": "Observation", "id": rid, "code": {"coding": coding}}
+    one = {"system": "http://loinc.org", "code": "a"}
+    cor = raw.corpus(spark, ndjson(spark, coded("list", [one, {"code": "b"}]), coded("object", one), coded("number", [{"code": 1}]), coded("none", [])), no_files(spark))
+    codes = M.fact_copies(cor).where("resource_type = 'Observation'").select("resource_id", "system", "code")
+    assert {r.resource_id: (r.system, r.code) for r in codes.collect()} == {"list": ("http://loinc.org", "a"), "object": (None, None), "number": (None, None), "none": (None, None)}
+    assert "$.code.coding[0].code" in codes._jdf.queryExecution().optimizedPlan().toString()
